@@ -56,9 +56,14 @@ def plan_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BL
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
-              rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS) -> DataFrame:
-    """Add ``out_col``: the max of ``value_col`` over rows with a smaller ``order_col``.
-
+              rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS,
+              tie_breakers: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``out_col``: the max of ``value_col`` over rows earlier in arrival order.
+
+    Arrival order is ``order_col`` (an integer).  Without ``tie_breakers``
+    "earlier" means a strictly smaller ``order_col``, so rows sharing a value
+    never see each other.  With ``tie_breakers`` the order is
+    ``(order_col, *tie_breakers)`` and earlier means an earlier row in it.
     Null for rows with no earlier row.  ``value_col`` must not be null.
     """
     lo, width, n = plan_blocks(df, order_col, rows_per_block, max_blocks)
@@ -73,7 +78,11 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "pri
     prefix = per_block.select("_block", F.max("_block_max").over(before).alias("_before_block"))
 
     # Step 3: running max inside each block, then combine.
-    inside = Window.partitionBy("_block").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    if tie_breakers:
+        inside = (Window.partitionBy("_block").orderBy(order_col, *tie_breakers)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    else:
+        inside = Window.partitionBy("_block").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     within = blocked.withColumn("_within", F.max(value_col).over(inside))
     out = within.join(F.broadcast(prefix), "_block", "left")
     return out.withColumn(out_col, F.greatest("_within", "_before_block")).drop("_block", "_within", "_before_block")
