@@ -26,11 +26,25 @@ def duck_rows(sql: str, folder: str) -> list[tuple]:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+    described = con.execute(f"DESCRIBE {sql}").fetchall()
+    cols = []
+    for name, type_name, *_ in described:
+        quoted = '"' + name.replace('"', '""') + '"'
+        cols.append(f"epoch_us({quoted}) AS {quoted}" if type_name.startswith("TIMESTAMP") else quoted)
+    wrapped = f"SELECT {', '.join(cols)} FROM ({sql})"
+    return [tuple(_norm(v) for v in r) for r in con.execute(wrapped).fetchall()]
 
 
 def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+    """Collected rows with timestamps as epoch microseconds (far-future times fit)."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampNTZType, TimestampType
+
+    cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, TimestampType)
+            else F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name)
+            if isinstance(f.dataType, TimestampNTZType) else F.col(f.name)
+            for f in df.schema.fields]
+    return [tuple(_norm(v) for v in r) for r in df.select(*cols).collect()]
 
 
 def _norm(v):

@@ -1,10 +1,13 @@
-"""Total order with gap-free positions, without a single-task window.
-
-``row_number() OVER (ORDER BY ...)`` with no partition runs in one task.
-Here the sort key's leading column is cut into contiguous ranges (from its
-min, max and count), rows are numbered within each range by one task per
-range, and each range's offset comes from a broadcast table with one row per
-range - its size is capped, so the broadcast is bounded.
+"""Gap-free positions in a sort order, without one task per key or per table.
+
+``row_number() OVER (ORDER BY ...)`` with no partition runs in one task, and
+``row_number() OVER (PARTITION BY key ...)`` runs a hot key in one task.
+Here the leading sort value is cut into contiguous ranges (from its min, max
+and count).  Rows are numbered inside each (key, range) by one task each,
+and every (key, range) gets the number of rows of its key in earlier ranges
+as an offset.  Without keys the offset table has one row per range and is
+broadcast (the range count is capped); with keys it is joined on
+``(key, range)`` and both sides of that join are balanced.
 """
 
 from __future__ import annotations
@@ -18,30 +21,39 @@ ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 20_000
 
 
-def global_positions(df: DataFrame, order: list[Column], range_source: Column, pos_col: str = "pos",
-                     rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
-    """Add ``pos_col`` (from 1, no gaps) in the order given by ``order``.
+def positions(df: DataFrame, order: list[Column], range_source: Column, partition_cols: tuple[str, ...] = (),
+              pos_col: str = "pos", rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
+    """Add ``pos_col`` (from 1, no gaps) in ``order`` within each ``partition_cols`` group.
 
-    ``range_source`` is a long expression that is non-decreasing in that
-    order (e.g. the leading sort column in microseconds).  ``order`` must be
-    a total order for positions to be deterministic.
+    ``range_source`` is a long expression that is non-decreasing in
+    ``order`` (e.g. the leading sort column).  ``order`` must be a total
+    order for positions to be deterministic.
     """
     keyed = df.withColumn("_rk", range_source)
     stats = keyed.agg(F.min("_rk").alias("lo"), F.max("_rk").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["lo"] is None:
-        return df.withColumn(pos_col, F.lit(None).cast("long")).limit(0)
+        return df.withColumn(pos_col, F.lit(None).cast("long"))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     ranges = max(1, min(max_ranges, max(math.ceil(n / rows_per_range), parallelism)))
     width = (hi - lo) // ranges + 1
     ranged = keyed.withColumn("_range", F.expr(f"(_rk - {lo}L) div {width}L"))
 
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    keys = list(partition_cols)
+    sizes = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1) \
+        if keys else Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    if not keys:
+        offsets = F.broadcast(offsets)
 
-    within = Window.partitionBy("_range").orderBy(*order)
+    within = Window.partitionBy(*keys, "_range").orderBy(*order)
     numbered = ranged.withColumn("_i", F.row_number().over(within))
-    return (numbered.join(F.broadcast(offsets), "_range")
+    return (numbered.join(offsets, [*keys, "_range"])
             .withColumn(pos_col, (F.col("_offset") + F.col("_i")).cast("long"))
             .drop("_rk", "_range", "_i", "_offset"))
+
+
+def global_positions(df: DataFrame, order: list[Column], range_source: Column, pos_col: str = "pos") -> DataFrame:
+    """Positions over the whole table (see :func:`positions`)."""
+    return positions(df, order, range_source, (), pos_col)
