@@ -31,11 +31,12 @@ READINGS_VIEW = "sensor_readings"
 
 SELECT_SENSOR_SQL_TEXT = f"SELECT id, temperature FROM {READINGS_VIEW} WHERE id = :sensor"
 
-STATS = {
-    "cnt": F.count(F.lit(1)),
-    "min_temp": F.min("temperature"),
-    "max_temp": F.max("temperature"),
-}
+STAT_NAMES = ("cnt", "min_temp", "max_temp")
+
+
+def reading_stats() -> dict:
+    """Count, minimum and maximum temperature (NaN above every number)."""
+    return {"cnt": F.count(F.lit(1)), "min_temp": F.min("temperature"), "max_temp": F.max("temperature")}
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,19 +79,19 @@ def _event_time(readings: DataFrame) -> DataFrame:
 def window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, min and max temperature per sensor in 15-second event-time windows."""
     rows = _event_time(parse_sensor_reading(spark, data_dir))
-    return sliding_window_aggregate(rows, ["id"], "event_ts", "15 seconds", None, STATS)
+    return sliding_window_aggregate(rows, ["id"], "event_ts", "15 seconds", None, reading_stats())
 
 
 def window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics in 15-second windows sliding every 10 seconds."""
     rows = _event_time(parse_sensor_reading(spark, data_dir))
-    return sliding_window_aggregate(rows, ["id"], "event_ts", "15 seconds", "10 seconds", STATS)
+    return sliding_window_aggregate(rows, ["id"], "event_ts", "15 seconds", "10 seconds", reading_stats())
 
 
 def window_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics in 15-second windows of arrival time (``recv_ts``)."""
     rows = parse_sensor_reading(spark, data_dir)
-    return sliding_window_aggregate(rows, ["id"], "recv_ts", "15 seconds", None, STATS)
+    return sliding_window_aggregate(rows, ["id"], "recv_ts", "15 seconds", None, reading_stats())
 
 
 def window_session(spark: SparkSession, data_dir: str, gap: str = "15 seconds") -> DataFrame:
@@ -102,9 +103,9 @@ def window_session(spark: SparkSession, data_dir: str, gap: str = "15 seconds")
     spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     rows = _event_time(parse_sensor_reading(spark, data_dir))
     sessions = rows.groupBy("id", F.session_window("event_ts", gap).alias("_s")).agg(
-        *[c.alias(name) for name, c in STATS.items()])
+        *[c.alias(name) for name, c in reading_stats().items()])
     return sessions.select("id", F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"),
-                           *STATS.keys())
+                           *STAT_NAMES)
 
 
 def window_count(spark: SparkSession, data_dir: str, size: int = COUNT_WINDOW) -> DataFrame:
@@ -114,7 +115,7 @@ def window_count(spark: SparkSession, data_dir: str, size: int = COUNT_WINDOW) -
     grouped = numbered.withColumn("group_no", F.expr(f"(pos - 1) div {size}"))
     groups = grouped.groupBy("id", "group_no").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
-        *[c.alias(name) for name, c in STATS.items()])
+        *[c.alias(name) for name, c in reading_stats().items()])
     return groups.where(F.col("cnt") == size).select(
         "id", "group_no", "first_seq", "last_seq", "cnt", "min_temp", "max_temp")
 
