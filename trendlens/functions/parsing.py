@@ -120,6 +120,20 @@ def behavior_times(raw: DataFrame) -> DataFrame:
         "msg_id", "item_id", "category_id", "behavior", "ts_s")
 
 
+def behavior_event_ms(raw: DataFrame) -> DataFrame:
+    """Every message with ``t_ms``, its event time in ms, null when the line is invalid.
+
+    Computed in one projection and not filtered: jobs that order rows by
+    arrival first run their window over all messages (an aggregate such as
+    ``max`` skips the nulls) and drop the invalid rows afterwards, so the
+    parse runs once per row instead of once in a pushed-down filter and
+    again in the projection.
+    """
+    return classify_behavior(raw).select(
+        "msg_id", "item_id", "category_id", "behavior", "ts_s",
+        F.when(F.col("reason").isNull(), F.col("ts_s") * F.lit(1000)).alias("t_ms"))
+
+
 # --------------------------------------------------------------------------
 # Access-log lines: ip user - dd/MM/yyyy:HH:mm:ss zone method url [...]
 # --------------------------------------------------------------------------
@@ -172,6 +186,13 @@ def request_times(raw: DataFrame) -> DataFrame:
         "seq", "ip", "user_id", "ts", "method", "url", F.unix_millis("ts").alias("t_ms"))
 
 
+def request_event_ms(raw: DataFrame) -> DataFrame:
+    """Every log line with ``t_ms``, null when the line is invalid (see :func:`behavior_event_ms`)."""
+    return classify_access_log(raw).select(
+        "seq", "ip", "user_id", "ts", "method", "url",
+        F.when(F.col("reason").isNull(), F.unix_millis("ts")).alias("t_ms"))
+
+
 # --------------------------------------------------------------------------
 # Sensor readings: sensor_id,ts_s,temperature
 # --------------------------------------------------------------------------

@@ -57,32 +57,41 @@ def plan_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BL
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
               rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS,
-              tie_breakers: tuple[str, ...] = ()) -> DataFrame:
+              tie_breakers: tuple[str, ...] = (), order_source: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the max of ``value_col`` over rows earlier in arrival order.
 
     Arrival order is ``order_col`` (an integer).  Without ``tie_breakers``
     "earlier" means a strictly smaller ``order_col``, so rows sharing a value
     never see each other.  With ``tie_breakers`` the order is
     ``(order_col, *tie_breakers)`` and earlier means an earlier row in it.
-    Null for rows with no earlier row.  ``value_col`` must not be null.
+    Null for rows with no earlier row.  Rows whose ``value_col`` is null
+    are skipped as earlier rows (``max`` ignores nulls), so a caller can
+    keep rows it will drop later without letting them move the maximum.
+
+    ``order_source`` is any frame holding ``order_col`` for (a superset of)
+    the rows, e.g. the raw table before parsing; the blocks are planned from
+    it so that planning reads one column instead of the parsed rows.
     """
-    lo, width, n = plan_blocks(df, order_col, rows_per_block, max_blocks)
+    lo, width, n = plan_blocks(order_source if order_source is not None else df, order_col,
+                               rows_per_block, max_blocks)
     if n == 0:
         return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
     # Order values are >= lo, so integral division is a floor here.
-    blocked = df.withColumn("_block", F.expr(f"({order_col} - {lo}) div {width}"))
-
-    # Step 2: one row per block; the running max over blocks is tiny.
-    per_block = blocked.groupBy("_block").agg(F.max(value_col).alias("_block_max"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_block.select("_block", F.max("_block_max").over(before).alias("_before_block"))
+    blocked = df.withColumn("_block", F.expr(f"({order_col} - {lo}L) div {width}L"))
 
-    # Step 3: running max inside each block, then combine.
+    # One shuffle on the block: the running max inside each block.
     if tie_breakers:
         inside = (Window.partitionBy("_block").orderBy(order_col, *tie_breakers)
                   .rowsBetween(Window.unboundedPreceding, -1))
     else:
         inside = Window.partitionBy("_block").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     within = blocked.withColumn("_within", F.max(value_col).over(inside))
+
+    # One row per block, taken from the same shuffled frame (Spark reuses the
+    # exchange, so the input is read once); the running max over blocks is tiny.
+    per_block = within.groupBy("_block").agg(F.max(value_col).alias("_block_max"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_block.select("_block", F.max("_block_max").over(before).alias("_before_block"))
+
     out = within.join(F.broadcast(prefix), "_block", "left")
     return out.withColumn(out_col, F.greatest("_within", "_before_block")).drop("_block", "_within", "_before_block")

@@ -56,8 +56,9 @@ class HotItemsJob:
 
     def timed_rows(self, raw: DataFrame) -> DataFrame:
         """Valid rows with event time ``t_ms`` and the largest earlier event time ``prior_ms``."""
-        rows = parsing.behavior_times(raw).withColumn("t_ms", F.col("ts_s") * F.lit(1000))
-        return prior_max(rows, "msg_id", "t_ms", "prior_ms")
+        rows = parsing.behavior_event_ms(raw)
+        timed = prior_max(rows, "msg_id", "t_ms", "prior_ms", order_source=raw.select("msg_id"))
+        return timed.where(F.col("t_ms").isNotNull())
 
     def accepted_counts(self, raw: DataFrame) -> DataFrame:
         """``window_end_ms, *group_by, key, cnt`` over windows still open on arrival."""

@@ -46,19 +46,20 @@ class HotPagesJob:
     def windows_per_row(self) -> int:
         return self.size_ms // self.slide_ms
 
-    def with_watermark(self, rows: DataFrame, order_col: str = "seq", tie_breakers: tuple[str, ...] = ()) -> DataFrame:
+    def with_watermark(self, rows: DataFrame, order_col: str = "seq", tie_breakers: tuple[str, ...] = (),
+                       order_source: DataFrame | None = None) -> DataFrame:
         """Add ``wm_ms``: largest earlier event time minus the delay (null for the first row),
         and the two thresholds a window end must exceed to take the row:
         ``on_time_after`` (``E > W + 1``) and ``accept_after`` (``E > W + 1 - lateness``)."""
-        timed = prior_max(rows, order_col, "t_ms", "prior_ms", tie_breakers=tie_breakers)
+        timed = prior_max(rows, order_col, "t_ms", "prior_ms", tie_breakers=tie_breakers, order_source=order_source)
         wm = F.col("prior_ms") - F.lit(self.delay_ms)
-        return (timed.withColumn("wm_ms", wm)
+        return (timed.where(F.col("t_ms").isNotNull()).withColumn("wm_ms", wm)
                 .withColumn("on_time_after", wm + F.lit(1))
                 .withColumn("accept_after", wm + F.lit(1 - self.lateness_ms))
                 .drop("prior_ms"))
 
     def timed_requests(self, raw: DataFrame) -> DataFrame:
-        return self.with_watermark(parsing.request_times(raw))
+        return self.with_watermark(parsing.request_event_ms(raw), order_source=raw.select("seq"))
 
     def accepted_counts(self, timed: DataFrame) -> DataFrame:
         """``window_end_ms, url, cnt`` after late corrections, before ranking."""

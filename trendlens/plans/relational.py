@@ -110,8 +110,10 @@ def item_window_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timed_behavior_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register ``msg_id, item_id, behavior, ts, closed_before`` (see the module text)."""
-    rows = parsing.behavior_times(_raw(spark, data_dir)).withColumn("t_ms", F.col("ts_s") * F.lit(1000))
-    timed = prior_max(rows, "msg_id", "t_ms", "prior_ms")
+    raw = _raw(spark, data_dir)
+    rows = parsing.behavior_event_ms(raw)
+    timed = prior_max(rows, "msg_id", "t_ms", "prior_ms", order_source=raw.select("msg_id")) \
+        .where(F.col("t_ms").isNotNull())
     view = timed.select("msg_id", "item_id", "behavior", F.timestamp_seconds("ts_s").alias("ts"),
                         F.timestamp_millis("prior_ms").alias("closed_before"))
     view.createOrReplaceTempView(TIMED_BEHAVIOR_VIEW)
