@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions import parsing
 from trendlens.functions.reports import ITEM_LABEL, ranking_report
+from trendlens.operators.heavy_hitters import approx_top_n
 from trendlens.operators.ordering import global_positions
 from trendlens.operators.ranking import rank_in_window, top_n
 from trendlens.operators.watermark import prior_max
@@ -205,3 +206,9 @@ def global_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_sorted(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the valid rows in event-time order: range-partitioned files, each sorted."""
     global_sort(spark, data_dir).orderBy("ts", "msg_id").write.mode("overwrite").parquet(out_dir)
+
+
+def hot_items_approx(spark: SparkSession, data_dir: str, divisor: int = 1000) -> DataFrame:
+    """Approximate top 5 items per sliding hour over all page views, count error <= views / divisor."""
+    return approx_top_n(_all_page_views(spark, data_dir), "item_id", "t_ms", HOUR_MS, FIVE_MINUTES_MS, 5,
+                        divisor=divisor)

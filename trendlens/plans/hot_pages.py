@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions import parsing
 from trendlens.functions.reports import PAGE_LABEL, ranking_report
+from trendlens.operators.heavy_hitters import approx_top_n
 from trendlens.operators.ranking import top_n
 from trendlens.operators.watermark import prior_max
 from trendlens.operators.windows import sliding_counts, windows_after
@@ -204,3 +205,9 @@ def hot_pages_events(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = event_access_log(spark, data_dir)
     timed = PAGES.with_watermark(rows, "seq", tie_breakers=("event_ts", "event_type", "value"))
     return PAGES.ranking(timed)
+
+
+def hot_pages_approx(spark: SparkSession, data_dir: str, divisor: int = 1000) -> DataFrame:
+    """Approximate top 3 URLs per 10-minute window sliding by 5 s over all GETs, error <= GETs / divisor."""
+    rows = parsing.request_times(_raw(spark, data_dir)).where(F.col("method") == F.lit("GET"))
+    return approx_top_n(rows, "url", "t_ms", TEN_MINUTES_MS, FIVE_SECONDS_MS, 3, divisor=divisor)
