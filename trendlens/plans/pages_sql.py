@@ -91,7 +91,7 @@ HOT_PAGES_EVENTS_SQL = r"""
 WITH base AS (
   SELECT event_id AS seq, ts, event_type, value,
          TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) AS k,
-         epoch(ts)::BIGINT AS s
+         epoch_us(ts) // 1000000 AS s
   FROM events
   WHERE ts IS NOT NULL AND json_type(TRY_CAST(props AS JSON), '$.k') IN ('UBIGINT', 'BIGINT')
 ), log AS (
