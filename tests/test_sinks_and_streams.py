@@ -138,3 +138,35 @@ def test_hot_pages_batch_job_writes_all_outputs(spark, scratch_dir):
                      spark_rows(hot_pages.hot_pages(spark, folder)), "written ranking")
     assert spark.read.parquet(f"{out}/late").count() == hot_pages.late_side_output(spark, folder).count()
     assert spark.read.parquet(f"{out}/rejects").count() == hot_pages.access_log_rejects(spark, folder).count()
+
+
+def test_retract_stream_folds_to_the_table_result(spark):
+    from trendlens.plans import relational
+
+    folder = data_dir("sf0.001")
+    live = {}
+    for r in relational.retract_stream(spark, folder).collect():
+        row = (r["item_id"], r["window_end"], r["cnt"], r["row_num"])
+        if r["is_add"]:
+            live[row] = live.get(row, 0) + 1
+        else:
+            assert live.get(row, 0) > 0, f"retraction before addition: {row}"
+            live[row] -= 1
+    folded = sorted(row for row, n in live.items() for _ in range(n))
+    table = sorted(tuple(r) for r in relational.hot_items_table(spark, folder)
+                   .select("item_id", "window_end", "cnt", "row_num").collect())
+    assert folded == table
+
+
+def test_window_logic_matches_ranking(spark):
+    folder = data_dir("sf0.001")
+    assert_same_rows(spark_rows(hot_items.hot_items_by_window_logic(spark, folder)),
+                     spark_rows(hot_items.hot_items(spark, folder)), "window logic")
+
+
+def test_windowed_aggregate_counts(spark):
+    folder = data_dir("sf0.001")
+    activity = {(r["window_end_ms"], r["item_id"]): r["views"]
+                for r in hot_items.item_window_activity(spark, folder).where("views > 0").collect()}
+    counts = {(r["window_end_ms"], r["item_id"]): r["cnt"] for r in hot_items.item_window_counts(spark, folder).collect()}
+    assert activity == counts

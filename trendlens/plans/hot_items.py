@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlens.functions import parsing
 from trendlens.functions.reports import ITEM_LABEL, ranking_report
@@ -25,6 +26,7 @@ from trendlens.operators.heavy_hitters import approx_top_n
 from trendlens.operators.ordering import global_positions
 from trendlens.operators.ranking import rank_in_window, top_n
 from trendlens.operators.watermark import prior_max
+from trendlens.operators.window_process import process_closed_windows, windowed_aggregate
 from trendlens.operators.windows import first_accepted, sliding_counts
 from trendlens.session import prepare
 from trendlens.sources.tables import read_table
@@ -212,3 +214,45 @@ def hot_items_approx(spark: SparkSession, data_dir: str, divisor: int = 1000) ->
     """Approximate top 5 items per sliding hour over all page views, count error <= views / divisor."""
     return approx_top_n(_all_page_views(spark, data_dir), "item_id", "t_ms", HOUR_MS, FIVE_MINUTES_MS, 5,
                         divisor=divisor)
+
+
+def item_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mergeable activity aggregates per item and sliding hour: views, carts, favourites, buys, users.
+
+    Every valid message counts (no lateness rule); distinct users are a
+    HyperLogLog estimate, which merges across tasks like the counts do.
+    """
+    rows = parsing.classify_behavior(_raw(spark, data_dir)).where(F.col("reason").isNull()).select(
+        "item_id", "user_id", "behavior", (F.col("ts_s") * F.lit(1000)).alias("t_ms"))
+    behavior = F.col("behavior")
+    aggs = {
+        "views": F.count_if(behavior == F.lit("pv")),
+        "carts": F.count_if(behavior == F.lit("cart")),
+        "favs": F.count_if(behavior == F.lit("fav")),
+        "buys": F.count_if(behavior == F.lit("buy")),
+        "approx_users": F.approx_count_distinct("user_id"),
+    }
+    return windowed_aggregate(rows, ["item_id"], "t_ms", HOUR_MS, FIVE_MINUTES_MS, aggs)
+
+
+def _top_five_logic(pdf):
+    ranked = pdf.sort_values(["cnt", "item_id"], ascending=[False, True]).head(5).copy()
+    ranked["row_num"] = range(1, len(ranked) + 1)
+    return ranked[["window_end_ms", "item_id", "cnt", "row_num"]]
+
+
+def _top_five_from_ranked(pdf):
+    return _top_five_logic(pdf.drop(columns=["row_num"]) if "row_num" in pdf else pdf)
+
+
+def hot_items_by_window_logic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hot items with the ranking written as pandas logic run once per closed window.
+
+    The counts are the arrival-order counts of :func:`hot_items`; the logic
+    (sort, keep five, number them) runs per window through
+    :func:`trendlens.operators.window_process.process_closed_windows`.
+    """
+    counts = ITEMS.accepted_counts(_raw(spark, data_dir)).withColumn("row_num", F.lit(0).cast("long"))
+    schema = "window_end_ms BIGINT, item_id BIGINT, cnt BIGINT, row_num BIGINT"
+    return process_closed_windows(counts, "window_end_ms", "item_id", _top_five_from_ranked,
+                                  T.StructType.fromDDL(schema))

@@ -18,9 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlens.functions import parsing
-from trendlens.operators.watermark import prior_max
+from trendlens.operators.changelog import ranking_changelog
+from trendlens.operators.watermark import plan_blocks, prior_max
+from trendlens.operators.windows import sliding_counts
+from trendlens.plans.hot_items import ITEMS
 from trendlens.session import prepare
 from trendlens.sources.tables import read_table
 
@@ -140,3 +144,22 @@ def hot_items_table(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted_window_counts(spark, data_dir).createOrReplaceTempView(COUNTS_VIEW)
     ranked = spark.sql(RANK_COUNTS_STATEMENT)
     return ranked.withColumn("row_num", F.col("row_num").cast("long"))
+
+
+def retract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot items table result as a changelog, one step per arrival block.
+
+    Rows are in fold order (per window, in ``change_no`` order); ``is_add``
+    false retracts an earlier added identical row.  Folding every change
+    leaves exactly the rows of :func:`hot_items_table`.
+    """
+    raw = _raw(spark, data_dir)
+    timed = ITEMS.timed_rows(raw)
+    lo, width, _ = plan_blocks(raw.select("msg_id"), "msg_id")
+    rows = timed.where(F.col("behavior") == F.lit("pv")).withColumn(
+        "_block", F.expr(f"(msg_id - {lo}L) div {width}L"))
+    block_counts = sliding_counts(rows, ["item_id", "_block"], "t_ms", ITEMS.size_ms, ITEMS.slide_ms,
+                                  threshold_col="prior_ms").withColumnRenamed("cnt", "n")
+    changes = ranking_changelog(block_counts, "item_id", T.LongType(), ITEMS.top)
+    return changes.orderBy("window_end_ms", "change_no").select(
+        "is_add", "item_id", F.timestamp_millis("window_end_ms").alias("window_end"), "cnt", "row_num")

@@ -18,13 +18,26 @@ JOB_CONF = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs depend on (UTC session time, AQE)."""
+    """Apply the settings the jobs depend on (UTC session time, AQE).
+
+    Also ships this package's Python code with the tasks that need it
+    (pandas functions, sink writers) by pickling it by value, so executors
+    need no installed copy of the package.
+    """
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    _ship_package_code()
     return spark
 
 
+def _ship_package_code() -> None:
+    import trendlens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(trendlens)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, state snapshots and lineage cuts.
 
