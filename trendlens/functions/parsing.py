@@ -25,6 +25,18 @@ DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 LOG_TIME_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 
+# Whole-line patterns that only match lines certain to be valid: numbers short
+# enough to fit their type, days up to 28 (valid in every month), no exponent.
+# Filters try them first, so most lines are checked with one regular
+# expression; any line they miss goes through the exact field checks.
+_PAD = "[ \t\r\n]*"
+_LONG = _PAD + "[+-]?[0-9]{1,18}" + _PAD
+_INT = _PAD + "[+-]?[0-9]{1,9}" + _PAD
+SURELY_VALID_BEHAVIOR = "(?s)\\A" + ",".join([_LONG, _LONG, _INT, "[^,]*", _LONG]) + "(,.*)?\\z"
+SURELY_VALID_ACCESS = ("(?s)\\A[^ ]* [^ ]* [^ ]* (0[1-9]|1[0-9]|2[0-8])/(0[1-9]|1[0-2])/[1-9][0-9]{3}:"
+                       "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [^ ]* [^ ]* .*\\z")
+SURELY_VALID_SENSOR = "(?s)\\A[^,]*," + _LONG + "," + _PAD + "[+-]?[0-9]{1,15}(\\.[0-9]{1,15})?" + _PAD + "(,.*)?\\z"
+
 
 def _field(fields: Column, i: int) -> Column:
     """Field ``i`` of a split line, null when the line is too short."""
@@ -92,9 +104,14 @@ def classify_behavior(raw: DataFrame) -> DataFrame:
     return parts.withColumn("reason", reason).drop("_n")
 
 
+def is_valid(classified: DataFrame, surely_valid: str) -> Column:
+    """Validity of a classified line: the one-regex fast path, else the exact checks."""
+    return F.col("line").rlike(surely_valid) | F.col("reason").isNull()
+
+
 def parsed_behavior(classified: DataFrame) -> DataFrame:
     """Valid rows of a classified behaviour frame, typed."""
-    return classified.where(F.col("reason").isNull()).select(
+    return classified.where(is_valid(classified, SURELY_VALID_BEHAVIOR)).select(
         "msg_id", "user_id", "item_id", "category_id", "behavior",
         F.timestamp_seconds("ts_s").alias("ts"),
     )
@@ -116,7 +133,8 @@ def behavior_times(raw: DataFrame) -> DataFrame:
     ``msg_id, item_id, category_id, behavior, ts_s`` - the event time stays
     in epoch seconds so that window arithmetic is exact integer arithmetic.
     """
-    return classify_behavior(raw).where(F.col("reason").isNull()).select(
+    classified = classify_behavior(raw)
+    return classified.where(is_valid(classified, SURELY_VALID_BEHAVIOR)).select(
         "msg_id", "item_id", "category_id", "behavior", "ts_s")
 
 
@@ -167,7 +185,8 @@ def classify_access_log(raw: DataFrame) -> DataFrame:
 
 
 def parsed_access_log(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select("seq", "ip", "user_id", "ts", "method", "url")
+    return classified.where(is_valid(classified, SURELY_VALID_ACCESS)).select(
+        "seq", "ip", "user_id", "ts", "method", "url")
 
 
 def parse_access_log(raw: DataFrame) -> DataFrame:
@@ -182,7 +201,8 @@ def access_log_rejects(raw: DataFrame) -> DataFrame:
 
 def request_times(raw: DataFrame) -> DataFrame:
     """The narrow projection the hot-pages jobs need: valid rows with ``t_ms``."""
-    return classify_access_log(raw).where(F.col("reason").isNull()).select(
+    classified = classify_access_log(raw)
+    return classified.where(is_valid(classified, SURELY_VALID_ACCESS)).select(
         "seq", "ip", "user_id", "ts", "method", "url", F.unix_millis("ts").alias("t_ms"))
 
 
@@ -222,7 +242,8 @@ def classify_sensor(raw: DataFrame) -> DataFrame:
 
 
 def parsed_sensor(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select("seq", "recv_ts", "id", "ts_s", "temperature")
+    return classified.where(is_valid(classified, SURELY_VALID_SENSOR)).select(
+        "seq", "recv_ts", "id", "ts_s", "temperature")
 
 
 def parse_sensor_reading(raw: DataFrame) -> DataFrame:
