@@ -49,9 +49,11 @@ def approx_top_n(rows: DataFrame, key: str, t_col: str, size: int, slide: int, n
                    .groupBy("_pane", key).agg(F.count(F.lit(1)).alias("_c")))
     slack = (pane_counts.groupBy("_pane").agg(F.sum("_c").alias("_n"))
              .select("_pane", F.expr(f"_n div {divisor}L").alias("_d")))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = (pane_counts.join(slack, "_pane")
             .where(F.col("_c") > F.col("_d"))
-            .select("_pane", key, (F.col("_c") - F.col("_d")).alias("_excess")))
+            .select("_pane", key, (F.col("_c") - F.col("_d")).alias("_excess"))
+            .repartition(parts, "_pane", key))
     window_slack = _fan_out(slack, windows, slide).groupBy("window_end_ms").agg(F.sum("_d").alias("_slack"))
     window_excess = _fan_out(kept, windows, slide).groupBy("window_end_ms", key).agg(
         F.sum("_excess").alias("_excess"))

@@ -59,7 +59,12 @@ def sliding_counts(rows: DataFrame, keys: list[str], t_col: str, size: int, slid
                          first_accepted(t_col, threshold_col, slide).cast("int").alias("_k_lo"))
     staged = staged.where(F.col("_k_lo") <= n)
     if pane_first:
-        staged = staged.groupBy("_pane", "_k_lo", *keys).agg(F.count(F.lit(1)).alias("_n"))
+        # The pane counts are small next to what the fan-out makes of them, so
+        # adaptive execution would pack them into very few partitions; an
+        # explicit hash repartition keeps the fan-out spread over the cluster.
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        staged = (staged.groupBy("_pane", "_k_lo", *keys).agg(F.count(F.lit(1)).alias("_n"))
+                  .repartition(parts, "_pane", *keys))
         weight = F.sum("_n")
     else:
         staged = staged.withColumn("_n", F.lit(1))
