@@ -26,6 +26,8 @@ CASES = [
     (hot_items.ranking_report_items, behavior_sql.RANKING_REPORT_ITEMS_SQL),
     (hot_items.global_sort, behavior_sql.GLOBAL_SORT_SQL),
     (hot_items.hot_items_events, behavior_sql.HOT_ITEMS_EVENTS_SQL),
+    (hot_items.page_views_per_hour, behavior_sql.PAGE_VIEWS_PER_HOUR_SQL),
+    (hot_items.unique_visitors_per_hour, behavior_sql.UNIQUE_VISITORS_PER_HOUR_SQL),
     (hot_pages.parse_access_log, pages_sql.PARSE_ACCESS_LOG_SQL),
     (hot_pages.filter_get_requests, pages_sql.FILTER_GET_REQUESTS_SQL),
     (hot_pages.page_window_counts, pages_sql.PAGE_WINDOW_COUNTS_SQL),

@@ -179,3 +179,15 @@ WITH v AS (
 )
 SELECT window_end_ms, item_id, cnt, row_num FROM r WHERE row_num <= 5
 """
+
+PAGE_VIEWS_PER_HOUR_SQL = f"""
+WITH {PARSED_BEHAVIOR_CTE}
+SELECT (CAST(floor(ts_s / 3600) AS BIGINT) + 1) * 3600000 AS window_end_ms, count(*) AS pv
+FROM parsed WHERE behavior = 'pv' GROUP BY 1
+"""
+
+UNIQUE_VISITORS_PER_HOUR_SQL = f"""
+WITH {PARSED_BEHAVIOR_CTE}
+SELECT (CAST(floor(ts_s / 3600) AS BIGINT) + 1) * 3600000 AS window_end_ms, count(DISTINCT user_id) AS uv
+FROM parsed WHERE behavior = 'pv' GROUP BY 1
+"""

@@ -27,7 +27,7 @@ from trendlens.operators.ordering import global_positions
 from trendlens.operators.ranking import rank_in_window, top_n
 from trendlens.operators.watermark import prior_max
 from trendlens.operators.window_process import process_closed_windows, windowed_aggregate
-from trendlens.operators.windows import first_accepted, sliding_counts
+from trendlens.operators.windows import first_accepted, floor_div, sliding_counts
 from trendlens.session import prepare
 from trendlens.sources.tables import read_table
 
@@ -256,3 +256,26 @@ def hot_items_by_window_logic(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "window_end_ms BIGINT, item_id BIGINT, cnt BIGINT, row_num BIGINT"
     return process_closed_windows(counts, "window_end_ms", "item_id", _top_five_from_ranked,
                                   T.StructType.fromDDL(schema))
+
+
+# ---------------------------------------------------------------- hourly traffic
+
+def page_views_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per hour of event time (tumbling hours, every valid ``pv`` message, replays included)."""
+    views = _all_page_views(spark, data_dir)
+    hours = views.select(((floor_div("t_ms", HOUR_MS) + F.lit(1)) * F.lit(HOUR_MS)).alias("window_end_ms"))
+    return hours.groupBy("window_end_ms").agg(F.count(F.lit(1)).alias("pv"))
+
+
+def unique_visitors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users with a page view per hour of event time, counted exactly.
+
+    Two aggregations: (hour, user) pairs first, partially aggregated in every
+    task, then pairs per hour - so a very active user or a busy hour never
+    brings raw rows together in one task.
+    """
+    rows = parsing.classify_behavior(_raw(spark, data_dir))
+    views = rows.where(parsing.is_valid(rows, parsing.SURELY_VALID_BEHAVIOR) & (F.col("behavior") == F.lit("pv")))
+    pairs = views.select(((floor_div("ts_s", HOUR_MS // 1000) + F.lit(1)) * F.lit(HOUR_MS)).alias("window_end_ms"),
+                         "user_id").distinct()
+    return pairs.groupBy("window_end_ms").agg(F.count(F.lit(1)).alias("uv"))
