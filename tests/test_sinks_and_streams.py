@@ -170,3 +170,13 @@ def test_windowed_aggregate_counts(spark):
                 for r in hot_items.item_window_activity(spark, folder).where("views > 0").collect()}
     counts = {(r["window_end_ms"], r["item_id"]): r["cnt"] for r in hot_items.item_window_counts(spark, folder).collect()}
     assert activity == counts
+
+
+def test_sensor_window_stream_equals_batch_when_nothing_is_late(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    run = jobs.StreamRun(os.path.join(scratch_dir, "sensor-windows"))
+    replay_as_files(read_table(spark, folder, "sensor_log"), run.source, "seq", 5)
+    # A watermark delay longer than the data's time span keeps every reading.
+    jobs.run_sensor_windows_stream(spark, stream_table(spark, run.source, "sensor_log"), run, delay="36500 days")
+    assert_same_rows(spark_rows(jobs.latest_windows(spark, run)), spark_rows(sensors.window_tumbling(spark, folder)),
+                     "sensor windows")

@@ -217,3 +217,64 @@ def append_stream(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATC
     replay_as_files(read_table(spark, data_dir, "sensor_log"), run.source, "seq", batches)
     run_sensor_selection(spark, stream_table(spark, run.source, "sensor_log"), run)
     return spark.read.parquet(f"{run.output}/selection")
+
+
+# ---------------------------------------------------------------- sensor windows
+
+def run_sensor_windows_stream(spark: SparkSession, lines: DataFrame, run: StreamRun, size: str = "15 seconds",
+                              slide: str | None = None, delay: str = "1 minute") -> None:
+    """Windowed sensor statistics on a stream, in Spark's state store.
+
+    Event time is ``ts_s``; readings more than ``delay`` behind the largest
+    event time seen are dropped by the watermark and window state is evicted
+    once the watermark passes the window end.  Changed windows go to the sink
+    after each micro-batch (update mode), so the sink always holds every
+    window's latest statistics.
+    """
+    readings = parsing.parse_sensor_reading(lines).withColumn("event_ts", F.timestamp_seconds("ts_s"))
+    win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
+    stats = (readings.withWatermark("event_ts", delay).groupBy("id", win.alias("w"))
+             .agg(F.count(F.lit(1)).alias("cnt"), F.min("temperature").alias("min_temp"),
+                  F.max("temperature").alias("max_temp"))
+             .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                     "cnt", "min_temp", "max_temp"))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{run.output}/windows/batch_id={batch_id}")
+
+    _drain(stats.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+
+
+def latest_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Each window's latest statistics from the sensor window stream."""
+    changes = spark.read.option("basePath", f"{run.output}/windows").parquet(f"{run.output}/windows/batch_id=*")
+    latest = changes.groupBy("id", "window_start").agg(F.max("batch_id").alias("batch_id"))
+    return changes.join(latest, ["id", "window_start", "batch_id"]).drop("batch_id")
+
+
+# ---------------------------------------------------------------- live sources
+
+def hot_items_from_topic(spark: SparkSession, topic: str, bootstrap_servers: str, folder: str) -> WindowedTopN:
+    """Hot items on a live behaviour topic; offsets, state and outputs live under ``folder``.
+
+    Runs until the topic has nothing new (``availableNow``); schedule it, or
+    call it in a loop, for a continuous job.  Needs the Spark Kafka connector.
+    """
+    from trendlens.sources.streams import kafka_lines
+
+    prepare(spark)
+    return run_hot_items_stream(spark, kafka_lines(spark, topic, bootstrap_servers, "earliest"), StreamRun(folder))
+
+
+def hot_pages_from_files(spark: SparkSession, log_folder: str, folder: str) -> WindowedTopN:
+    """Hot pages on text log files arriving in ``log_folder``, one file per micro-batch.
+
+    ``seq`` only identifies a line within its micro-batch (it is carried to
+    the late output); the watermark advances between micro-batches.
+    """
+    from trendlens.sources.streams import text_file_lines
+
+    prepare(spark)
+    lines = text_file_lines(spark, log_folder, files_per_batch=1).select(
+        F.monotonically_increasing_id().alias("seq"), "line")
+    return run_hot_pages_stream(spark, lines, StreamRun(folder))
