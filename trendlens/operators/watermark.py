@@ -9,7 +9,7 @@ A single running window over the whole table would run in one task.  The
 prefix maximum is computed in three distributed steps instead:
 
 1. Cut the arrival order into contiguous blocks of about ``rows_per_block``
-   rows (from the column's min, max and count - one small aggregate).
+   rows, at approximate quantiles of the column (one pass over one column).
 2. Take the maximum per block, and the running maximum over the blocks.  That
    table has one row per block, and the block count is capped, so it is
    broadcast with a proven size bound.
@@ -24,6 +24,7 @@ Rows that share an arrival value never see each other: the frame is
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,24 +36,70 @@ ROWS_PER_BLOCK = 2_000_000
 MAX_BLOCKS = 20_000
 
 
-def plan_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BLOCK,
-                max_blocks: int = MAX_BLOCKS) -> tuple[int, int, int]:
-    """``(low, width, count)`` cutting ``order_col`` into contiguous blocks.
+@dataclass(frozen=True)
+class Blocks:
+    """Contiguous blocks of an integer order column, cut at approximate quantiles.
 
-    Runs one aggregate (min, max, count of one column) and returns three
-    numbers to the driver.  The block count is at least the default
-    parallelism (so small inputs still use every core) and at most
-    ``max_blocks``.
+    Quantiles keep the blocks balanced however the values are spread (dense
+    ids, gaps, clusters).  ``splits`` has one entry per boundary, at most
+    ``max_blocks - 1`` of them.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["lo"] is None:
-        return 0, 1, 0
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+
+    order_col: str
+    splits: tuple[float, ...]
+
+    @property
+    def count(self) -> int:
+        return len(self.splits) + 1
+
+    def assign(self, df: DataFrame, out_col: str = "_block") -> DataFrame:
+        """Add ``out_col``: the block of each row, non-decreasing in the order column.
+
+        A binary search over the boundaries, run in the JVM.
+        """
+        if not self.splits:
+            return df.withColumn(out_col, F.lit(0).cast("long"))
+        from pyspark.ml.feature import Bucketizer
+
+        bucketizer = Bucketizer(splits=[-math.inf, *self.splits, math.inf], inputCol="_order_value",
+                                outputCol="_bucket", handleInvalid="keep")
+        staged = df.withColumn("_order_value", F.col(self.order_col).cast("double"))
+        return (bucketizer.transform(staged).withColumn(out_col, F.col("_bucket").cast("long"))
+                .drop("_order_value", "_bucket"))
+
+
+#: Quantile grid taken together with the row count, so that one pass plans up to this many blocks.
+QUANTILE_GRID = 256
+
+
+def plan_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BLOCK,
+                max_blocks: int = MAX_BLOCKS) -> Blocks:
+    """Cut ``order_col`` into blocks of about ``rows_per_block`` rows.
+
+    One pass over the column returns the row count and a grid of
+    approximate quantiles; a second pass is needed only for more than
+    ``QUANTILE_GRID`` blocks.  At most ``max_blocks`` numbers reach the
+    driver.  The block count is at least the default parallelism, so small
+    inputs still use every core.
+    """
+    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+    value = F.col(order_col).cast("double")
+    stats = df.agg(F.count(value).alias("n"),
+                   F.percentile_approx(value, grid, 4 * QUANTILE_GRID).alias("q")).first()
+    n = int(stats["n"])
+    if n == 0:
+        return Blocks(order_col, ())
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     blocks = max(1, min(max_blocks, max(math.ceil(n / rows_per_block), parallelism)))
-    width = (hi - lo) // blocks + 1
-    return lo, width, n
+    if blocks == 1:
+        return Blocks(order_col, ())
+    if blocks <= QUANTILE_GRID:
+        quantiles = stats["q"]
+        cuts = [quantiles[round(k * QUANTILE_GRID / blocks) - 1] for k in range(1, blocks)]
+    else:
+        probabilities = [k / blocks for k in range(1, blocks)]
+        cuts = df.select(value.alias("_v")).approxQuantile("_v", probabilities, 1.0 / (4 * blocks))
+    return Blocks(order_col, tuple(sorted(set(c for c in cuts if c is not None))))
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
@@ -72,12 +119,9 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "pri
     the rows, e.g. the raw table before parsing; the blocks are planned from
     it so that planning reads one column instead of the parsed rows.
     """
-    lo, width, n = plan_blocks(order_source if order_source is not None else df, order_col,
-                               rows_per_block, max_blocks)
-    if n == 0:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    # Order values are >= lo, so integral division is a floor here.
-    blocked = df.withColumn("_block", F.expr(f"({order_col} - {lo}L) div {width}L"))
+    blocks = plan_blocks(order_source if order_source is not None else df.select(order_col), order_col,
+                         rows_per_block, max_blocks)
+    blocked = blocks.assign(df)
 
     # One shuffle on the block: the running max inside each block.
     if tie_breakers:

@@ -155,9 +155,8 @@ def retract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = _raw(spark, data_dir)
     timed = ITEMS.timed_rows(raw)
-    lo, width, _ = plan_blocks(raw.select("msg_id"), "msg_id")
-    rows = timed.where(F.col("behavior") == F.lit("pv")).withColumn(
-        "_block", F.expr(f"(msg_id - {lo}L) div {width}L"))
+    blocks = plan_blocks(raw.select("msg_id"), "msg_id")
+    rows = blocks.assign(timed.where(F.col("behavior") == F.lit("pv")))
     block_counts = sliding_counts(rows, ["item_id", "_block"], "t_ms", ITEMS.size_ms, ITEMS.slide_ms,
                                   threshold_col="prior_ms").withColumnRenamed("cnt", "n")
     changes = ranking_changelog(block_counts, "item_id", T.LongType(), ITEMS.top)
