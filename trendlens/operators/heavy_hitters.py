@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.ranking import top_n
-from trendlens.operators.windows import floor_div
+from trendlens.operators.windows import fan_out_partitions, floor_div
 
 
 def _fan_out(df: DataFrame, windows: int, slide: int) -> DataFrame:
@@ -49,7 +49,7 @@ def approx_top_n(rows: DataFrame, key: str, t_col: str, size: int, slide: int, n
                    .groupBy("_pane", key).agg(F.count(F.lit(1)).alias("_c")))
     slack = (pane_counts.groupBy("_pane").agg(F.sum("_c").alias("_n"))
              .select("_pane", F.expr(f"_n div {divisor}L").alias("_d")))
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = fan_out_partitions(rows.sparkSession)
     kept = (pane_counts.join(slack, "_pane")
             .where(F.col("_c") > F.col("_d"))
             .select("_pane", key, (F.col("_c") - F.col("_d")).alias("_excess"))

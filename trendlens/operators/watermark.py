@@ -69,7 +69,7 @@ class Blocks:
 
 
 #: Quantile grid taken together with the row count, so that one pass plans up to this many blocks.
-QUANTILE_GRID = 256
+QUANTILE_GRID = 64
 
 
 def plan_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BLOCK,

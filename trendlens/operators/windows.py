@@ -22,6 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def fan_out_partitions(spark) -> int:
+    """Partitions for a fan-out stage: two waves of the cluster's cores, at most the shuffle setting."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, 2 * spark.sparkContext.defaultParallelism))
+
+
 def floor_div(col_name: str, n: int) -> Column:
     """Exact floor division of a long column by a positive constant."""
     return F.expr(f"({col_name} - pmod({col_name}, {n}L)) div {n}L")
@@ -62,7 +68,7 @@ def sliding_counts(rows: DataFrame, keys: list[str], t_col: str, size: int, slid
         # The pane counts are small next to what the fan-out makes of them, so
         # adaptive execution would pack them into very few partitions; an
         # explicit hash repartition keeps the fan-out spread over the cluster.
-        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = fan_out_partitions(rows.sparkSession)
         staged = (staged.groupBy("_pane", "_k_lo", *keys).agg(F.count(F.lit(1)).alias("_n"))
                   .repartition(parts, "_pane", *keys))
         weight = F.sum("_n")

@@ -75,15 +75,18 @@ class HotItemsJob:
                               [F.col("cnt").desc(), F.col(self.key).asc()], self.top)
 
     def run(self, spark: SparkSession, data_dir: str, out_dir: str) -> None:
-        """Write ``ranking``, ``counts`` and ``rejects`` under ``out_dir``."""
+        """Write ``counts``, ``ranking`` and ``rejects`` under ``out_dir``.
+
+        The ranking is read from the written counts, so the plan is cut there
+        and a lost executor never sends the job back to the raw messages.
+        """
         prepare(spark)
         raw = read_table(spark, data_dir, "behavior_log")
-        counts = self.accepted_counts(raw).persist()
-        counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
+        self.accepted_counts(raw).write.mode("overwrite").parquet(f"{out_dir}/counts")
+        counts = spark.read.parquet(f"{out_dir}/counts")
         rank_in_window(counts, ["window_end_ms", *self.group_by],
                        [F.col("cnt").desc(), F.col(self.key).asc()], self.top) \
             .write.mode("overwrite").parquet(f"{out_dir}/ranking")
-        counts.unpersist()
         parsing.behavior_rejects(raw).write.mode("overwrite").parquet(f"{out_dir}/rejects")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trendlens.functions import parsing
 from trendlens.functions.text import number_text
 from trendlens.operators.ordering import positions
+from trendlens.operators.sessions import sessions
 from trendlens.operators.windows import sliding_window_aggregate
 from trendlens.session import prepare
 from trendlens.sources.tables import read_table
@@ -94,18 +95,18 @@ def window_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliding_window_aggregate(rows, ["id"], "recv_ts", "15 seconds", None, reading_stats())
 
 
-def window_session(spark: SparkSession, data_dir: str, gap: str = "15 seconds") -> DataFrame:
-    """Sessions per sensor: readings at most ``gap`` apart belong together.
+def window_session(spark: SparkSession, data_dir: str, gap_s: int = 15) -> DataFrame:
+    """Sessions per sensor: readings at most ``gap_s`` seconds apart belong together.
 
-    Sessions are first merged inside each input partition, so the shuffle
-    carries partial sessions rather than every reading of a busy sensor.
+    The session ends ``gap_s`` after its last reading.  Built as gaps and
+    islands over time blocks (:func:`trendlens.operators.sessions.sessions`)
+    so that a busy sensor is split over many tasks.
     """
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    rows = _event_time(parse_sensor_reading(spark, data_dir))
-    sessions = rows.groupBy("id", F.session_window("event_ts", gap).alias("_s")).agg(
-        *[c.alias(name) for name, c in reading_stats().items()])
-    return sessions.select("id", F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"),
-                           *STAT_NAMES)
+    rows = parse_sensor_reading(spark, data_dir)
+    found = sessions(rows, "id", "ts_s", gap_s, reading_stats(), tie_breaker="seq")
+    return found.select(
+        "id", F.timestamp_seconds("session_start_t").alias("session_start"),
+        F.timestamp_seconds(F.col("session_last_t") + F.lit(gap_s)).alias("session_end"), *STAT_NAMES)
 
 
 def window_count(spark: SparkSession, data_dir: str, size: int = COUNT_WINDOW) -> DataFrame:
