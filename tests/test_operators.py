@@ -65,3 +65,35 @@ def test_sliding_counts_with_threshold(spark):
         got = {(r["window_end_ms"], r["key"]): r["cnt"]
                for r in sliding_counts(df, ["key"], "t", size, slide, "thr", pane_first=pane_first).collect()}
         assert got == dict(expected)
+
+
+def test_sessions_match_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from trendlens.operators.sessions import sessions
+
+    rnd = random.Random(5)
+    rows = []
+    for seq in range(3000):
+        key = "hot" if rnd.random() < 1 / 3 else f"k{rnd.randrange(30)}"
+        t = rnd.randrange(0, 20_000)
+        rows.append((key, t, seq))
+    rows += [("edge", 0, 9000), ("edge", 15, 9001), ("edge", 31, 9002), ("edge", 31, 9003)]  # 15 apart merge, 16 split
+    df = spark.createDataFrame(rows, "key STRING, t BIGINT, seq BIGINT")
+    got = Counter((r["key"], r["session_start_t"], r["session_last_t"], r["n"])
+                  for r in sessions(df, "key", "t", 15, {"n": F.count(F.lit(1))}, tie_breaker="seq",
+                                    rows_per_block=300).collect())
+    expected = Counter()
+    for key in {k for k, _, _ in rows}:
+        times = sorted(t for k, t, _ in rows if k == key)
+        start = last = times[0]
+        count = 1
+        for t in times[1:]:
+            if t - last <= 15:
+                last, count = t, count + 1
+            else:
+                expected[(key, start, last, count)] += 1
+                start = last = t
+                count = 1
+        expected[(key, start, last, count)] += 1
+    assert got == expected
