@@ -38,3 +38,32 @@ def versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
             if has_data(spark, f"{path.rstrip('/')}/{name}"):
                 found.append(int(name[len(prefix):]))
     return sorted(found)
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file without a Spark job: to a temporary name, then renamed into place."""
+    fs, p = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(p):
+        fs.delete(p, False)
+    fs.rename(tmp, p)
+
+
+def read_small_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None when it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")

@@ -5,8 +5,9 @@ rows without telling, and cannot rank inside a micro-batch.  This operator
 runs in ``foreachBatch`` and keeps its state in versioned Parquet tables
 under the job folder, next to the query checkpoint:
 
-* ``meta/v=<batch>``   - largest event time seen so far (one row);
-* ``counts/v=<batch>`` - counts of the windows that can still change.
+* ``counts/v=<batch>``    - counts of the windows that can still change;
+* ``meta/v=<batch>.json`` - largest event time seen so far, written last, so
+  a version is complete once its meta file exists.
 
 For every micro-batch, with ``W`` the watermark before the batch (largest
 earlier event time minus the delay):
@@ -32,6 +33,7 @@ the key count of the last ``size + lateness`` of event time, not the stream.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,7 @@ from pyspark.sql import types as T
 
 from trendlens.operators.ranking import top_n
 from trendlens.operators.windows import sliding_counts, windows_after
-from trendlens.streaming.storage import versions
+from trendlens.streaming.storage import child_names, read_small_text, write_small_text
 
 
 @dataclass
@@ -75,9 +77,19 @@ class WindowedTopN:
     def _out(self, kind: str, batch_id: int) -> str:
         return f"{self.folder}/{kind}/batch_id={batch_id}"
 
+    def _meta_path(self, batch_id: int) -> str:
+        return f"{self.folder}/meta/v={batch_id}.json"
+
+    def _versions(self, spark: SparkSession) -> list[int]:
+        found = []
+        for name in child_names(spark, f"{self.folder}/meta"):
+            if name.startswith("v=") and name.endswith(".json") and name[2:-5].isdigit():
+                found.append(int(name[2:-5]))
+        return sorted(found)
+
     def _previous(self, spark: SparkSession, batch_id: int) -> int | None:
         """The latest completed state version before ``batch_id``."""
-        earlier = [v for v in versions(spark, f"{self.folder}/meta") if v < batch_id]
+        earlier = [v for v in self._versions(spark) if v < batch_id]
         return earlier[-1] if earlier else None
 
     def _counts_schema(self) -> T.StructType:
@@ -89,13 +101,12 @@ class WindowedTopN:
         prev = self._previous(spark, batch_id)
         if prev is None:
             return None, spark.createDataFrame([], self._counts_schema())
-        max_t = spark.read.parquet(self._path("meta", prev)).first()["max_t"]
+        max_t = json.loads(read_small_text(spark, self._meta_path(prev)))["max_t"]
         return max_t, spark.read.parquet(self._path("counts", prev))
 
     def _save(self, spark: SparkSession, batch_id: int, max_t: int | None, counts: DataFrame) -> None:
         counts.write.mode("overwrite").parquet(self._path("counts", batch_id))
-        meta = spark.createDataFrame([(max_t,)], "max_t BIGINT")
-        meta.coalesce(1).write.mode("overwrite").parquet(self._path("meta", batch_id))
+        write_small_text(spark, self._meta_path(batch_id), json.dumps({"max_t": max_t}))
 
     # ------------------------------------------------------------ one micro-batch
 
@@ -148,7 +159,7 @@ class WindowedTopN:
 
     def finish(self, spark: SparkSession) -> None:
         """Fire every window still waiting for the watermark, as at the end of a bounded input."""
-        done = versions(spark, f"{self.folder}/meta")
+        done = self._versions(spark)
         if not done:
             return
         last = done[-1]
