@@ -180,3 +180,25 @@ def test_sensor_window_stream_equals_batch_when_nothing_is_late(spark, scratch_d
     jobs.run_sensor_windows_stream(spark, stream_table(spark, run.source, "sensor_log"), run, delay="36500 days")
     assert_same_rows(spark_rows(jobs.latest_windows(spark, run)), spark_rows(sensors.window_tumbling(spark, folder)),
                      "sensor windows")
+
+
+def test_topic_records_become_behaviour_rows(spark):
+    """Rows shaped like the Kafka source's output map to the raw table's columns and parse."""
+    import datetime as dt
+
+    from trendlens.sources.streams import records_to_lines, register_csv_table
+
+    when = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    # Made-up topic records: two valid messages, one with a quoted field and one empty value.
+    records = spark.createDataFrame([
+        (None, bytearray(b"1,10,3,pv,1709510400"), "behavior", 0, 5, when),
+        (None, bytearray(b"2,11,3,buy,1709510401"), "behavior", 3, 0, when),
+        (None, bytearray(b'"3",12,3,pv,1709510402'), "behavior", 3, 1, when),
+        (None, bytearray(b""), "behavior", 1, 7, when),
+    ], "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    lines = records_to_lines(records)
+    assert [f.name for f in lines.schema.fields] == ["msg_id", "topic_part", "ingest_ts", "line"]
+    table = register_csv_table(lines, "behavior_topic_test")
+    got = sorted((r["msg_id"], r["item_id"], r["behavior"]) for r in spark.table("behavior_topic_test").collect())
+    assert got == [(5, 10, "pv"), ((3 << 40) + 0, 11, "buy")]
+    assert table.count() == 2

@@ -26,6 +26,7 @@ from trendlens.operators.watermark import plan_blocks, prior_max
 from trendlens.operators.windows import sliding_counts
 from trendlens.plans.hot_items import ITEMS
 from trendlens.session import prepare
+from trendlens.sources.streams import register_csv_table
 from trendlens.sources.tables import read_table
 
 BEHAVIOR_VIEW = "user_behavior"
@@ -89,11 +90,7 @@ def stream_to_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour messages with their topic metadata, as the named view ``behavior_topic``."""
-    classified = parsing.classify_behavior(_raw(spark, data_dir))
-    table = classified.where(F.col("reason").isNull()).select(
-        "msg_id", "topic_part", "ingest_ts", "user_id", "item_id", "category_id", "behavior",
-        F.timestamp_seconds("ts_s").alias("ts"))
-    table.createOrReplaceTempView(TOPIC_VIEW)
+    register_csv_table(_raw(spark, data_dir), TOPIC_VIEW)
     return spark.table(TOPIC_VIEW)
 
 

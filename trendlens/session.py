@@ -58,9 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "(HDFS, S3, ABFS, ...) before running stateful or checkpointed jobs"
         )
     root = tempfile.mkdtemp(prefix="trendlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -23,8 +23,12 @@ def kafka_lines(spark: SparkSession, topic: str, bootstrap_servers: str, startin
               .option("subscribe", topic).option("startingOffsets", starting_offsets))
     for key, value in options.items():
         reader = reader.option(key, value)
-    raw = reader.load()
-    return raw.select(
+    return records_to_lines(reader.load())
+
+
+def records_to_lines(records: DataFrame) -> DataFrame:
+    """Kafka source rows (``key, value, topic, partition, offset, timestamp``) as raw behaviour lines."""
+    return records.select(
         (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
         F.col("partition").alias("topic_part"),
         F.col("timestamp").alias("ingest_ts"),
@@ -34,9 +38,13 @@ def kafka_lines(spark: SparkSession, topic: str, bootstrap_servers: str, startin
 
 def kafka_csv_table(spark: SparkSession, topic: str, bootstrap_servers: str, view: str, **options: str) -> DataFrame:
     """A topic of CSV behaviour messages as a named streaming view with message metadata."""
+    return register_csv_table(kafka_lines(spark, topic, bootstrap_servers, **options), view)
+
+
+def register_csv_table(lines: DataFrame, view: str) -> DataFrame:
+    """Valid behaviour messages with their metadata, registered as ``view`` (batch or stream)."""
     from trendlens.functions import parsing
 
-    lines = kafka_lines(spark, topic, bootstrap_servers, **options)
     table = parsing.classify_behavior(lines).where(F.col("reason").isNull()).select(
         "msg_id", "topic_part", "ingest_ts", "user_id", "item_id", "category_id", "behavior",
         F.timestamp_seconds("ts_s").alias("ts"))
