@@ -59,6 +59,7 @@ FULL_JOBS = {
     "hot_items": hot_items.ITEMS.run,
     "hot_categories": hot_items.CATEGORIES.run,
     "hot_pages": hot_pages.PAGES.run,
+    "sensors": sensors.run,
 }
 
 

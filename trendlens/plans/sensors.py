@@ -154,3 +154,22 @@ def reading_documents(readings: DataFrame) -> DataFrame:
 def sink_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents indexed for every reading (see :func:`trendlens.sources.sinks.write_search_index`)."""
     return reading_documents(parse_sensor_reading(spark, data_dir))
+
+
+def run(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write parsed readings, rejected lines and the window statistics under ``out_dir``.
+
+    The readings are written once and every statistic reads them back, so
+    the raw lines are parsed a single time.
+    """
+    raw = _raw(spark, data_dir)
+    classified = parsing.classify_sensor(raw)
+    classified.where(F.col("reason").isNotNull()).select("seq", "line", "reason") \
+        .write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    parsing.parsed_sensor(classified).write.mode("overwrite").parquet(f"{out_dir}/readings")
+    readings = _event_time(spark.read.parquet(f"{out_dir}/readings"))
+    sliding_window_aggregate(readings, ["id"], "event_ts", "15 seconds", None, reading_stats()) \
+        .write.mode("overwrite").parquet(f"{out_dir}/tumbling")
+    sliding_window_aggregate(readings, ["id"], "event_ts", "15 seconds", "10 seconds", reading_stats()) \
+        .write.mode("overwrite").parquet(f"{out_dir}/sliding")
+    latest_temperatures(readings).write.mode("overwrite").parquet(f"{out_dir}/latest")
