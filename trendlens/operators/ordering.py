@@ -2,8 +2,8 @@
 
 ``row_number() OVER (ORDER BY ...)`` with no partition runs in one task, and
 ``row_number() OVER (PARTITION BY key ...)`` runs a hot key in one task.
-Here the leading sort value is cut into contiguous ranges (from its min, max
-and count).  Rows are numbered inside each (key, range) by one task each,
+Here the leading sort value is cut into contiguous ranges at its approximate
+quantiles.  Rows are numbered inside each (key, range) by one task each,
 and every (key, range) gets the number of rows of its key in earlier ranges
 as an offset.  Without keys the offset table has one row per range and is
 broadcast (the range count is capped); with keys it is joined on
@@ -12,11 +12,11 @@ broadcast (the range count is capped); with keys it is joined on
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.operators.watermark import plan_blocks
+
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 20_000
 
@@ -25,19 +25,13 @@ def positions(df: DataFrame, order: list[Column], range_source: Column, partitio
               pos_col: str = "pos", rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
     """Add ``pos_col`` (from 1, no gaps) in ``order`` within each ``partition_cols`` group.
 
-    ``range_source`` is a long expression that is non-decreasing in
-    ``order`` (e.g. the leading sort column).  ``order`` must be a total
-    order for positions to be deterministic.
+    ``range_source`` is a numeric expression that is non-decreasing in
+    ``order`` (e.g. the leading sort column); ranges are cut at its
+    approximate quantiles.  ``order`` must be a total order for positions to
+    be deterministic.
     """
     keyed = df.withColumn("_rk", range_source)
-    stats = keyed.agg(F.min("_rk").alias("lo"), F.max("_rk").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["lo"] is None:
-        return df.withColumn(pos_col, F.lit(None).cast("long"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    ranges = max(1, min(max_ranges, max(math.ceil(n / rows_per_range), parallelism)))
-    width = (hi - lo) // ranges + 1
-    ranged = keyed.withColumn("_range", F.expr(f"(_rk - {lo}L) div {width}L"))
+    ranged = plan_blocks(keyed.select("_rk"), "_rk", rows_per_range, max_ranges).assign(keyed, "_range")
 
     keys = list(partition_cols)
     sizes = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_size"))

@@ -10,9 +10,10 @@ prefix maximum is computed in three distributed steps instead:
 
 1. Cut the arrival order into contiguous blocks of about ``rows_per_block``
    rows, at approximate quantiles of the column (one pass over one column).
-2. Take the maximum per block, and the running maximum over the blocks.  That
-   table has one row per block, and the block count is capped, so it is
-   broadcast with a proven size bound.
+2. Take the maximum per block (a partial aggregate, one row per block), and
+   the running maximum over the blocks.  That table has one row per block
+   and the block count is capped, so it is broadcast with a proven size
+   bound.
 3. Within each block (one shuffle on the block number), a running maximum
    over the rows strictly before the current one, combined with the maximum
    of all earlier blocks.
@@ -131,8 +132,9 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "pri
         inside = Window.partitionBy("_block").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     within = blocked.withColumn("_within", F.max(value_col).over(inside))
 
-    # One row per block, taken from the same shuffled frame (Spark reuses the
-    # exchange, so the input is read once); the running max over blocks is tiny.
+    # One row per block.  Catalyst computes it as its own partial aggregate
+    # over the input (a second, narrow pass); the running max over the
+    # blocks is a table with one row per block.
     per_block = within.groupBy("_block").agg(F.max(value_col).alias("_block_max"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_block.select("_block", F.max("_block_max").over(before).alias("_before_block"))
