@@ -155,3 +155,13 @@ def http_bulk_sender_factory(base_url: str, timeout_s: float = 30.0) -> Callable
                 raise RuntimeError("bulk request had failed items")
         return send
     return make
+
+
+def console_stream(stream: DataFrame, output_mode: str = "append", checkpoint: str | None = None,
+                   max_rows: int = 20):
+    """Print every micro-batch of a stream to standard output; returns the running query."""
+    writer = (stream.writeStream.format("console").outputMode(output_mode)
+              .option("numRows", max_rows).option("truncate", "false"))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

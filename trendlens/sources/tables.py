@@ -93,3 +93,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def values_table(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
+    """A small table from literal rows with a declared schema (for parameters and examples)."""
+    return spark.createDataFrame(rows, schema)

@@ -222,16 +222,18 @@ def append_stream(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATC
 # ---------------------------------------------------------------- sensor windows
 
 def run_sensor_windows_stream(spark: SparkSession, lines: DataFrame, run: StreamRun, size: str = "15 seconds",
-                              slide: str | None = None, delay: str = "1 minute") -> None:
+                              slide: str | None = None, delay: str = "1 minute", arrival_time: bool = False) -> None:
     """Windowed sensor statistics on a stream, in Spark's state store.
 
-    Event time is ``ts_s``; readings more than ``delay`` behind the largest
-    event time seen are dropped by the watermark and window state is evicted
-    once the watermark passes the window end.  Changed windows go to the sink
-    after each micro-batch (update mode), so the sink always holds every
-    window's latest statistics.
+    Event time is ``ts_s``, or with ``arrival_time`` the moment each reading
+    is processed; readings more than ``delay`` behind the largest time seen
+    are dropped by the watermark and window state is evicted once the
+    watermark passes the window end.  Changed windows go to the sink after
+    each micro-batch (update mode), so the sink always holds every window's
+    latest statistics.
     """
-    readings = parsing.parse_sensor_reading(lines).withColumn("event_ts", F.timestamp_seconds("ts_s"))
+    readings = parsing.parse_sensor_reading(lines).withColumn(
+        "event_ts", F.current_timestamp() if arrival_time else F.timestamp_seconds("ts_s"))
     win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
     stats = (readings.withWatermark("event_ts", delay).groupBy("id", win.alias("w"))
              .agg(F.count(F.lit(1)).alias("cnt"), F.min("temperature").alias("min_temp"),
