@@ -202,3 +202,12 @@ def test_topic_records_become_behaviour_rows(spark):
     got = sorted((r["msg_id"], r["item_id"], r["behavior"]) for r in spark.table("behavior_topic_test").collect())
     assert got == [(5, 10, "pv"), ((3 << 40) + 0, 11, "buy")]
     assert table.count() == 2
+
+
+def test_count_window_stream_equals_batch(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    run = jobs.StreamRun(os.path.join(scratch_dir, "count-windows"))
+    replay_as_files(read_table(spark, folder, "sensor_log"), run.source, "seq", 5)
+    jobs.run_count_windows_stream(spark, stream_table(spark, run.source, "sensor_log"), run, size=5)
+    got = spark.read.parquet(f"{run.output}/count_windows")
+    assert_same_rows(spark_rows(got), spark_rows(sensors.window_count(spark, folder)), "count windows")

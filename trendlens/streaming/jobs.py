@@ -280,3 +280,56 @@ def hot_pages_from_files(spark: SparkSession, log_folder: str, folder: str) -> W
     lines = text_file_lines(spark, log_folder, files_per_batch=1).select(
         F.monotonically_increasing_id().alias("seq"), "line")
     return run_hot_pages_stream(spark, lines, StreamRun(folder))
+
+
+# ---------------------------------------------------------------- count windows
+
+COUNT_WINDOW_OUTPUT = ("id STRING, group_no BIGINT, first_seq BIGINT, last_seq BIGINT, cnt BIGINT, "
+                       "min_temp DOUBLE, max_temp DOUBLE")
+COUNT_WINDOW_STATE = "pending_seq ARRAY<BIGINT>, pending_temp ARRAY<DOUBLE>, next_group BIGINT"
+
+
+def _count_window_groups(size: int):
+    """State function: per sensor, cut arrivals into groups of ``size``; keep the unfinished rest."""
+    import math
+
+    import pandas as pd
+
+    def extremes(values):
+        numbers = [v for v in values if not math.isnan(v)]
+        lowest = min(numbers) if numbers else math.nan
+        highest = math.nan if len(numbers) < len(values) else max(numbers)
+        return lowest, highest
+
+    def step(key, batches, state):
+        if state.exists:
+            pending_seq, pending_temp, next_group = state.get
+            pending = list(zip(pending_seq, pending_temp))
+        else:
+            pending, next_group = [], 0
+        arrived = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+        pending += list(zip(arrived["seq"].tolist(), arrived["temperature"].tolist()))
+        out = []
+        while len(pending) >= size:
+            group, pending = pending[:size], pending[size:]
+            lowest, highest = extremes([t for _, t in group])
+            out.append((key[0], next_group, group[0][0], group[-1][0], size, lowest, highest))
+            next_group += 1
+        state.update(([s for s, _ in pending], [t for _, t in pending], next_group))
+        yield pd.DataFrame(out, columns=["id", "group_no", "first_seq", "last_seq", "cnt", "min_temp", "max_temp"])
+    return step
+
+
+def run_count_windows_stream(spark: SparkSession, lines: DataFrame, run: StreamRun, size: int = 5) -> None:
+    """Groups of ``size`` consecutive readings per sensor on a stream; unfinished groups wait in state.
+
+    Arrival order is micro-batch order, then ``seq`` within a micro-batch.
+    The state of a sensor holds fewer than ``size`` readings.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    readings = parsing.parse_sensor_reading(lines).select("id", "seq", "temperature")
+    groups = readings.groupBy("id").applyInPandasWithState(
+        _count_window_groups(size), COUNT_WINDOW_OUTPUT, COUNT_WINDOW_STATE, "append", GroupStateTimeout.NoTimeout)
+    _drain(groups.writeStream.outputMode("append").format("parquet")
+           .option("path", f"{run.output}/count_windows").option("checkpointLocation", run.checkpoint))
