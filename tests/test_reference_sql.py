@@ -47,6 +47,7 @@ CASES = [
     (sensors.window_processing_time, sensor_sql.WINDOW_PROCESSING_TIME_SQL),
     (sensors.window_count, sensor_sql.WINDOW_COUNT_SQL),
     (sensors.sink_search_index, sensor_sql.SINK_SEARCH_INDEX_SQL),
+    (sensors.sink_hash_store, sensor_sql.SINK_HASH_STORE_SQL),
     (text.tokenize_lines, text_sql.TOKENIZE_LINES_SQL),
     (text.word_count, text_sql.WORD_COUNT_SQL),
     (text.word_count_documents, text_sql.WORD_COUNT_DOCUMENTS_SQL),

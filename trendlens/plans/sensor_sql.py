@@ -74,13 +74,23 @@ SELECT id, group_no, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS cn
 FROM numbered GROUP BY id, group_no HAVING count(*) = 5
 """
 
-SINK_SEARCH_INDEX_SQL = f"""
-WITH {PARSED_SENSOR_CTE}
-SELECT seq, 'reading-' || seq AS doc_id, 'sensor' AS index_name, id, CAST(ts_s AS VARCHAR) AS timestamps,
-       CASE WHEN isnan(temperature) THEN 'NaN'
+# Temperature as the JVM prints a double, for the values that occur: NaN, one-digit exponents, plain decimals.
+TEMPERATURE_TEXT = """CASE WHEN isnan(temperature) THEN 'NaN'
             WHEN abs(temperature) >= 1e7 OR (abs(temperature) < 1e-3 AND temperature <> 0)
               THEN replace(replace(printf('%.1E', temperature), 'E+0', 'E'), 'E+', 'E')
             WHEN temperature = floor(temperature) THEN CAST(CAST(temperature AS BIGINT) AS VARCHAR) || '.0'
-            ELSE CAST(temperature AS VARCHAR) END AS temps
+            ELSE CAST(temperature AS VARCHAR) END"""
+
+SINK_SEARCH_INDEX_SQL = f"""
+WITH {PARSED_SENSOR_CTE}
+SELECT seq, 'reading-' || seq AS doc_id, 'sensor' AS index_name, id, CAST(ts_s AS VARCHAR) AS timestamps,
+       {TEMPERATURE_TEXT} AS temps
 FROM valid
 """
+
+SINK_HASH_STORE_SQL = f"""
+WITH {PARSED_SENSOR_CTE}, latest AS (
+  SELECT id, arg_max(temperature, seq) AS temperature FROM valid GROUP BY id
+)
+SELECT 'sens_temps' AS hash, id AS field, {TEMPERATURE_TEXT} AS value FROM latest
+"""
