@@ -159,3 +159,13 @@ def test_global_sort_positions(spark, scratch_dir):
     assert [int(r["ts"].timestamp()) for r in rows] == [10, 20, 30, 30, 40, 50, 60]
     assert [r["pos"] for r in rows] == list(range(1, 8))
     assert [r["msg_id"] for r in rows][2:4] == [1, 7]
+
+
+def test_empty_tables_give_empty_results(spark, scratch_dir):
+    folder = write_tables(spark, scratch_dir, behavior_log=[], access_log=[], sensor_log=[], text_lines=[],
+                          side_lines=[])
+    for query in (hot_items.hot_items, hot_items.global_sort, hot_items.behavior_late_rows, hot_items.hot_items_approx,
+                  hot_pages.hot_pages, hot_pages.late_side_output, hot_pages.allowed_lateness,
+                  sensors.window_session, sensors.window_count, sensors.sink_hash_store,
+                  text.word_count, text.side_file_enrich):
+        assert query(spark, folder).count() == 0, query.__name__
