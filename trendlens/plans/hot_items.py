@@ -29,7 +29,7 @@ from trendlens.operators.watermark import prior_max
 from trendlens.operators.window_process import process_closed_windows, windowed_aggregate
 from trendlens.operators.windows import first_accepted, floor_div, sliding_counts
 from trendlens.session import prepare
-from trendlens.sources.tables import read_table
+from trendlens.sources.tables import read_table, spread_over_cores
 
 HOUR_MS = 3_600_000
 FIVE_MINUTES_MS = 300_000
@@ -97,7 +97,7 @@ ITEMS_PER_CATEGORY = HotItemsJob(top=3, group_by=("category_id",))
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, data_dir, "behavior_log")
+    return spread_over_cores(read_table(spark, data_dir, "behavior_log"))
 
 
 # ---------------------------------------------------------------- parsing

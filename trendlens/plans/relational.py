@@ -27,7 +27,7 @@ from trendlens.operators.windows import sliding_counts
 from trendlens.plans.hot_items import ITEMS
 from trendlens.session import prepare
 from trendlens.sources.streams import register_csv_table
-from trendlens.sources.tables import read_table
+from trendlens.sources.tables import read_table, spread_over_cores
 
 BEHAVIOR_VIEW = "user_behavior"
 TIMED_BEHAVIOR_VIEW = "user_behavior_timed"
@@ -72,7 +72,7 @@ SELECT item_id, window_end, cnt, CAST(row_num AS BIGINT) AS row_num FROM (
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, data_dir, "behavior_log")
+    return spread_over_cores(read_table(spark, data_dir, "behavior_log"))
 
 
 def behavior_view(parsed: DataFrame, view: str = BEHAVIOR_VIEW) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.text import space_tokens
 from trendlens.session import new_work_dir, prepare
 from trendlens.sources.sinks import publish_to_folder, topic_messages
-from trendlens.sources.tables import read_table
+from trendlens.sources.tables import read_table, spread_over_cores
 
 #: Largest side file, in characters, that is shipped to every task.
 SIDE_FILE_LIMIT_CHARS = 1 << 20
@@ -56,7 +56,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count over all documents, each split into lines at LF first."""
     prepare(spark)
-    docs = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull())
+    docs = spread_over_cores(read_table(spark, data_dir, "documents")).where(F.col("text").isNotNull())
     lines = docs.select(F.explode(F.split(F.col("text"), "\n", -1)).alias("line"))
     return count_words(lines)
 

@@ -98,3 +98,19 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 def values_table(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
     """A small table from literal rows with a declared schema (for parameters and examples)."""
     return spark.createDataFrame(rows, schema)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer tasks than the cluster has.
+
+    A table stored in a few large row groups scans in a few tasks, and every
+    per-row step after the scan (parsing, tokenising, window fan-out) would
+    run in those tasks only.  A round-robin repartition then costs one
+    shuffle of the raw rows and buys full parallelism.  A table split into
+    at least as many tasks as there are cores - the normal case on a
+    cluster - is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
