@@ -77,8 +77,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
+        width = max(map(len, JOBS))
         for name in sorted(JOBS):
-            print(name)
+            doc = (JOBS[name].__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {doc[0] if doc else ''}")
         return 0
     table = JOBS if args.command == "run" else FULL_JOBS
     if args.name not in table:
