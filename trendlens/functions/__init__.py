@@ -1,0 +1 @@
+"""Column-expression builders: line parsers, tokenizer, number text and ranking reports."""

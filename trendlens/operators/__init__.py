@@ -1,0 +1 @@
+"""Reusable DataFrame operators: watermarks, windows, sessions, rankings, positions and sketches."""

@@ -1,0 +1 @@
+"""Continuous jobs on Structured Streaming, with checkpointed state."""
