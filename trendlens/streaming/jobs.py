@@ -76,15 +76,16 @@ def run_hot_pages_stream(spark: SparkSession, lines: DataFrame, run: StreamRun)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = parsing.classify_access_log(batch).persist()
-        classified.where(F.col("reason").isNotNull()).select("seq", "line", "reason") \
-            .write.mode("overwrite").parquet(f"{run.output}/rejects/batch_id={batch_id}")
+        rejects = classified.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
         valid = parsing.parsed_access_log(classified)
-        valid.write.mode("overwrite").parquet(f"{run.output}/parsed/batch_id={batch_id}")
         rows = classified.select(
             "seq", "ip", "user_id", "ts", "method", "url",
             F.when(F.col("reason").isNull(), F.unix_millis("ts")).alias("t_ms"),
             (F.col("method") == F.lit("GET")).alias("counted"))
-        topn.process(rows, batch_id)
+        topn.process(rows, batch_id, side_writes=(
+            lambda: rejects.write.mode("overwrite").parquet(f"{run.output}/rejects/batch_id={batch_id}"),
+            lambda: valid.write.mode("overwrite").parquet(f"{run.output}/parsed/batch_id={batch_id}"),
+        ))
         classified.unpersist()
 
     _drain(lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
@@ -147,13 +148,14 @@ def run_hot_items_stream(spark: SparkSession, messages: DataFrame, run: StreamRu
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = parsing.classify_behavior(batch).persist()
-        classified.where(F.col("reason").isNotNull()).select("msg_id", "line", "reason") \
-            .write.mode("overwrite").parquet(f"{run.output}/rejects/batch_id={batch_id}")
+        rejects = classified.where(F.col("reason").isNotNull()).select("msg_id", "line", "reason")
         rows = classified.select(
             "msg_id", "item_id", "ts_s",
             F.when(F.col("reason").isNull(), F.col("ts_s") * F.lit(1000)).alias("t_ms"),
             (F.col("behavior") == F.lit("pv")).alias("counted"))
-        topn.process(rows, batch_id)
+        topn.process(rows, batch_id, side_writes=(
+            lambda: rejects.write.mode("overwrite").parquet(f"{run.output}/rejects/batch_id={batch_id}"),
+        ))
         classified.unpersist()
 
     _drain(messages.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))

@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 
 from trendlens.operators.ranking import top_n
 from trendlens.operators.windows import sliding_counts, windows_after
-from trendlens.streaming.storage import child_names, read_small_text, write_small_text
+from trendlens.streaming.storage import child_names, read_small_text, run_concurrently, write_small_text
 
 
 @dataclass
@@ -104,13 +104,17 @@ class WindowedTopN:
         max_t = json.loads(read_small_text(spark, self._meta_path(prev)))["max_t"]
         return max_t, spark.read.parquet(self._path("counts", prev))
 
-    def _save(self, spark: SparkSession, batch_id: int, max_t: int | None, counts: DataFrame) -> None:
-        counts.write.mode("overwrite").parquet(self._path("counts", batch_id))
-        write_small_text(spark, self._meta_path(batch_id), json.dumps({"max_t": max_t}))
-
     # ------------------------------------------------------------ one micro-batch
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int, side_writes: tuple = ()) -> None:
+        """Handle one micro-batch (see the module text).
+
+        ``side_writes`` are callables writing other outputs of the same
+        micro-batch; they run together with this operator's writes.  The
+        writes are independent Spark jobs, submitted concurrently from driver
+        threads; the state's meta file is written only after all of them
+        succeeded, which is what marks the version complete.
+        """
         spark = batch.sparkSession
         batch = batch.persist()
         max_t_prev, state = self._load(spark, batch_id)
@@ -122,11 +126,11 @@ class WindowedTopN:
         new = sliding_counts(counted, [self.key], "t_ms", self.size_ms, self.slide_ms,
                              threshold_col="_accept_after").persist()
         accepted = windows_after("t_ms", "_accept_after", self.slide_ms, self.windows_per_row)
-        counted.where(accepted == 0).select(*self.late_columns) \
-            .write.mode("overwrite").parquet(self._out("late", batch_id))
+        late_rows = counted.where(accepted == 0).select(*self.late_columns)
 
         merged = (state.unionByName(new).groupBy("window_end_ms", self.key)
                   .agg(F.sum("cnt").cast("long").alias("cnt"))).persist()
+        merged.count()  # materialise the cached counts once, before the concurrent writes read them
         batch_max = batch.agg(F.max("t_ms")).first()[0]
         max_t = max(v for v in (max_t_prev, batch_max) if v is not None) \
             if (max_t_prev is not None or batch_max is not None) else None
@@ -139,18 +143,23 @@ class WindowedTopN:
         corrected = merged.join(touched, "window_end_ms", "left_semi").where(fired_before)
         firing = merged.where(fired & ~fired_before)
         to_rank = firing.unionByName(corrected)
-
         # Counts as they are emitted: a window's counts when it fires, then each corrected total.
         late_updates = merged.join(new.select("window_end_ms", self.key), ["window_end_ms", self.key],
                                    "left_semi").where(fired_before)
-        (firing.withColumn("kind", F.lit("fire"))
-         .unionByName(late_updates.withColumn("kind", F.lit("late")))
-         .write.mode("overwrite").parquet(self._out("updates", batch_id)))
-        top_n(to_rank, "window_end_ms", self.key, self.top) \
-            .write.mode("overwrite").parquet(self._out("rankings", batch_id))
-
+        updates = (firing.withColumn("kind", F.lit("fire"))
+                   .unionByName(late_updates.withColumn("kind", F.lit("late"))))
         still_open = merged if wm is None else merged.where(end - 1 + self.lateness_ms > F.lit(wm))
-        self._save(spark, batch_id, max_t, still_open)
+
+        writes = [
+            lambda: late_rows.write.mode("overwrite").parquet(self._out("late", batch_id)),
+            lambda: updates.write.mode("overwrite").parquet(self._out("updates", batch_id)),
+            lambda: top_n(to_rank, "window_end_ms", self.key, self.top)
+            .write.mode("overwrite").parquet(self._out("rankings", batch_id)),
+            lambda: still_open.write.mode("overwrite").parquet(self._path("counts", batch_id)),
+            *side_writes,
+        ]
+        run_concurrently(writes)
+        write_small_text(spark, self._meta_path(batch_id), json.dumps({"max_t": max_t}))
         merged.unpersist()
         new.unpersist()
         batch.unpersist()
