@@ -110,7 +110,9 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     at least as many tasks as there are cores - the normal case on a
     cluster - is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if tasks < cores else df
