@@ -211,3 +211,20 @@ def test_count_window_stream_equals_batch(spark, scratch_dir):
     jobs.run_count_windows_stream(spark, stream_table(spark, run.source, "sensor_log"), run, size=5)
     got = spark.read.parquet(f"{run.output}/count_windows")
     assert_same_rows(spark_rows(got), spark_rows(sensors.window_count(spark, folder)), "count windows")
+
+
+def test_stream_ranking_changelog_folds_to_final_ranking(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    run = jobs.StreamRun(os.path.join(scratch_dir, "changelog"))
+    replay_as_files(read_table(spark, folder, "access_log"), run.source, "seq", 10)
+    topn = jobs.run_hot_pages_stream(spark, stream_table(spark, run.source, "access_log"), run)
+    live = {}
+    for r in topn.ranking_changelog(spark).collect():
+        row = (r["window_end_ms"], r["url"], r["cnt"], r["row_num"])
+        if r["is_add"]:
+            live[row] = live.get(row, 0) + 1
+        else:
+            assert live.get(row, 0) > 0, f"retraction before addition: {row}"
+            live[row] -= 1
+    folded = sorted(row for row, n in live.items() for _ in range(n))
+    assert folded == sorted(tuple(r) for r in topn.final_ranking(spark).collect())

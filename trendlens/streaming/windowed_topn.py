@@ -36,7 +36,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,3 +192,25 @@ class WindowedTopN:
         latest = rankings.groupBy("window_end_ms").agg(F.max("batch_id").alias("batch_id"))
         return rankings.join(latest, ["window_end_ms", "batch_id"]).select(
             "window_end_ms", self.key, "cnt", "row_num")
+
+    def ranking_changelog(self, spark: SparkSession) -> DataFrame:
+        """The emitted rankings as additions and retractions, in fold order.
+
+        Each emission of a window is compared with the window's previous
+        emission: rows that left (or changed count or rank) are retracted,
+        new rows are added.  Rows are ordered by window, batch, retractions
+        before additions; folding them leaves :meth:`final_ranking`.
+        """
+        rankings = self.emissions(spark, "rankings")
+        row = ["window_end_ms", self.key, "cnt", "row_num"]
+        versions = rankings.select("window_end_ms", "batch_id").distinct().withColumn(
+            "prev_batch", F.lag("batch_id").over(Window.partitionBy("window_end_ms").orderBy("batch_id")))
+        current = rankings.join(versions, ["window_end_ms", "batch_id"])
+        previous = rankings.withColumnRenamed("batch_id", "prev_batch")
+        added = current.join(previous, [*row, "prev_batch"], "left_anti").select(
+            "batch_id", F.lit(True).alias("is_add"), *row)
+        before = versions.where(F.col("prev_batch").isNotNull()).join(previous, ["window_end_ms", "prev_batch"])
+        removed = before.join(rankings, [*row, "batch_id"], "left_anti").select(
+            "batch_id", F.lit(False).alias("is_add"), *row)
+        return added.unionByName(removed).orderBy("window_end_ms", "batch_id", "is_add", "row_num")
+
