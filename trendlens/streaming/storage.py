@@ -76,3 +76,10 @@ def run_concurrently(actions, threads: int = 8) -> None:
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(actions)))) as pool:
         for future in [pool.submit(action) for action in actions]:
             future.result()
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder (recursively) if it exists."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -22,7 +22,8 @@ earlier event time minus the delay):
 4. windows with ``E - 1 + lateness <= W`` can no longer change and are
    dropped from the state.
 
-Rows of one micro-batch never make each other late.  Every output is
+Rows of one micro-batch never make each other late.  State versions this
+operator wrote in the current run are deleted once two batches old.  Every output is
 written to ``<output>/batch_id=<batch>`` with overwrite and the state of
 batch ``n`` is read from version ``n - 1``, so a batch that Spark retries
 after a failure rewrites exactly what it wrote before: together with the
@@ -34,7 +35,7 @@ the key count of the last ``size + lateness`` of event time, not the stream.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ from pyspark.sql import types as T
 
 from trendlens.operators.ranking import top_n
 from trendlens.operators.windows import sliding_counts, windows_after
-from trendlens.streaming.storage import child_names, read_small_text, run_concurrently, write_small_text
+from trendlens.streaming.storage import (child_names, delete_path, read_small_text, run_concurrently,
+                                         write_small_text)
 
 
 @dataclass
@@ -64,6 +66,8 @@ class WindowedTopN:
     lateness_ms: int
     top: int
     late_columns: tuple[str, ...] = ()
+    #: State versions written by this instance; only these are ever deleted.
+    written: list = field(default_factory=list)
 
     @property
     def windows_per_row(self) -> int:
@@ -160,10 +164,19 @@ class WindowedTopN:
         ]
         run_concurrently(writes)
         write_small_text(spark, self._meta_path(batch_id), json.dumps({"max_t": max_t}))
+        self._forget_old_versions(spark, batch_id)
         merged.unpersist()
         new.unpersist()
         batch.unpersist()
 
+    def _forget_old_versions(self, spark: SparkSession, batch_id: int) -> None:
+        """Delete state versions this instance wrote that no retry can need (older than ``batch_id - 1``)."""
+        self.written.append(batch_id)
+        for old in [v for v in self.written if v < batch_id - 1]:
+            delete_path(spark, self._meta_path(old))
+            delete_path(spark, self._path("counts", old))
+            self.written.remove(old)
+
     # ------------------------------------------------------------ end of input
 
     def finish(self, spark: SparkSession) -> None:
