@@ -55,13 +55,18 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+#: The same and all other ASCII characters but letters and digits.
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
+def words_of(data: np.ndarray, offsets: np.ndarray,
+             between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word in ``data``, and for each row its first word (n + 1 values).
 
-    Words are runs of bytes outside ``SPACE``; a row's end always ends a word.
+    Words are runs of bytes outside ``between``; a row's end always ends a word.
     """
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~SPACE[data]
+    inside[:-1] = ~between[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
@@ -79,6 +84,17 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
+#: Bytes whose words are hashed at a time, so that the sums stay in the processor's cache.
+HASHED_BYTES = 1 << 17
+
+
+def lower(data: np.ndarray) -> np.ndarray:
+    """ASCII letters in lower case, and the Latin-1 capitals in UTF-8."""
+    up = (data >= 65) & (data <= 90)
+    up[1:] |= (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)
+    return data + up.astype(np.uint8) * 32
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``n``."""
     out = np.full(n, base, np.uint64)
@@ -108,9 +124,24 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of every word's bytes."""
-    mixed = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))[data]
-    return span_hashes(mixed, starts, ends)
+    """64-bit hash of every word's bytes; ``starts`` and ``ends`` ascend."""
+    out = np.empty(len(starts), np.uint64)
+    mixed = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE)) + np.uint64(1)
+    ahead, back = powers(BASE, HASHED_BYTES), powers(BASE_INVERSE, HASHED_BYTES)
+    sums = np.zeros(HASHED_BYTES + 1, np.uint64)
+    a = 0
+    while a < len(starts):
+        b = int(np.searchsorted(ends, starts[a] + HASHED_BYTES, "right"))
+        if b == a:  # one word longer than a chunk
+            b = a + 1
+            out[a:b] = span_hashes(mixed[data[starts[a]:ends[a]]] - np.uint64(1), np.array([0]), ends[a:b] - starts[a])
+        else:
+            size = ends[b - 1] - starts[a]
+            np.cumsum(mixed[data[starts[a]:ends[b - 1]]] * ahead[:size], out=sums[1:size + 1])
+            begin, end = starts[a:b] - starts[a], ends[a:b] - starts[a]
+            out[a:b] = mix((sums[end] - sums[begin]) * back[begin] + (end - begin).astype(np.uint64))
+        a = b
+    return out
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.common import map_batches, read_columns, span_hashes, text_bytes, words_of
+from trendlens.llm.common import lower, map_batches, read_columns, text_bytes, word_hashes, words_of
 
 #: Words labelled together.
 CHAIN = 48
@@ -62,7 +62,7 @@ def features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
         if k + 1 in ORDERS:
             out[ORDERS.index(k + 1)] = (gram * np.uint32(0x9E3779B1)) >> np.uint32(17)
     out[-1] = 0
-    lexicon = span_hashes(data, starts, ends) % np.uint64(BUCKETS)
+    lexicon = word_hashes(data, starts, ends) % np.uint64(BUCKETS)
     out[-1, first[:-1]] = lexicon
     return out, first
 
@@ -76,13 +76,6 @@ def scores(weights: np.ndarray, grams: np.ndarray, first: np.ndarray) -> np.ndar
     return by_word + weights[-1][grams[-1, first[:-1]]]
 
 
-def lower(data: np.ndarray) -> np.ndarray:
-    """ASCII letters in lower case, and the Latin-1 capitals in UTF-8."""
-    up = (data >= 65) & (data <= 90)
-    up[1:] |= (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)
-    return data + up.astype(np.uint8) * 32
-
-
 def forward_backward(emit: np.ndarray, used: np.ndarray, start: np.ndarray,
                      moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Posterior of every word (chain, word, language), and the expected moves over all chains.

@@ -24,8 +24,9 @@ from trendlens.llm.common import (BASE, BASE_INVERSE, map_batches, mix, powers,
                                   word_hashes, words_of)
 from trendlens.llm.graph import components
 
-#: Words in a shingle.
+#: Words in a shingle, and in one for the preparation of a corpus.
 SHINGLE = 4
+CORPUS_SHINGLE = 5
 #: Bands, and registers in each: two sets with Jaccard similarity 0.8 share no band once in 300,000 times.
 BANDS, ROWS = 24, 4
 REGISTERS = BANDS * ROWS

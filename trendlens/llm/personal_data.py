@@ -178,6 +178,20 @@ def find(texts: DataFrame) -> DataFrame:
         *texts.columns, "base", F.array_sort(F.concat("base", F.coalesce("extra", no_spans()))).alias("spans"))
 
 
+def mask(texts: DataFrame) -> DataFrame:
+    """``texts`` with every span of text replaced by its kind in brackets, such as [EMAIL]; a null text stays null."""
+    names = F.array(*(F.lit(f"[{kind.upper()}]") for kind in PATTERNS))
+
+    def put(done: Column, span: Column) -> Column:
+        before = F.substring("text", done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        return F.when(span["end"] <= done["at"], done).otherwise(F.struct(
+            span["end"].alias("at"), F.concat(done["out"], before, F.get(names, span["kind"])).alias("out")))
+
+    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), put,
+                         lambda done: F.concat(done["out"], F.substring("text", done["at"] + 1, F.char_length("text"))))
+    return find(texts).withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(texts.columns)
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the four kinds, a digest of their spans, and all spans found, for every document."""
     found = find(read_columns(spark, data_dir, "documents", "doc_id", "text"))
