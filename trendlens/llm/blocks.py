@@ -24,10 +24,10 @@ ANSWER = "block long, packed binary"
 
 
 def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(doc_id, text) with the block of each row, and the number of key ranges to use."""
+    """(doc_id, text) with the block of each row, and the number of blocks, which also suits the key ranges."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(32, -(-size // BLOCK_BYTES))
-    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))), max(32, blocks // 3)
+    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))), blocks
 
 
 def ordered(table: pa.Table) -> pa.Table:

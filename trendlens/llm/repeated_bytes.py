@@ -33,16 +33,19 @@ from trendlens.llm.common import BASE, BASE_INVERSE, mix, powers, read_columns,
 LENGTH = 200
 #: Bytes of an anchor.
 ANCHOR = 48
+#: Bytes of text looked at together.
+PIECE = 1 << 17
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 #: Bits of an anchor's order value that hold its place in the block.
 PLACE_BITS = 31
 
 
-def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the ``size`` bytes from every place where they fit."""
+def gram_hashes(data: np.ndarray, size: int, ahead: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """Hash of the ``size`` bytes from every place where they fit; ``ahead`` and ``back`` are powers of the base."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * powers(BASE, len(data)), out=sums[1:])
+    np.cumsum(BYTE_VALUES[data] * ahead[:len(data)], out=sums[1:])
     found = sums[size:] - sums[:-size]
-    found *= powers(BASE_INVERSE, len(found))
+    found *= back[:len(found)]
     return mix(found)
 
 
@@ -61,21 +64,33 @@ class Suffixes:
     """The runs of windows of a block that share an anchor: first window, number of windows, anchor's hash."""
 
     def __init__(self, table: pa.Table) -> None:
-        self.data, self.offsets = text_bytes(table["text"])
-        self.start = self.windows = np.zeros(0, np.int64)
-        self.key = np.zeros(0, np.uint64)
-        whole = [np.arange(a, b - LENGTH + 1) for a, b in zip(self.offsets, self.offsets[1:]) if b - a >= LENGTH]
-        if not whole:
-            return
-        at = np.concatenate(whole)
-        hashes = gram_hashes(self.data, ANCHOR)
-        places = np.arange(len(hashes), dtype=np.uint64)
-        order = (hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | places
+        self.data, offsets = text_bytes(table["text"])
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        longest = int(max(PIECE, np.diff(offsets).max(initial=0)))
+        ahead, back = powers(BASE, longest), powers(BASE_INVERSE, longest)
+        a = 0
+        while a < len(offsets) - 1:  # pieces of whole texts, small enough for the processor's cache
+            b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + PIECE, "right")) - 1)
+            piece = self.data[offsets[a]:offsets[b]]
+            if len(piece) >= LENGTH:
+                found.append(self.runs(piece, offsets[a:b + 1] - offsets[a], int(offsets[a]), ahead, back))
+            a = b
+        self.start, self.windows, self.key = map(np.concatenate, zip(*found))
+
+    def runs(self, data: np.ndarray, offsets: np.ndarray, base: int, ahead: np.ndarray,
+             back: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs within one piece of the block."""
+        whole = np.ones(len(data) - LENGTH + 1, bool)
+        for end in offsets[1:-1].tolist():  # no window crosses the end of a text
+            whole[max(0, end - LENGTH + 1):end] = False
+        at = np.flatnonzero(whole)
+        hashes = gram_hashes(data, ANCHOR, ahead, back)
+        order = (hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(len(hashes), dtype=np.uint64)
         anchor = sliding_minimum(order, LENGTH - ANCHOR + 1)[at] & np.uint64((1 << PLACE_BITS) - 1)
-        first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)])
-        self.start = at[first]
-        self.windows = np.diff(np.append(first, len(at)))
-        self.key = hashes[anchor[first].astype(np.int64)]
+        first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)]) if len(at) else at
+        # Anchors have small hashes; mixed once more they spread over all values.
+        key = mix(hashes[anchor[first].astype(np.int64)] + np.uint64(BASE))
+        return at[first] + base, np.diff(np.append(first, len(at))), key
 
 
 def ask_anchors(table: pa.Table, ranges: int) -> pa.Table:
