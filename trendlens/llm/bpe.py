@@ -27,6 +27,8 @@ from trendlens.llm.common import read_columns
 CUT = re.compile(r"(?=[ \n]\w)")
 #: Entries that the table of distinct parts may hold before it starts anew.
 TABLE_ENTRIES = 400_000
+#: Parts handed to the tokenizer in one call.
+ENCODED_AT_ONCE = 5000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -53,8 +55,10 @@ def encoder(definition: str) -> Callable[[str], bytes]:
             if len(table) > TABLE_ENTRIES:
                 table.clear()
                 new = list(set(parts))
-            for part, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                table[part] = np.array(found.ids, "<u4").tobytes()
+            for at in range(0, len(new), ENCODED_AT_ONCE):
+                some = new[at:at + ENCODED_AT_ONCE]
+                for part, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                    table[part] = np.array(found.ids, "<u4").tobytes()
         return b"".join(map(table.__getitem__, parts))
 
     return encode
