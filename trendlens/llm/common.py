@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlens.session import new_work_dir, prepare
 from trendlens.sources.tables import table_path
@@ -26,14 +27,27 @@ def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str)
     return spark.read.parquet(table_path(data_dir, table)).select(*columns)
 
 
-def map_batches(df: DataFrame, step: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:
-    """Apply ``step`` to each Arrow batch of ``df``; it returns a table of ``schema`` or None."""
+#: Bytes of a table that a step looks at together; its arrays take many times that.
+STEP_BYTES = 2 << 20
+
+
+def pieces(table: pa.Table) -> Iterator[pa.Table]:
+    """The rows of a table in parts of up to ``STEP_BYTES``, one row at least."""
+    if table.nbytes <= STEP_BYTES or table.num_rows < 2:
+        yield table
+    else:
+        half = table.num_rows // 2
+        yield from pieces(table.slice(0, half))
+        yield from pieces(table.slice(half))
+
+
+def map_batches(df: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``step`` to the rows of ``df``, a few megabytes at a time; it returns a table of ``schema``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                out = step(pa.Table.from_batches([batch]))
-                if out is not None:
-                    yield from out.to_batches()
+                for piece in pieces(pa.Table.from_batches([batch])):
+                    yield from step(piece).to_batches()
 
     return df.mapInArrow(run, schema)
 
@@ -144,6 +158,16 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
+def sample(df: DataFrame, key: Column, size: int) -> DataFrame:
+    """The rows with the ``size`` smallest hashes of ``key``, the same for any order of the rows.
+
+    The hashes are ranked alone, so no task sends whole rows to be sorted.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(key))
+    last = hashed.select("_hash").orderBy("_hash").limit(size).agg(F.max("_hash")).first()[0]
+    return hashed.filter(F.col("_hash") <= F.lit(last)).orderBy("_hash").drop("_hash").limit(size)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written below the shared checkpoint folder and read back.
 

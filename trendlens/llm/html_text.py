@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.common import map_batches, read_columns, text_bytes, word_hashes, words_of
+from trendlens.llm.common import map_batches, read_columns, sample, text_bytes, word_hashes, words_of
 
 #: Elements whose content is never text of the page.
 SILENT = "script|style|noscript|template|textarea|select|svg|iframe|object|title|button"
@@ -261,8 +261,8 @@ def train(pages: list[str]) -> dict[str, np.ndarray]:
 
 def fit(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_chars: int = SAMPLE_CHARS) -> dict[str, np.ndarray]:
     """Train on the pages with the smallest hashes, at most ``sample_pages`` of up to ``sample_chars`` characters."""
-    rows = (pages.filter(F.char_length("html") <= sample_chars).select(F.xxhash64("html").alias("h"), "html")
-            .orderBy("h", "html").limit(sample_pages).collect())
+    short = pages.filter(F.char_length("html") <= sample_chars).select("html")
+    rows = sorted(sample(short, F.col("html"), sample_pages).collect())
     return train([r["html"] for r in rows])
 
 

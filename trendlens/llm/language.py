@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.common import lower, map_batches, read_columns, text_bytes, word_hashes, words_of
+from trendlens.llm.common import lower, map_batches, read_columns, sample, text_bytes, word_hashes, words_of
 
 #: Words labelled together.
 CHAIN = 48
@@ -197,9 +197,10 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int
     ``labelled`` has text and lang; the sample is the texts with the smallest
     hashes, which is the same for any order of the rows.
     """
-    rows = (labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
-            .select(F.xxhash64("text").alias("h"), F.substring("text", 1, sample_chars).alias("text"), "lang")
-            .orderBy("h", "lang").limit(sample_docs).collect())
+    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
+    rows = sample(known, F.col("text"), sample_docs).select(
+        F.substring("text", 1, sample_chars).alias("text"), "lang").collect()
+    rows.sort()
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -27,8 +27,8 @@ from trendlens.llm.graph import components
 #: Words in a shingle, and in one for the preparation of a corpus.
 SHINGLE = 4
 CORPUS_SHINGLE = 5
-#: Bands, and registers in each: two sets with Jaccard similarity 0.8 share no band once in 300,000 times.
-BANDS, ROWS = 24, 4
+#: Bands, and registers in each: two sets with Jaccard similarity 0.8 share no band once in 150,000 times.
+BANDS, ROWS = 30, 5
 REGISTERS = BANDS * ROWS
 #: Least similarity of a link, in percent.
 SIMILARITY = 80
@@ -118,7 +118,10 @@ def groups(classes: DataFrame) -> DataFrame:
     bands = band_keys(classes)
     shared = stored(bands.groupBy("band").agg(F.min("same").alias("a"), F.count("*").alias("n"))
                     .filter("n > 1").drop("n"), "bands")
-    return components(bands.join(shared, "band").select("a", F.col("same").alias("b"))).toDF("same", "group")
+    # A class is tied to the smallest of its partners, and so are the others, which most of a group have in common.
+    partners = bands.join(shared, "band").groupBy("same").agg(F.min("a").alias("a"), F.collect_set("a").alias("others"))
+    ties = partners.select("a", F.explode(F.array_union("others", F.array("same"))).alias("b"))
+    return components(ties).toDF("same", "group")
 
 
 def linked(sets: list[np.ndarray], packed: np.ndarray) -> np.ndarray:
@@ -177,7 +180,8 @@ def links(texts: DataFrame, members: DataFrame, size: int) -> DataFrame:
         sets = pa.array([hashes[first[i]:first[i + 1]].tobytes() for i in own], pa.binary())
         return table.drop(["text"]).take(pa.array(own, pa.int64())).append_column("hashes", sets)
 
-    sets = map_batches(texts.join(placed, "id").select("same", "group", "chunks", "chunk", "text"), to_sets,
+    # One plan at every size, so that shuffled data grows in step with the texts.
+    sets = map_batches(texts.join(placed.hint("shuffle_hash"), "id").select("same", "group", "chunks", "chunk", "text"), to_sets,
                        "same binary, group binary, chunks int, chunk int, hashes binary")
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     sets = sets.withColumn("other", other).select(
