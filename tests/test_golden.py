@@ -131,7 +131,7 @@ def test_windows_edges(spark, scratch_dir):
 
 
 def test_tokens_word_count_console_and_side_file(spark, scratch_dir):
-    lines = ["Who's there?", "I think I hear them. Stand, ho! Who's there?", "a  b  ", " a", "", "  ", "x\ty"]
+    lines = ["It's raining.", "We saw it was late. Quick, run! It's raining.", "a  b  ", " a", "", "  ", "x\ty"]
     side = [(1, "a"), (2, ""), (3, "b")]
     folder = write_tables(spark, scratch_dir, text_lines=numbered(lines), side_lines=side)
     toks = {}
@@ -143,22 +143,21 @@ def test_tokens_word_count_console_and_side_file(spark, scratch_dir):
     assert 6 not in toks
     assert [t for _, t in sorted(toks[7])] == ["x\ty"]
     counts = {r["word"]: r["cnt"] for r in text.word_count(spark, folder).collect()}
-    assert counts["Who's"] == 2 and counts["there?"] == 2 and counts["I"] == 2 and counts["ho!"] == 1
+    assert counts["It's"] == 2 and counts["raining."] == 2 and counts["was"] == 1 and counts["run!"] == 1
     assert counts[""] == 3
     printed = {r["line"] for r in text.sink_console(spark, folder).collect()}
-    assert "(there?,2)" in printed and "(,3)" in printed
+    assert "(raining.,2)" in printed and "(,3)" in printed
     enriched = {r["line_id"]: r["enriched"] for r in text.side_file_enrich(spark, folder).collect()}
-    assert enriched[1] == "[a, , b]：Who's there?"
+    assert enriched[1] == "[a, , b]：It's raining."
 
 
 def test_global_sort_positions(spark, scratch_dir):
-    lines = ["1,2,3,pv,30", "1,2,3,pv,40", "1,2,3,pv,60", "1,2,3,pv,10", "1,2,3,pv,20", "1,2,3,pv,50",
-             "1,2,3,pv,30"]
+    lines = ["1,2,3,pv,77", "1,2,3,pv,15", "1,2,3,pv,92", "1,2,3,pv,77", "1,2,3,pv,8"]
     folder = write_tables(spark, scratch_dir, behavior_log=behavior_rows(lines))
     rows = hot_items.global_sort(spark, folder).orderBy("pos").collect()
-    assert [int(r["ts"].timestamp()) for r in rows] == [10, 20, 30, 30, 40, 50, 60]
-    assert [r["pos"] for r in rows] == list(range(1, 8))
-    assert [r["msg_id"] for r in rows][2:4] == [1, 7]
+    assert [int(r["ts"].timestamp()) for r in rows] == [8, 15, 77, 77, 92]
+    assert [r["pos"] for r in rows] == list(range(1, 6))
+    assert [r["msg_id"] for r in rows][2:4] == [1, 4]
 
 
 def test_empty_tables_give_empty_results(spark, scratch_dir):

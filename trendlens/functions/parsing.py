@@ -38,6 +38,20 @@ SURELY_VALID_ACCESS = ("(?s)\\A[^ ]* [^ ]* [^ ]* (0[1-9]|1[0-9]|2[0-8])/(0[1-9]|
 SURELY_VALID_SENSOR = "(?s)\\A[^,]*," + _LONG + "," + _PAD + "[+-]?[0-9]{1,15}(\\.[0-9]{1,15})?" + _PAD + "(,.*)?\\z"
 
 
+#: Largest epoch second whose milliseconds, and window ends after them, fit 64 bits.
+LAST_SECOND = 9 * 10 ** 15
+
+
+def event_time(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp; null where no timestamp reaches that far."""
+    return F.timestamp_micros(F.try_multiply(seconds, F.lit(1_000_000)))
+
+
+def epoch_ms(seconds: Column) -> Column:
+    """Epoch seconds as milliseconds; times beyond 285 million years count as that far away."""
+    return F.greatest(F.least(seconds, F.lit(LAST_SECOND)), F.lit(-LAST_SECOND)) * F.lit(1000)
+
+
 def _field(fields: Column, i: int) -> Column:
     """Field ``i`` of a split line, null when the line is too short."""
     return F.get(fields, F.lit(i))
@@ -113,7 +127,7 @@ def parsed_behavior(classified: DataFrame) -> DataFrame:
     """Valid rows of a classified behaviour frame, typed."""
     return classified.where(is_valid(classified, SURELY_VALID_BEHAVIOR)).select(
         "msg_id", "user_id", "item_id", "category_id", "behavior",
-        F.timestamp_seconds("ts_s").alias("ts"),
+        event_time(F.col("ts_s")).alias("ts"),
     )
 
 
@@ -149,7 +163,7 @@ def behavior_event_ms(raw: DataFrame) -> DataFrame:
     """
     return classify_behavior(raw).select(
         "msg_id", "item_id", "category_id", "behavior", "ts_s",
-        F.when(F.col("reason").isNull(), F.col("ts_s") * F.lit(1000)).alias("t_ms"))
+        F.when(F.col("reason").isNull(), epoch_ms(F.col("ts_s"))).alias("t_ms"))
 
 
 # --------------------------------------------------------------------------

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 
 def fan_out_partitions(spark) -> int:
-    """Partitions for a fan-out stage: two waves of the cluster's cores, at most the shuffle setting."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, 2 * spark.sparkContext.defaultParallelism))
+    """Partitions for a fan-out stage: the shuffle setting, which grows with the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def floor_div(col_name: str, n: int) -> Column:

@@ -121,7 +121,7 @@ def filter_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = parsing.behavior_times(_raw(spark, data_dir)).where(F.col("behavior") == F.lit("pv"))
-    return rows.withColumn("t_ms", F.col("ts_s") * F.lit(1000))
+    return rows.withColumn("t_ms", parsing.epoch_ms(F.col("ts_s")))
 
 
 def item_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def behavior_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ITEMS.timed_rows(_raw(spark, data_dir)).where(F.col("behavior") == F.lit("pv"))
     k_lo = first_accepted("t_ms", "prior_ms", ITEMS.slide_ms)
     return rows.where(k_lo > ITEMS.windows_per_row).select(
-        "msg_id", "item_id", F.timestamp_seconds("ts_s").alias("ts"))
+        "msg_id", "item_id", parsing.event_time(F.col("ts_s")).alias("ts"))
 
 
 def watermark_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def global_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid rows in ascending event time, ties by msg_id; ``pos`` from 1."""
     rows = parsing.behavior_times(_raw(spark, data_dir)).select("msg_id", "ts_s")
     ordered = global_positions(rows, [F.col("ts_s").asc(), F.col("msg_id").asc()], F.col("ts_s"))
-    return ordered.select("pos", "msg_id", F.timestamp_seconds("ts_s").alias("ts"))
+    return ordered.select("pos", "msg_id", parsing.event_time(F.col("ts_s")).alias("ts"))
 
 
 def write_sorted(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -226,7 +226,7 @@ def item_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     HyperLogLog estimate, which merges across tasks like the counts do.
     """
     rows = parsing.classify_behavior(_raw(spark, data_dir)).where(F.col("reason").isNull()).select(
-        "item_id", "user_id", "behavior", (F.col("ts_s") * F.lit(1000)).alias("t_ms"))
+        "item_id", "user_id", "behavior", parsing.epoch_ms(F.col("ts_s")).alias("t_ms"))
     behavior = F.col("behavior")
     aggs = {
         "views": F.count_if(behavior == F.lit("pv")),

@@ -115,7 +115,7 @@ def timed_behavior_view(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = parsing.behavior_event_ms(raw)
     timed = prior_max(rows, "msg_id", "t_ms", "prior_ms", order_source=raw.select("msg_id")) \
         .where(F.col("t_ms").isNotNull())
-    view = timed.select("msg_id", "item_id", "behavior", F.timestamp_seconds("ts_s").alias("ts"),
+    view = timed.select("msg_id", "item_id", "behavior", parsing.event_time(F.col("ts_s")).alias("ts"),
                         F.timestamp_millis("prior_ms").alias("closed_before"))
     view.createOrReplaceTempView(TIMED_BEHAVIOR_VIEW)
     return view

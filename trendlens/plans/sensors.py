@@ -74,7 +74,7 @@ def sensor_select_dsl(spark: SparkSession, data_dir: str, sensor: str = SELECTED
 
 
 def _event_time(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("event_ts", F.timestamp_seconds("ts_s"))
+    return readings.withColumn("event_ts", parsing.event_time(F.col("ts_s")))
 
 
 def window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ def window_session(spark: SparkSession, data_dir: str, gap_s: int = 15) -> DataF
     rows = parse_sensor_reading(spark, data_dir)
     found = sessions(rows, "id", "ts_s", gap_s, reading_stats(), tie_breaker="seq")
     return found.select(
-        "id", F.timestamp_seconds("session_start_t").alias("session_start"),
-        F.timestamp_seconds(F.col("session_last_t") + F.lit(gap_s)).alias("session_end"), *STAT_NAMES)
+        "id", parsing.event_time(F.col("session_start_t")).alias("session_start"),
+        parsing.event_time(F.try_add("session_last_t", F.lit(gap_s))).alias("session_end"), *STAT_NAMES)
 
 
 def window_count(spark: SparkSession, data_dir: str, size: int = COUNT_WINDOW) -> DataFrame:

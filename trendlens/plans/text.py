@@ -17,8 +17,6 @@ from trendlens.session import new_work_dir, prepare
 from trendlens.sources.sinks import publish_to_folder, topic_messages
 from trendlens.sources.tables import read_table, spread_over_cores
 
-#: Largest side file, in characters, that is shipped to every task.
-SIDE_FILE_LIMIT_CHARS = 1 << 20
 #: Separator between the side file and the enriched line (full-width colon).
 ENRICH_SEPARATOR = "："
 SIDE_FILE_VIEW = "side_file"
@@ -85,22 +83,16 @@ def side_file_from_text(spark: SparkSession, path: str, view: str = SIDE_FILE_VI
     return spark.table(view)
 
 
-def side_file_prefix(side: DataFrame, limit_chars: int = SIDE_FILE_LIMIT_CHARS) -> str:
-    """``[l1, l2, ...]`` of the side file in line order, after checking its size.
+def side_file_prefix(side: DataFrame) -> DataFrame:
+    """One row with ``prefix``, the side file as ``[l1, l2, ...]`` in line order."""
+    ordered = F.array_sort(F.collect_list(F.struct("line_no", F.coalesce("line", F.lit("")).alias("line"))))
+    return side.agg(F.concat(F.lit("["), F.array_join(ordered["line"], ", "), F.lit("]")).alias("prefix"))
 
-    The prefix is shipped to every task with the plan, so its size is
-    checked before anything is brought to the driver.
-    """
-    size = side.agg(F.coalesce(F.sum(F.length("line") + 2), F.lit(0)).alias("n")).first()["n"]
-    if size > limit_chars:
-        raise ValueError(f"side file of {size} characters exceeds the {limit_chars}-character limit")
-    lines = [r["line"] if r["line"] is not None else "" for r in side.orderBy("line_no").collect()]
-    return "[" + ", ".join(lines) + "]"
 
-
-def enrich(lines: DataFrame, prefix: str, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
-    """``line_id, enriched``: every line prefixed with ``prefix`` and the full-width colon."""
-    return lines.select(id_col, F.concat(F.lit(prefix + ENRICH_SEPARATOR), F.col(line_col)).alias("enriched"))
+def enrich(lines: DataFrame, prefix: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
+    """``line_id, enriched``: every line after the one ``prefix`` and the full-width colon."""
+    return lines.crossJoin(prefix).select(
+        id_col, F.concat("prefix", F.lit(ENRICH_SEPARATOR), F.col(line_col)).alias("enriched"))
 
 
 def side_file_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

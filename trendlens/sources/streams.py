@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.functions.parsing import event_time
+
 
 def kafka_lines(spark: SparkSession, topic: str, bootstrap_servers: str, starting_offsets: str = "latest",
                 **options: str) -> DataFrame:
@@ -47,7 +49,7 @@ def register_csv_table(lines: DataFrame, view: str) -> DataFrame:
 
     table = parsing.classify_behavior(lines).where(F.col("reason").isNull()).select(
         "msg_id", "topic_part", "ingest_ts", "user_id", "item_id", "category_id", "behavior",
-        F.timestamp_seconds("ts_s").alias("ts"))
+        event_time(F.col("ts_s")).alias("ts"))
     table.createOrReplaceTempView(view)
     return table
 

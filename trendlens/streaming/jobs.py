@@ -66,15 +66,20 @@ def hot_pages_topn(folder: str) -> WindowedTopN:
                         late_columns=("seq", "ip", "user_id", "ts", "method", "url"))
 
 
-def run_hot_pages_stream(spark: SparkSession, lines: DataFrame, run: StreamRun) -> WindowedTopN:
+def run_hot_pages_stream(spark: SparkSession, lines: DataFrame, run: StreamRun, ended: bool = True) -> WindowedTopN:
     """Process a stream of ``seq, line`` log lines until it is drained.
 
+    Lines without ``seq`` are numbered within their micro-batch.  ``ended``
+    says that no more lines will follow, so open windows are ranked too.
+
     One pass feeds four sinks per micro-batch: parsed rows, rejected lines,
     count updates, late rows and rankings.
     """
     topn = hot_pages_topn(run.output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if "seq" not in batch.columns:
+            batch = batch.withColumn("seq", F.monotonically_increasing_id())
         classified = parsing.classify_access_log(batch).persist()
         rejects = classified.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
         valid = parsing.parsed_access_log(classified)
@@ -89,7 +94,8 @@ def run_hot_pages_stream(spark: SparkSession, lines: DataFrame, run: StreamRun)
         classified.unpersist()
 
     _drain(lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
-    topn.finish(spark)
+    if ended:
+        topn.finish(spark)
     return topn
 
 
@@ -142,8 +148,11 @@ def hot_items_topn(folder: str) -> WindowedTopN:
                         late_columns=("msg_id", "item_id", "ts_s"))
 
 
-def run_hot_items_stream(spark: SparkSession, messages: DataFrame, run: StreamRun) -> WindowedTopN:
-    """Process a stream of behaviour messages (``msg_id, ..., line``) until it is drained."""
+def run_hot_items_stream(spark: SparkSession, messages: DataFrame, run: StreamRun, ended: bool = True) -> WindowedTopN:
+    """Process a stream of behaviour messages (``msg_id, ..., line``) until it is drained.
+
+    ``ended`` says that no more messages will follow, so open windows are ranked too.
+    """
     topn = hot_items_topn(run.output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -151,7 +160,7 @@ def run_hot_items_stream(spark: SparkSession, messages: DataFrame, run: StreamRu
         rejects = classified.where(F.col("reason").isNotNull()).select("msg_id", "line", "reason")
         rows = classified.select(
             "msg_id", "item_id", "ts_s",
-            F.when(F.col("reason").isNull(), F.col("ts_s") * F.lit(1000)).alias("t_ms"),
+            F.when(F.col("reason").isNull(), parsing.epoch_ms(F.col("ts_s"))).alias("t_ms"),
             (F.col("behavior") == F.lit("pv")).alias("counted"))
         topn.process(rows, batch_id, side_writes=(
             lambda: rejects.write.mode("overwrite").parquet(f"{run.output}/rejects/batch_id={batch_id}"),
@@ -159,7 +168,8 @@ def run_hot_items_stream(spark: SparkSession, messages: DataFrame, run: StreamRu
         classified.unpersist()
 
     _drain(messages.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
-    topn.finish(spark)
+    if ended:
+        topn.finish(spark)
     return topn
 
 
@@ -235,7 +245,7 @@ def run_sensor_windows_stream(spark: SparkSession, lines: DataFrame, run: Stream
     latest statistics.
     """
     readings = parsing.parse_sensor_reading(lines).withColumn(
-        "event_ts", F.current_timestamp() if arrival_time else F.timestamp_seconds("ts_s"))
+        "event_ts", F.current_timestamp() if arrival_time else parsing.event_time(F.col("ts_s")))
     win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
     stats = (readings.withWatermark("event_ts", delay).groupBy("id", win.alias("w"))
              .agg(F.count(F.lit(1)).alias("cnt"), F.min("temperature").alias("min_temp"),
@@ -267,7 +277,7 @@ def hot_items_from_topic(spark: SparkSession, topic: str, bootstrap_servers: str
     from trendlens.sources.streams import kafka_lines
 
     prepare(spark)
-    return run_hot_items_stream(spark, kafka_lines(spark, topic, bootstrap_servers, "earliest"), StreamRun(folder))
+    return run_hot_items_stream(spark, kafka_lines(spark, topic, bootstrap_servers, "earliest"), StreamRun(folder), ended=False)
 
 
 def hot_pages_from_files(spark: SparkSession, log_folder: str, folder: str) -> WindowedTopN:
@@ -279,9 +289,8 @@ def hot_pages_from_files(spark: SparkSession, log_folder: str, folder: str) -> W
     from trendlens.sources.streams import text_file_lines
 
     prepare(spark)
-    lines = text_file_lines(spark, log_folder, files_per_batch=1).select(
-        F.monotonically_increasing_id().alias("seq"), "line")
-    return run_hot_pages_stream(spark, lines, StreamRun(folder))
+    lines = text_file_lines(spark, log_folder, files_per_batch=1).select("line")
+    return run_hot_pages_stream(spark, lines, StreamRun(folder), ended=False)
 
 
 # ---------------------------------------------------------------- count windows
