@@ -228,6 +228,24 @@ def test_empty_tables(spark):
     assert language.identify(docs, language.train(docs.selectExpr("*", "'en' as lang"))).count() == 0
 
 
+def test_extra_columns_with_clashing_names(spark, texts):
+    """Columns named like those that the operators make change no result."""
+    docs = frame(spark, texts)
+    names = ("id", "key", "base", "spans", "extra", "same", "group", "block", "lang_pred", "score", "token_ids", "decoded", "kept")
+    crowded = docs.select("*", *(F.lit("x").alias(n) for n in names))
+    rows = lambda df: Counter(str(r) for r in df.collect())
+    for job in (passages.without_repeated_passages, repeated_bytes.without_repeated_bytes, near_duplicates.near_duplicates):
+        assert rows(job(crowded)) == rows(job(docs))
+    masked = personal_data.mask(crowded)
+    assert masked.columns == crowded.columns and rows(masked.select("doc_id", "text")) == rows(personal_data.mask(docs))
+    assert rows(personal_data.find(crowded).select("doc_id", "spans")) == rows(personal_data.find(docs).select("doc_id", "spans"))
+    model = language.fit(["the water of", "das wasser von"], ["en", "de"])
+    kinds = ("doc_id", "lang_pred", "score")
+    assert rows(language.identify(crowded, model).select(*kinds)) == rows(language.identify(docs, model).select(*kinds))
+    path = bpe.default_tokenizer()
+    assert rows(bpe.encode(crowded, path).select("doc_id", "token_ids")) == rows(bpe.encode(docs, path).select("doc_id", "token_ids"))
+
+
 def test_pipeline(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     result = corpus_pipeline.run(spark, folder)

@@ -163,19 +163,21 @@ def discovered(found: DataFrame) -> DataFrame:
     return found.filter("kind IS NULL").join(patterns, "pattern").select("key", "start", F.col("guess").alias("kind"), "end")
 
 
-def find(texts: DataFrame) -> DataFrame:
+def find(texts: DataFrame, base: str = "base", spans: str = "spans") -> DataFrame:
     """``texts`` with its base spans and all spans.
 
-    Adds base and spans, sorted arrays of (start, kind, end), kind being a
-    position in ``PATTERNS``.  A null text has none.  Rows with the same
-    doc_id and text get the same spans.
+    Adds ``base`` and ``spans``, sorted arrays of (start, kind, end), kind being a
+    position in ``PATTERNS``; existing columns of these names are replaced.  A
+    null text has none.  Rows with the same doc_id and text get the same spans.
     """
+    texts = texts.drop(base, spans)
     text = F.coalesce("text", F.lit(""))
-    keyed = texts.select("*", F.xxhash64("doc_id", text).alias("key"), base_spans(text).alias("base"))
-    extra = discovered(stored(instances(keyed), "identifiers")).groupBy("key").agg(
-        F.collect_set(span(F.col("start"), F.col("kind"), F.col("end"))).alias("extra"))
-    return keyed.join(stored(extra, "discovered"), "key", "left").select(
-        *texts.columns, "base", F.array_sort(F.concat("base", F.coalesce("extra", no_spans()))).alias("spans"))
+    keyed = texts.select("*", F.xxhash64("doc_id", text).alias("_key"), base_spans(text).alias(base))
+    found = instances(keyed.select(F.col("_key").alias("key"), "text", F.col(base).alias("base")))
+    extra = discovered(stored(found, "identifiers")).groupBy(F.col("key").alias("_key")).agg(
+        F.collect_set(span(F.col("start"), F.col("kind"), F.col("end"))).alias("_extra"))
+    return keyed.join(stored(extra, "discovered"), "_key", "left").select(
+        *texts.columns, base, F.array_sort(F.concat(base, F.coalesce("_extra", no_spans()))).alias(spans))
 
 
 def mask(texts: DataFrame) -> DataFrame:
@@ -187,9 +189,10 @@ def mask(texts: DataFrame) -> DataFrame:
         return F.when(span["end"] <= done["at"], done).otherwise(F.struct(
             span["end"].alias("at"), F.concat(done["out"], before, F.get(names, span["kind"])).alias("out")))
 
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), put,
+    masked = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), put,
                          lambda done: F.concat(done["out"], F.substring("text", done["at"] + 1, F.char_length("text"))))
-    return find(texts).withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(texts.columns)
+    found = find(texts, "_base", "_spans")
+    return found.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))).select(texts.columns)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
