@@ -27,7 +27,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates: the one with the smallest doc_id."""
     found = near_duplicates.near_duplicates(docs.select("doc_id", "text"), near_duplicates.CORPUS_SHINGLE)
-    others = found.filter(~F.col("kept")).select("doc_id").distinct()
+    others = stored(found.filter(~F.col("kept")).select("doc_id").distinct(), "copies")
     return docs.select(*COLUMNS).join(others, "doc_id", "left_anti").select(*COLUMNS)
 
 
