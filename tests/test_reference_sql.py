@@ -3,7 +3,8 @@
 import pytest
 
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
-from trendlens.plans import behavior_sql, hot_items, hot_pages, pages_sql, relational, sensor_sql, sensors, text, text_sql
+from trendlens.plans import behavior_sql, behavior_studies, history, hot_items, hot_pages
+from trendlens.plans import pages_sql, relational, sensor_sql, sensors, text, text_sql
 
 CASES = [
     (hot_items.parse_user_behavior, behavior_sql.PARSE_USER_BEHAVIOR_SQL),
@@ -28,6 +29,10 @@ CASES = [
     (hot_items.hot_items_events, behavior_sql.HOT_ITEMS_EVENTS_SQL),
     (hot_items.page_views_per_hour, behavior_sql.PAGE_VIEWS_PER_HOUR_SQL),
     (hot_items.unique_visitors_per_hour, behavior_sql.UNIQUE_VISITORS_PER_HOUR_SQL),
+    (behavior_studies.purchase_funnel, behavior_sql.PURCHASE_FUNNEL_SQL),
+    (behavior_studies.rising_items, behavior_sql.RISING_ITEMS_SQL),
+    (behavior_studies.arrival_delays, behavior_sql.ARRIVAL_DELAYS_SQL),
+    (history.behavior_history, behavior_sql.BEHAVIOR_HISTORY_SQL),
     (hot_pages.parse_access_log, pages_sql.PARSE_ACCESS_LOG_SQL),
     (hot_pages.filter_get_requests, pages_sql.FILTER_GET_REQUESTS_SQL),
     (hot_pages.page_window_counts, pages_sql.PAGE_WINDOW_COUNTS_SQL),

@@ -191,3 +191,47 @@ WITH {PARSED_BEHAVIOR_CTE}
 SELECT (CAST(floor(ts_s / 3600) AS BIGINT) + 1) * 3600000 AS window_end_ms, count(DISTINCT user_id) AS uv
 FROM parsed WHERE behavior = 'pv' GROUP BY 1
 """
+
+# A buyer or carter acted within a day of one of their views of the item.
+PURCHASE_FUNNEL_SQL = f"""
+WITH {PARSED_BEHAVIOR_CTE}, e AS (
+  SELECT DISTINCT item_id, user_id, behavior, CAST(ts_s AS HUGEINT) AS s FROM parsed
+), followed AS (
+  SELECT DISTINCT a.item_id, a.user_id, a.behavior FROM e a JOIN e v
+    ON v.item_id = a.item_id AND v.user_id = a.user_id AND v.behavior = 'pv' AND a.s BETWEEN v.s AND v.s + 86400
+), viewers AS (
+  SELECT item_id, count(DISTINCT user_id) AS viewers FROM e WHERE behavior = 'pv' GROUP BY item_id
+), acted AS (
+  SELECT item_id, count(*) FILTER (behavior = 'cart') AS carters, count(*) FILTER (behavior = 'buy') AS buyers
+  FROM followed GROUP BY item_id
+)
+SELECT item_id, viewers, carters, buyers, buyers / viewers AS conversion FROM viewers JOIN acted USING (item_id)
+"""
+
+RISING_ITEMS_SQL = f"""
+WITH {ITEM_PAIRS_CTE}, c AS (
+  SELECT window_end_ms, item_id, count(*) AS cnt FROM pairs GROUP BY window_end_ms, item_id
+), g AS (
+  SELECT c.window_end_ms, c.item_id, c.cnt, coalesce(p.cnt, 0) AS prev_cnt, c.cnt - coalesce(p.cnt, 0) AS growth
+  FROM c LEFT JOIN c p ON p.item_id = c.item_id AND p.window_end_ms = c.window_end_ms - 3600000
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY growth DESC, item_id) AS row_num FROM g WHERE growth > 0
+)
+SELECT window_end_ms, item_id, cnt, prev_cnt, growth, row_num FROM r WHERE row_num <= 5
+"""
+
+ARRIVAL_DELAYS_SQL = f"""
+WITH {PARSED_BEHAVIOR_CTE}, d AS (
+  SELECT topic_part, CAST(greatest(least(CAST(floor(epoch_us(ingest_ts) / 1000000) AS HUGEINT) - ts_s,
+         9223372036854775807), -9223372036854775808) AS BIGINT) AS delay FROM parsed
+)
+SELECT topic_part, count(*) AS messages, quantile_disc(delay, 0.5) AS p50_s, quantile_disc(delay, 0.95) AS p95_s,
+       quantile_disc(delay, 0.99) AS p99_s, max(delay) AS max_s
+FROM d GROUP BY topic_part
+"""
+
+BEHAVIOR_HISTORY_SQL = f"""
+WITH {PARSED_BEHAVIOR_CTE}
+SELECT min(msg_id) AS first_msg_id, user_id, item_id, category_id, behavior, ts_s, count(*) AS deliveries
+FROM parsed GROUP BY user_id, item_id, category_id, behavior, ts_s
+"""
