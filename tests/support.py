@@ -69,3 +69,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], label: str = ""
     extra = list((a - e).elements())[:5]
     raise AssertionError(f"{label}: {len(actual)} rows vs {len(expected)} expected; "
                          f"missing {missing}; unexpected {extra}")
+
+
+def one_file_per_batch(df, folder: str, column: str, batches: int, first: int = 0, last: int | None = None) -> None:
+    """Write ranges of a small table as single files, so one uninterrupted stream reads a file per micro-batch."""
+    from trendlens.sources.replay import equal_ranges
+
+    for low, high in equal_ranges(df, column, batches)[first:last]:
+        df.where((df[column] >= low) & (df[column] < high)).coalesce(1).write.mode("append").parquet(folder)

@@ -4,11 +4,10 @@ import glob
 import json
 import os
 
-from support import assert_same_rows, data_dir, spark_rows
+from support import assert_same_rows, data_dir, duck_rows, one_file_per_batch, spark_rows
 from tables import numbered, write_tables
 from trendlens.plans import hot_items, hot_pages, sensors, text
 from trendlens.sources import sinks
-from trendlens.sources.replay import replay_as_files
 from trendlens.sources.tables import read_table, stream_table
 from trendlens.streaming import jobs
 
@@ -95,13 +94,13 @@ def test_hot_pages_stream_resumes_after_stop(spark, scratch_dir):
     raw = read_table(spark, folder, "access_log")
 
     one_go = jobs.StreamRun(os.path.join(scratch_dir, "one-go"))
-    replay_as_files(raw, one_go.source, "seq", 10)
+    one_file_per_batch(raw, one_go.source, "seq", 10)
     expected = jobs.run_hot_pages_stream(spark, stream_table(spark, one_go.source, "access_log"), one_go)
 
     resumed = jobs.StreamRun(os.path.join(scratch_dir, "resumed"))
-    replay_as_files(raw, resumed.source, "seq", 10, first=0, last=3)
+    one_file_per_batch(raw, resumed.source, "seq", 10, last=4)
     jobs.run_hot_pages_stream(spark, stream_table(spark, resumed.source, "access_log"), resumed)
-    replay_as_files(raw, resumed.source, "seq", 10, first=4, last=9)
+    one_file_per_batch(raw, resumed.source, "seq", 10, first=4)
     got = jobs.run_hot_pages_stream(spark, stream_table(spark, resumed.source, "access_log"), resumed)
 
     assert_same_rows(spark_rows(got.final_ranking(spark)), spark_rows(expected.final_ranking(spark)), "resume")
@@ -117,12 +116,22 @@ def test_stream_with_one_line_per_batch_equals_batch_job(spark, scratch_dir):
     from tables import behavior_rows
     folder = write_tables(spark, os.path.join(scratch_dir, "data"), behavior_log=behavior_rows(lines))
     run = jobs.StreamRun(os.path.join(scratch_dir, "stream"))
-    replay_as_files(read_table(spark, folder, "behavior_log"), run.source, "msg_id", len(lines))
+    one_file_per_batch(read_table(spark, folder, "behavior_log"), run.source, "msg_id", len(lines))
     topn = jobs.run_hot_items_stream(spark, stream_table(spark, run.source, "behavior_log"), run)
     assert_same_rows(spark_rows(topn.final_ranking(spark)), spark_rows(hot_items.hot_items(spark, folder)),
                      "stream vs batch")
 
 
+def test_replayed_streams_match_reference_sql(spark):
+    """Jobs that stop after every micro-batch and resume lose no message and count none twice."""
+    from trendlens.streaming import stream_sql
+
+    folder = data_dir("sf0.001")
+    for job, sql in ((jobs.hot_items_topic, stream_sql.HOT_ITEMS_TOPIC_SQL), (jobs.append_stream, stream_sql.APPEND_STREAM_SQL),
+                     (jobs.hot_items_by_restart, stream_sql.HOT_ITEMS_BY_RESTART_SQL)):
+        assert_same_rows(spark_rows(job(spark, folder)), duck_rows(sql, folder), job.__name__)
+
+
 def test_word_count_stream_equals_batch(spark):
     folder = data_dir("sf0.001")
     assert_same_rows(spark_rows(jobs.word_count_stream(spark, folder)), spark_rows(text.word_count(spark, folder)),
@@ -175,7 +184,7 @@ def test_windowed_aggregate_counts(spark):
 def test_sensor_window_stream_equals_batch_when_nothing_is_late(spark, scratch_dir):
     folder = data_dir("sf0.001")
     run = jobs.StreamRun(os.path.join(scratch_dir, "sensor-windows"))
-    replay_as_files(read_table(spark, folder, "sensor_log"), run.source, "seq", 5)
+    one_file_per_batch(read_table(spark, folder, "sensor_log"), run.source, "seq", 5)
     # A watermark delay longer than the data's time span keeps every reading.
     jobs.run_sensor_windows_stream(spark, stream_table(spark, run.source, "sensor_log"), run, delay="36500 days")
     assert_same_rows(spark_rows(jobs.latest_windows(spark, run)), spark_rows(sensors.window_tumbling(spark, folder)),
@@ -207,7 +216,7 @@ def test_topic_records_become_behaviour_rows(spark):
 def test_count_window_stream_equals_batch(spark, scratch_dir):
     folder = data_dir("sf0.001")
     run = jobs.StreamRun(os.path.join(scratch_dir, "count-windows"))
-    replay_as_files(read_table(spark, folder, "sensor_log"), run.source, "seq", 5)
+    one_file_per_batch(read_table(spark, folder, "sensor_log"), run.source, "seq", 5)
     jobs.run_count_windows_stream(spark, stream_table(spark, run.source, "sensor_log"), run, size=5)
     got = spark.read.parquet(f"{run.output}/count_windows")
     assert_same_rows(spark_rows(got), spark_rows(sensors.window_count(spark, folder)), "count windows")
@@ -216,7 +225,7 @@ def test_count_window_stream_equals_batch(spark, scratch_dir):
 def test_stream_ranking_changelog_folds_to_final_ranking(spark, scratch_dir):
     folder = data_dir("sf0.001")
     run = jobs.StreamRun(os.path.join(scratch_dir, "changelog"))
-    replay_as_files(read_table(spark, folder, "access_log"), run.source, "seq", 10)
+    one_file_per_batch(read_table(spark, folder, "access_log"), run.source, "seq", 10)
     topn = jobs.run_hot_pages_stream(spark, stream_table(spark, run.source, "access_log"), run)
     live = {}
     for r in topn.ranking_changelog(spark).collect():

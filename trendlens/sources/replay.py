@@ -1,43 +1,31 @@
-"""Replay a table as a stream of files, one micro-batch per file.
+"""Replay a table as a stream whose micro-batches are ranges of a column.
 
-A file stream source (``maxFilesPerTrigger=1``) turns each file into one
-micro-batch, in the order the files were written.  Writing contiguous ranges
-of the arrival-order column one after another therefore fixes the batch
-boundaries, which is what a reproducible replay of a topic needs.
+Each range is written to the stream's source folder by all tasks that hold its
+rows, in any number of files, and the stream then runs from its checkpoint
+until it has read them: the files of one range form one micro-batch.  The range
+is a plain filter, so it reaches the table's scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def batch_bounds(df: DataFrame, order_col: str, batches: int) -> tuple[int, int]:
-    """``(low, width)`` cutting ``order_col`` into ``batches`` contiguous ranges."""
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if stats is None or stats["lo"] is None:
-        return 0, 1
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    return lo, (hi - lo) // batches + 1
+from collections.abc import Callable, Iterable
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def batch_number(order_col: str, lo: int, width: int):
-    """The replay batch of a row, as a column."""
-    return F.expr(f"({order_col} - {lo}L) div {width}L")
 
+def equal_ranges(df: DataFrame, column: str, count: int) -> list[tuple[int, int]]:
+    """``count`` adjoining ranges ``[low, high)`` of equal width that hold all values of a whole-number column."""
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return [(0, 1)]
+    width = (high - low) // count + 1
+    return [(low + i * width, low + (i + 1) * width) for i in range(count)]
 
-def replay_as_files(df: DataFrame, folder: str, order_col: str, batches: int,
-                    first: int = 0, last: int | None = None) -> tuple[int, int]:
-    """Append batches ``first .. last`` (inclusive) of ``df`` to ``folder``, one file each.
 
-    Returns the ``(low, width)`` of the cut so callers can state which rows
-    share a batch.  Batches are written one after another so their files'
-    modification times follow the batch order.
-    """
-    lo, width = batch_bounds(df, order_col, batches)
-    last = batches - 1 if last is None else last
-    numbered = df.withColumn("_batch", batch_number(order_col, lo, width))
-    for b in range(first, last + 1):
-        numbered.where(F.col("_batch") == b).drop("_batch").coalesce(1) \
-            .write.mode("append").parquet(folder)
-    return lo, width
+def replay(df: DataFrame, folder: str, column: str, ranges: Iterable[tuple[int | Column, int | Column]],
+           run: Callable[[], object]) -> None:
+    """For each range add its rows to ``folder`` and call ``run``, which drains the stream that reads there."""
+    for low, high in ranges:
+        df.where((F.col(column) >= low) & (F.col(column) < high)).write.mode("append").parquet(folder)
+        run()

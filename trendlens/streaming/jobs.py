@@ -2,19 +2,20 @@
 
 Each job is a Structured Streaming query over raw lines.  Sources are
 anything that yields the raw table's columns: a topic (see
-:mod:`trendlens.sources.streams`) in production, or a folder of files
-replayed one per micro-batch (:mod:`trendlens.sources.replay`) for bounded
-runs.  The query checkpoint keeps source progress; stateful jobs keep
+:mod:`trendlens.sources.streams`) in production, or a folder that a table is
+replayed to range by range (:mod:`trendlens.sources.replay`) for bounded runs.  The query checkpoint keeps source progress; stateful jobs keep
 their own state next to it (see :mod:`trendlens.streaming.windowed_topn`) or
 in Spark's state store.
 
 The functions taking ``(spark, data_dir)`` replay a table through the job in
-a fixed number of micro-batches, drain it, and return the job's final
-output, so the continuous form can be checked against the batch form.
+a fixed number of micro-batches, stopping after each and resuming from the
+checkpoint, and return the job's final output, so the continuous form can be
+checked against the batch form.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,10 @@ from pyspark.sql import types as T
 
 from trendlens.functions import parsing
 from trendlens.functions.text import space_tokens
+from trendlens.operators.windows import floor_div
 from trendlens.plans.sensors import SELECTED_SENSOR
 from trendlens.session import new_work_dir, prepare
-from trendlens.sources.replay import replay_as_files
+from trendlens.sources.replay import equal_ranges, replay
 from trendlens.sources.tables import read_table, stream_table
 from trendlens.streaming.windowed_topn import WindowedTopN
 
@@ -58,6 +60,14 @@ def _drain(writer) -> None:
     query.awaitTermination()
 
 
+def _replay(spark: SparkSession, data_dir: str, table: str, column: str, batches: int, run: StreamRun,
+            job: Callable[[DataFrame], object]) -> None:
+    """Run ``job`` on a stream of the table, in ``batches`` micro-batches by ranges of ``column``."""
+    raw = read_table(spark, data_dir, table)
+    replay(raw, run.source, column, equal_ranges(raw, column, batches),
+           lambda: job(stream_table(spark, run.source, table, files_per_batch=None)))
+
+
 # ---------------------------------------------------------------- hot pages
 
 def hot_pages_topn(folder: str) -> WindowedTopN:
@@ -66,16 +76,18 @@ def hot_pages_topn(folder: str) -> WindowedTopN:
                         late_columns=("seq", "ip", "user_id", "ts", "method", "url"))
 
 
-def run_hot_pages_stream(spark: SparkSession, lines: DataFrame, run: StreamRun, ended: bool = True) -> WindowedTopN:
+def run_hot_pages_stream(spark: SparkSession, lines: DataFrame, run: StreamRun, ended: bool = True,
+                         topn: WindowedTopN | None = None) -> WindowedTopN:
     """Process a stream of ``seq, line`` log lines until it is drained.
 
     Lines without ``seq`` are numbered within their micro-batch.  ``ended``
-    says that no more lines will follow, so open windows are ranked too.
+    says that no more lines will follow, so open windows are ranked too.  A
+    ``topn`` that an earlier call returned goes on deleting its old state.
 
     One pass feeds four sinks per micro-batch: parsed rows, rejected lines,
     count updates, late rows and rankings.
     """
-    topn = hot_pages_topn(run.output)
+    topn = topn or hot_pages_topn(run.output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if "seq" not in batch.columns:
@@ -102,8 +114,10 @@ def run_hot_pages_stream(spark: SparkSession, lines: DataFrame, run: StreamRun,
 def _replayed_pages(spark: SparkSession, data_dir: str, batches: int) -> tuple[StreamRun, WindowedTopN]:
     prepare(spark)
     run = StreamRun(new_work_dir(spark, "hot-pages-stream"))
-    replay_as_files(read_table(spark, data_dir, "access_log"), run.source, "seq", batches)
-    topn = run_hot_pages_stream(spark, stream_table(spark, run.source, "access_log"), run)
+    topn = hot_pages_topn(run.output)
+    _replay(spark, data_dir, "access_log", "seq", batches, run,
+            lambda lines: run_hot_pages_stream(spark, lines, run, ended=False, topn=topn))
+    topn.finish(spark)
     return run, topn
 
 
@@ -148,12 +162,14 @@ def hot_items_topn(folder: str) -> WindowedTopN:
                         late_columns=("msg_id", "item_id", "ts_s"))
 
 
-def run_hot_items_stream(spark: SparkSession, messages: DataFrame, run: StreamRun, ended: bool = True) -> WindowedTopN:
+def run_hot_items_stream(spark: SparkSession, messages: DataFrame, run: StreamRun, ended: bool = True,
+                         topn: WindowedTopN | None = None) -> WindowedTopN:
     """Process a stream of behaviour messages (``msg_id, ..., line``) until it is drained.
 
     ``ended`` says that no more messages will follow, so open windows are ranked too.
+    A ``topn`` that an earlier call returned goes on deleting its old state.
     """
-    topn = hot_items_topn(run.output)
+    topn = topn or hot_items_topn(run.output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = parsing.classify_behavior(batch).persist()
@@ -177,11 +193,36 @@ def hot_items_topic(spark: SparkSession, data_dir: str, batches: int = REPLAY_BA
     """Final hot items ranking of the behaviour topic replayed in ``batches`` micro-batches."""
     prepare(spark)
     run = StreamRun(new_work_dir(spark, "hot-items-topic"))
-    replay_as_files(read_table(spark, data_dir, "behavior_log"), run.source, "msg_id", batches)
-    topn = run_hot_items_stream(spark, stream_table(spark, run.source, "behavior_log"), run)
+    topn = hot_items_topn(run.output)
+    _replay(spark, data_dir, "behavior_log", "msg_id", batches, run,
+            lambda messages: run_hot_items_stream(spark, messages, run, ended=False, topn=topn))
+    topn.finish(spark)
     return topn.final_ranking(spark)
 
 
+def hot_items_by_restart(spark: SparkSession, data_dir: str, hours: int = 4) -> DataFrame:
+    """The hot items ranking with the stop after which each window was first published.
+
+    The job stops whenever the messages of another ``hours`` of arrival time
+    are read, and resumes from its checkpoint.  ``restart_point`` is null for
+    windows that only the end of the log closes.
+    """
+    prepare(spark)
+    run = StreamRun(new_work_dir(spark, "hot-items-restarts"))
+    topn = hot_items_topn(run.output)
+    raw, width = read_table(spark, data_dir, "behavior_log"), hours * 3600
+    last = (floor_div("unix_seconds(ingest_ts)", width) + 1) * width
+    ends = sorted(r[0] for r in raw.select(last).distinct().collect())
+    time = lambda seconds: F.timestamp_seconds(F.lit(seconds))
+    replay(raw, run.source, "ingest_ts", [(time(end - width), time(end)) for end in ends],
+           lambda: run_hot_items_stream(spark, stream_table(spark, run.source, "behavior_log", files_per_batch=None),
+                                        run, ended=False, topn=topn))
+    topn.finish(spark)
+    published = F.get(F.array(*map(time, ends)), F.col("batch_id")) if ends else F.lit(None).cast("timestamp")
+    return topn.emissions(spark, "rankings").select(
+        "window_end_ms", "item_id", "cnt", "row_num", published.alias("restart_point"))
+
+
 # ---------------------------------------------------------------- word counts
 
 def run_word_count_stream(spark: SparkSession, lines: DataFrame, run: StreamRun) -> None:
@@ -207,8 +248,7 @@ def word_count_stream(spark: SparkSession, data_dir: str, batches: int = REPLAY_
     """Word counts after replaying ``text_lines`` as a stream."""
     prepare(spark)
     run = StreamRun(new_work_dir(spark, "word-count-stream"))
-    replay_as_files(read_table(spark, data_dir, "text_lines"), run.source, "line_id", batches)
-    run_word_count_stream(spark, stream_table(spark, run.source, "text_lines"), run)
+    _replay(spark, data_dir, "text_lines", "line_id", batches, run, lambda lines: run_word_count_stream(spark, lines, run))
     return latest_counts(spark, run)
 
 
@@ -226,8 +266,7 @@ def append_stream(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATC
     """The sensor selection run on the readings replayed as a stream."""
     prepare(spark)
     run = StreamRun(new_work_dir(spark, "append-stream"))
-    replay_as_files(read_table(spark, data_dir, "sensor_log"), run.source, "seq", batches)
-    run_sensor_selection(spark, stream_table(spark, run.source, "sensor_log"), run)
+    _replay(spark, data_dir, "sensor_log", "seq", batches, run, lambda lines: run_sensor_selection(spark, lines, run))
     return spark.read.parquet(f"{run.output}/selection")
 
 

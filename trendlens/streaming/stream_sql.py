@@ -32,6 +32,28 @@ WITH {PARSED_BEHAVIOR_CTE}, cut AS (
 SELECT window_end_ms, item_id, cnt, row_num FROM r WHERE row_num <= 5
 """
 
+# Micro-batches are the messages of 4 hours of arrival time; the first one with an event at or past a window's end publishes it.
+HOT_ITEMS_BY_RESTART_SQL = f"""
+WITH {PARSED_BEHAVIOR_CTE}, batched AS (
+  SELECT item_id, behavior, ts_s * 1000 AS t, (CAST(floor(epoch(ingest_ts) / 14400) AS BIGINT) + 1) * 14400 AS b FROM parsed
+), batch_max AS (
+  SELECT b, max(t) AS bmax FROM batched GROUP BY b
+), prior AS (
+  SELECT b, max(bmax) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM batch_max
+), pairs AS (
+  SELECT item_id, (CAST(floor(t / 300000) AS BIGINT) + g.k) * 300000 AS window_end_ms, m
+  FROM batched JOIN prior USING (b), generate_series(1, 12) AS g(k) WHERE behavior = 'pv'
+), c AS (
+  SELECT window_end_ms, item_id, count(*) AS cnt FROM pairs
+  WHERE m IS NULL OR m < window_end_ms GROUP BY window_end_ms, item_id
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS row_num FROM c
+)
+SELECT window_end_ms, item_id, cnt, row_num,
+       make_timestamp((SELECT min(b) FROM batch_max WHERE bmax >= window_end_ms) * 1000000) AS restart_point
+FROM r WHERE row_num <= 5
+"""
+
 HOT_PAGES_STREAM_SQL = f"""
 WITH {PARSED_ACCESS_CTE}, cut AS (
   SELECT min(seq) AS lo, (max(seq) - min(seq)) // 10 + 1 AS width FROM access_log
