@@ -18,8 +18,8 @@ NUMBER_PADDING = " \t\r\n"
 #: An optional sign and decimal digits.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
-#: A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+#: A decimal number: optional sign, digits with at most one point before, among or after them, optional exponent.
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: Access-log time: two-digit day, month, hour, minute, second; four-digit year.
 LOG_TIME_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"

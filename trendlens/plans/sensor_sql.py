@@ -11,7 +11,7 @@ sensor_fields AS (
 ), readings AS (
   SELECT seq, recv_ts, id,
          CASE WHEN regexp_full_match(t_txt, '[+-]?[0-9]+') THEN TRY_CAST(t_txt AS BIGINT) END AS ts_s,
-         CASE WHEN regexp_full_match(v_txt, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') OR v_txt = 'NaN'
+         CASE WHEN regexp_full_match(v_txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR v_txt = 'NaN'
               THEN TRY_CAST(v_txt AS DOUBLE) END AS temperature,
          n, line
   FROM sensor_trimmed

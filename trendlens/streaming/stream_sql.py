@@ -90,6 +90,6 @@ WITH sensor_fields AS (
 SELECT seq, id, TRY_CAST(v_txt AS DOUBLE) AS temperature FROM readings
 WHERE n >= 3 AND id = 'probe-core-1'
   AND regexp_full_match(t_txt, '[+-]?[0-9]+') AND TRY_CAST(t_txt AS BIGINT) IS NOT NULL
-  AND (regexp_full_match(v_txt, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') OR v_txt = 'NaN')
+  AND (regexp_full_match(v_txt, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') OR v_txt = 'NaN')
   AND TRY_CAST(v_txt AS DOUBLE) IS NOT NULL
 """
