@@ -218,6 +218,19 @@ def test_benchmark_leaks(spark, texts):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(500, 1), (501, 2)}
 
 
+def test_leaks_of_long_items(spark, texts):
+    rng = random.Random(6)
+    item = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    bench = [(i, item(300)) for i in range(4)] + [(10 + i, item(25)) for i in range(10)]
+    # Every other word of the second item is replaced, which leaves a bit more than half.
+    altered = [w if i % 2 == 0 or i % 10 == 1 else "changed" for i, w in enumerate(bench[1][1])]
+    docs = texts + [(500, "so " * 33 + " ".join(bench[0][1]) + " end" * 30), (501, "so " * 7 + " ".join(altered)),
+                    (502, " ".join(bench[2][1][:100]))]
+    items = spark.createDataFrame([(i, " ".join(w)) for i, w in bench], "item_id long, text string")
+    found = decontamination.leaks(frame(spark, docs), items)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(500, 0), (501, 1)}
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert passages.without_repeated_passages(docs).count() == 0

@@ -5,11 +5,12 @@
    of passages and terms: every passage is added, with a random sign, to one of
    a few columns.  The range of the sketch, weighted by inverse frequency, is
    that of the leading singular vectors of the TF-IDF matrix.
-2. A second pass places every passage that shares terms with an item in that
-   space and compares the two by cosine.
-3. For the candidates the longest common subsequence of words decides: most of
-   an item's words in order are a copy; about half of them are a paraphrase if
-   the item's end, which holds its answer, is there too.
+2. Items are cut into passages of the same length.  A second pass places every
+   passage that shares terms with one of an item in that space and compares the
+   two by cosine.
+3. For the candidates the longest common subsequence with the whole item
+   decides: most of an item's words in order are a copy; about half of them are
+   a paraphrase if the item's end, which holds its answer, is there too.
 
 Words are compared without case and punctuation.  Terms that many items share
 say nothing about one of them and are left out of the space, not of the check.
@@ -31,11 +32,11 @@ from trendlens.llm.common import MARKS, lower, map_batches, read_columns, text_b
 HALF = 20
 #: Dimensions of the latent space.
 RANK = 128
-#: Items compared in one go; a larger benchmark takes several.
-ITEMS = 4000
-#: Least cosine of a candidate, and the fewest terms that it shares with the item.
+#: Passages of items compared in one go; a larger benchmark takes several.
+PASSAGES = 4000
+#: Least cosine of a candidate, and the fewest terms that it shares with a passage of the item.
 COSINE, TERMS = 0.5, 3
-#: The share of an item's terms that its best passage holds at least.
+#: The share of the terms of an item's passage that a candidate holds at least.
 TERM_SHARE = 0.3
 #: Share of an item's words, in order, that makes a copy; and a paraphrase, if as much of its end is there.
 COPY, PARAPHRASE = 0.7, 0.5
@@ -46,18 +47,20 @@ FOUND = "doc_id long, item_id long, word long, cosine double, shared double"
 
 @dataclass
 class Benchmark:
-    """Items as word hashes, which of those are terms, all terms, and the latent vectors of terms and items.
+    """Items as word hashes, which of those are terms, all terms, and the latent vectors of terms and passages.
 
-    ``counts`` has how often each item (row) holds each term.
+    ``item`` has the item of each passage.  ``held`` has a row for each passage
+    and term in it, by passage: the passage, the term and how often it is there.
     """
 
     ids: list[int]
     words: list[np.ndarray]
     telling: list[np.ndarray]
     terms: np.ndarray
-    counts: np.ndarray
+    item: np.ndarray
+    held: np.ndarray
     vectors: np.ndarray | None = None
-    items: np.ndarray | None = None
+    passages: np.ndarray | None = None
 
 
 def hashed_words(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,10 +80,13 @@ def read_benchmark(rows: list) -> Benchmark:
     rare = terms[items <= 3 + len(words) // 50]
     # An item of common words alone keeps all of them.
     terms = np.union1d(rare, np.concatenate([rare, *(w for w in words if np.isin(w, rare).sum() < TERMS)]))
-    counts = np.zeros((len(words), len(terms)), np.float32)
-    for i, w in enumerate(words):
-        np.add.at(counts[i], find_terms(w, terms)[1], 1)
-    return Benchmark(ids, words, [np.isin(w, terms) for w in words], terms, counts)
+    cut = [(i, w[a:a + 2 * HALF]) for i, w in enumerate(words) for a in range(0, max(1, len(w) - HALF), HALF)]
+    held = [np.zeros((0, 3), np.int64)]
+    for k, (_, w) in enumerate(cut):
+        term, count = np.unique(find_terms(w, terms)[1], return_counts=True)
+        held.append(np.stack([np.full(len(term), k), term, count], axis=1))
+    return Benchmark(ids, words, [np.isin(w, terms) for w in words], terms, np.array([i for i, _ in cut], np.int64),
+                     np.concatenate(held))
 
 
 def find_terms(hashes: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,17 +157,19 @@ def sketch_terms(docs: DataFrame, terms: np.ndarray, rank: int) -> np.ndarray:
 
 
 def place_terms(docs: DataFrame, bench: Benchmark) -> None:
-    """The latent vectors of terms and items, from all documents and the benchmark."""
+    """The latent vectors of terms and of the items' passages, from all documents and the benchmark."""
     rank = min(RANK, len(bench.terms))
     sums = sketch_terms(docs, bench.terms, rank)
     idf = np.log((sums[:, 0].sum() + 1) / (sums[:, 0] + 1)) + 1
     # The items' own passages weigh as much as the corpus, so that the space has room for their rare terms.
-    own = bench.counts.T @ np.random.default_rng(0).standard_normal((len(bench.words), rank))
+    passage, term, count = bench.held.T
+    draw = np.random.default_rng(0).standard_normal((len(bench.item), rank))
+    own = group_sums(count[:, None] * draw[passage], term, len(bench.terms))
     sketch = sums[:, 1:] / max(np.linalg.norm(sums[:, 1:]), 1e-9) + own / max(np.linalg.norm(own), 1e-9)
     basis, _ = np.linalg.qr(idf[:, None] * sketch)
     bench.vectors = (idf[:, None] * basis).astype(np.float32)
-    items = bench.counts @ bench.vectors
-    bench.items = items / np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-9)
+    passages = group_sums(count[:, None] * bench.vectors[term], passage, len(bench.item))
+    bench.passages = passages / np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -193,9 +201,10 @@ def is_leak(held: np.ndarray, telling: np.ndarray) -> bool:
 
 def search(docs: DataFrame, bench: Benchmark) -> DataFrame:
     """One row for each document and item found in it, at its best passage."""
-    term_of, owners = np.nonzero(bench.counts.T)
-    owner_first = np.searchsorted(term_of, np.arange(len(bench.terms) + 1))
-    own_terms = (bench.counts > 0).sum(axis=1)
+    by_term = bench.held[np.argsort(bench.held[:, 1], kind="stable")]
+    owners, owner_first = by_term[:, 0], np.searchsorted(by_term[:, 1], np.arange(len(bench.terms) + 1))
+    count = len(bench.item)
+    own_terms = np.bincount(owners, minlength=count)
     enough = np.maximum(np.minimum(TERMS, own_terms), np.ceil(TERM_SHARE * own_terms))
 
     def step(table: pa.Table) -> pa.Table:
@@ -203,16 +212,16 @@ def search(docs: DataFrame, bench: Benchmark) -> DataFrame:
         half_first = halves(first)
         at, term = find_terms(hashes, bench.terms)
         half = half_of(at, first, half_first)
-        # How many terms each passage, a half and the next one, shares with each item.
+        # How many terms each passage, a half and the next one, shares with each passage of an item.
         per = owner_first[term + 1] - owner_first[term]
-        item = owners[np.repeat(owner_first[term], per) + np.arange(per.sum()) - np.repeat(np.cumsum(per) - per, per)]
-        pair = np.repeat(half, per) * len(bench.words) + item
+        part = owners[np.repeat(owner_first[term], per) + np.arange(per.sum()) - np.repeat(np.cumsum(per) - per, per)]
+        pair = np.repeat(half, per) * count + part
         begins = np.zeros(half_first[-1] + 1, bool)
         begins[half_first[:-1]] = True
-        before = pair[~np.repeat(begins[half], per)] - len(bench.words)
+        before = pair[~np.repeat(begins[half], per)] - count
         pair, shared = np.unique(np.concatenate([pair, before]), return_counts=True)
-        pair = pair[shared >= enough[pair % len(bench.words)]]
-        passage, item = pair // len(bench.words), pair % len(bench.words)
+        pair = pair[shared >= enough[pair % count]]
+        passage, part = pair // count, pair % count
         # Latent vectors of the halves of those passages only.
         used = np.zeros(half_first[-1] + 2, bool)
         used[passage] = used[passage + 1] = True
@@ -220,16 +229,20 @@ def search(docs: DataFrame, bench: Benchmark) -> DataFrame:
         own = used[half]
         sums = group_sums(bench.vectors[term[own]], place[half[own]], int(used.sum()))
         vectors = sums[place[passage]] + np.where(begins[passage + 1, None], 0, sums[place[passage + 1]])
-        cosine = (vectors * bench.items[item]).sum(axis=1) / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-        found: dict[tuple[int, int], tuple] = {}
+        cosine = (vectors * bench.passages[part]).sum(axis=1) / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+        best: dict[tuple[int, int], float] = {}
         for k in np.flatnonzero(cosine >= COSINE):
-            i, text = int(item[k]), int(np.searchsorted(half_first, passage[k], "right")) - 1
-            begin = int(first[text] + (passage[k] - half_first[text]) * HALF)
+            pair_of = int(passage[k]), int(bench.item[part[k]])
+            best[pair_of] = max(best.get(pair_of, 0.0), float(cosine[k]))
+        found: dict[tuple[int, int], tuple] = {}
+        for (at_half, i), near in best.items():
+            text = int(np.searchsorted(half_first, at_half, "right")) - 1
+            begin = int(first[text] + (at_half - half_first[text]) * HALF)
             words = bench.words[i]
             low = max(int(first[text]), begin - len(words))
             held = common_subsequence(words, hashes[low:min(int(first[text + 1]), begin + 2 * HALF + len(words))])
             if is_leak(held, bench.telling[i]):
-                row = (float(held.mean()), float(cosine[k]), begin - int(first[text]))
+                row = (float(held.mean()), near, begin - int(first[text]))
                 found[text, i] = max(found.get((text, i), row), row)
         ids = table["doc_id"].to_pylist()
         return pa.table({"doc_id": pa.array([ids[t] for t, _ in found], pa.int64()),
@@ -246,11 +259,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Null and
     empty texts hold and match nothing.  The benchmark is the query set: it is
-    searched for in blocks of ``ITEMS`` items, so no task holds more.
+    searched for in blocks of items with about ``PASSAGES`` passages, so no task holds more.
     """
     found = docs.sparkSession.createDataFrame([], FOUND)
     texts = benchmark.filter("text IS NOT NULL").select("item_id", "text")
-    blocks = max(1, -(-texts.count() // ITEMS))
+    words = F.size(F.split("text", r"[\x00-\x7F&&[^A-Za-z0-9]]+"))
+    passages = texts.agg(F.sum(F.greatest(F.lit(1), F.ceil(words / HALF) - 1))).first()[0] or 0
+    blocks = max(1, -(-passages // PASSAGES))
     for block in range(blocks):
         own = texts.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         bench = read_benchmark(own.orderBy("item_id", "text").collect())
