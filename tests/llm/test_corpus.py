@@ -183,6 +183,27 @@ def test_contexts_find_unseen_identifiers(spark):
     assert [rows[40][1][s["start"]:s["end"]] for s in found[99]["spans"]] == ["user7777-local"]
 
 
+def test_contexts_find_unseen_phone_numbers(spark):
+    # Made-up numbers after the same words; those of the last rows lack the country code that the fixed pattern needs.
+    rows = [(i, f"note {i} call me at +1 ({200 + i}) 555-{1000 + i} thanks") for i in range(60)]
+    rows += [(100 + i, f"room 12 call me at ({300 + i}) 555 {2000 + i}, thanks for 1234 notes") for i in range(10)]
+    found = {r["doc_id"]: r for r in personal_data.find(frame(spark, rows)).collect()}
+    for i in range(10):
+        row, text = found[100 + i], rows[60 + i][1]
+        assert row["base"] == [] and [text[s["start"]:s["end"]] for s in row["spans"]] == [f"({300 + i}) 555 {2000 + i}"]
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask(frame(spark, rows)).collect()}
+    assert masked[100] == "room 12 call me at [PHONE], thanks for 1234 notes"
+
+
+def test_words_before_an_identifier_may_hold_another(spark):
+    # Made-up addresses and numbers.
+    rows = [(i, f"user{i}@example.com phone: +1 ({200 + i}) 555-{1000 + i}") for i in range(9)]
+    rows.append((99, "user5@example.com phone: 555-7777"))
+    found = {r["doc_id"]: r for r in personal_data.find(frame(spark, [(i, "by " + t) for i, t in rows])).collect()}
+    text = "by " + rows[9][1]
+    assert [text[s["start"]:s["end"]] for s in found[99]["spans"]] == ["user5@example.com", "555-7777"]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     lexicon = {"en": "the and with that from house thing water".split(), "de": "der und mit dass aus haus ding wasser".split()}

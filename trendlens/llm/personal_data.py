@@ -2,7 +2,8 @@
 
 Four kinds are found by pattern and check: e-mail addresses, IP addresses,
 payment cards and phone numbers.  Those are the seeds.  The two words before a
-seed are a lexical pattern.  Spark scores the graph of patterns and the
+seed are a lexical pattern; what else may be an identifier is a word or a run of
+digit groups, such as a phone number without its country code.  Spark scores the graph of patterns and the
 instances that follow them in turn: a pattern is as good as the share of its
 distinct instances that are known, an instance as good as its best pattern.
 After a few passes, whatever follows a high-confidence pattern is an
@@ -30,10 +31,14 @@ PATTERNS = {
 }
 #: A text without this has no span of the kind, so the search is left out.
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
-#: A word with a digit or an at sign.
-IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
-#: Least score of a pattern whose instances all count as identifiers.
-CONFIDENT = 0.9
+#: A word's part of digits and the marks of phone numbers, with no letter or digit after it; not an IP address.
+GROUP = r"(?![0-9]++\.[0-9]++\.[0-9]++\.[0-9])[0-9][0-9()./-]*+(?![^\s\pL0-9@]*+[\pL0-9@])"
+#: Digit groups with spaces between them, or else a word with a digit or an at sign.
+IDENTIFIER = rf"(?<!\S)(?:[^\s\pL0-9@]*+{GROUP}(?:\x20++\(?+{GROUP})*+|[^\s0-9@]*+[0-9@]\S*+)"
+#: Marks before an identifier that do not belong to it; an area code keeps its brackets.
+LEAD = r"^(?:(?!\([0-9]+\))[^\pL\pN+])+"
+#: Least score of a pattern whose instances all count as identifiers: a clear majority of them is known.
+CONFIDENT = 2 / 3
 #: Added to a pattern's number of instances, so that a few seeds alone do not make it confident.
 PRIOR = 2
 #: Passes over the graph of patterns and instances.
@@ -61,17 +66,25 @@ def sums_before(lengths: Column) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All matches from left to right: value, start, end, and up to 60 characters before each."""
+    """All matches from left to right: value, start, end, and up to 60 characters before each.
+
+    Those characters reach back over up to two earlier matches.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found,
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
 
     def placed(pairs: Column) -> Column:
         lengths = F.transform(pairs, lambda p: F.char_length(p["gap"]) + F.char_length(p["value"]))
-        return let(lengths, lambda n: F.zip_with(pairs, sums_before(n), lambda p, before: F.struct(
-            p["value"].alias("value"), (before + F.char_length(p["gap"])).alias("start"),
-            (before + F.char_length(p["gap"]) + F.char_length(p["value"])).alias("end"),
-            F.right(p["gap"], F.lit(60)).alias("before"))))
+        part = lambda i, name: F.coalesce(F.get(pairs, i)[name], F.lit(""))
+
+        def place(before: Column, i: Column) -> Column:
+            start = before + F.char_length(part(i, "gap"))
+            lead = F.concat(part(i - 2, "value"), part(i - 1, "gap"), part(i - 1, "value"), part(i, "gap"))
+            return F.struct(part(i, "value").alias("value"), start.alias("start"),
+                            (start + F.char_length(part(i, "value"))).alias("end"), F.right(lead, F.lit(60)).alias("before"))
+
+        return let(lengths, lambda n: F.transform(sums_before(n), place))
 
     return let(pairs, placed)
 
@@ -108,16 +121,22 @@ def no_spans() -> Column:
     return F.array().cast("array<struct<start: int, kind: int, end: int>>")
 
 
-def spans_of(text: Column, position: int, kind: str) -> Column:
-    """Spans of one kind that pass its check."""
+def instance(match: Column, kind: Column) -> Column:
+    """A match with its kind; instances sort as their spans do."""
+    return F.struct(match["start"].alias("start"), kind.cast("int").alias("kind"), match["end"].alias("end"),
+                    match["value"].alias("value"), match["before"].alias("before"))
+
+
+def seeds_of(text: Column, position: int, kind: str) -> Column:
+    """Instances of one kind that pass its check."""
     passed = F.filter(matches(text, PATTERNS[kind]), lambda m: valid(kind, m["value"]))
-    return F.when(text.rlike(NEEDS[kind]), F.transform(passed, lambda m: span(m["start"], F.lit(position), m["end"]))
-                  ).otherwise(no_spans())
+    none = F.array().cast("array<struct<start: int, kind: int, end: int, value: string, before: string>>")
+    return F.when(text.rlike(NEEDS[kind]), F.transform(passed, lambda m: instance(m, F.lit(position)))).otherwise(none)
 
 
-def base_spans(text: Column) -> Column:
-    """Spans of the four kinds that pass their checks, sorted."""
-    return F.array_sort(F.concat(*(spans_of(text, k, kind) for k, kind in enumerate(PATTERNS))))
+def seeds(text: Column) -> Column:
+    """Instances of the four kinds that pass their checks, sorted."""
+    return F.array_sort(F.concat(*(seeds_of(text, k, kind) for k, kind in enumerate(PATTERNS))))
 
 
 def describe(spans: Column) -> Column:
@@ -128,22 +147,25 @@ def describe(spans: Column) -> Column:
 
 
 def instances(texts: DataFrame) -> DataFrame:
-    """Identifier-like words of texts with their pattern: the two words before, with digits as 0.
+    """Seeds and other identifier-like parts of texts with their pattern: the two words before, with digits as 0.
 
-    ``texts`` has key, text and base; kind is that of the base span the word overlaps, or null.
+    ``texts`` has key, text and seeds; kind is null for all but the seeds.
     """
-    found = texts.filter(F.col("text").rlike("[0-9@]")).select(
-        "key", "base", F.explode(matches(F.col("text"), IDENTIFIER)).alias("m"))
-    value = F.regexp_replace("m.value", r"^[^\pL\pN+]+|[^\pL\pN]+$", "")
-    lead = F.char_length(F.regexp_extract("m.value", r"^[^\pL\pN+]+", 0))
+    def trimmed(m: Column) -> Column:
+        value = F.regexp_replace(F.regexp_replace(m["value"], LEAD, ""), r"[^\pL\pN]+$", "")
+        start = m["start"] + F.char_length(F.regexp_extract(m["value"], LEAD, 0))
+        return F.struct(value.alias("value"), start.alias("start"), (start + F.char_length(value)).alias("end"),
+                        m["before"].alias("before"))
+
+    unseen = F.filter(F.transform(matches(F.col("text"), IDENTIFIER), trimmed), lambda m: ~F.exists(
+        "seeds", lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])))
+    found = texts.filter(F.col("text").rlike("[0-9@]")).select("key", F.explode(F.concat(
+        "seeds", F.transform(unseen, lambda m: instance(m, F.lit(None))))).alias("m"))
     found = found.select(
-        "key", "base", value.alias("instance"), (F.col("m.start") + lead).alias("start"),
-        F.regexp_replace(F.lower(F.regexp_extract("m.before", r"(\S+\s+\S+)\s+$", 1)), "[0-9]", "0").alias("pattern"))
-    found = found.withColumn("end", F.col("start") + F.char_length("instance"))
-    known = F.filter("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
-    return found.filter((F.col("pattern") != "") & (F.char_length(digits(F.col("instance"))) >= 4)
-                        | F.contains("instance", F.lit("@"))).select(
-        "key", "pattern", "instance", "start", "end", F.get(known, F.lit(0))["kind"].alias("kind"))
+        "key", F.regexp_replace(F.lower(F.regexp_extract("m.before", r"(\S+\s+\S+)\s+\S*$", 1)), "[0-9]", "0").alias("pattern"),
+        F.col("m.value").alias("instance"), "m.start", "m.end", "m.kind")
+    return found.filter((F.col("pattern") != "") & ((F.char_length(digits(F.col("instance"))) >= 4)
+                                                    | F.contains("instance", F.lit("@"))))
 
 
 def discovered(found: DataFrame) -> DataFrame:
@@ -172,8 +194,9 @@ def find(texts: DataFrame, base: str = "base", spans: str = "spans") -> DataFram
     """
     texts = texts.drop(base, spans)
     text = F.coalesce("text", F.lit(""))
-    keyed = texts.select("*", F.xxhash64("doc_id", text).alias("_key"), base_spans(text).alias(base))
-    found = instances(keyed.select(F.col("_key").alias("key"), "text", F.col(base).alias("base")))
+    keyed = texts.select("*", F.xxhash64("doc_id", text).alias("_key"), seeds(text).alias("_seeds"))
+    found = instances(keyed.select(F.col("_key").alias("key"), "text", F.col("_seeds").alias("seeds")))
+    keyed = keyed.withColumn(base, F.transform("_seeds", lambda s: span(s["start"], s["kind"], s["end"])))
     extra = discovered(stored(found, "identifiers")).groupBy(F.col("key").alias("_key")).agg(
         F.collect_set(span(F.col("start"), F.col("kind"), F.col("end"))).alias("_extra"))
     return keyed.join(stored(extra, "discovered"), "_key", "left").select(
