@@ -216,6 +216,14 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_languages_are_learned_from_distinct_texts_of_each(spark, monkeypatch):
+    rows = [(f"the house number {i}", "en") for i in range(300)] * 2 + [(f"das haus nummer {i}", "de") for i in range(3)]
+    monkeypatch.setattr(language, "fit", lambda texts, labels: list(zip(texts, labels)))
+    learned = language.train(spark.createDataFrame(rows, "text string, lang string"), 20)
+    assert len(set(learned)) == len(learned)
+    assert Counter(lang for _, lang in learned) == {"en": 20, "de": 3}
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><body><nav><ul><li>Home<li>News</ul></nav><script>var t='</p>'</script><article><h1>Title &amp; more</h1>"
             "<p>First  paragraph <b>of</b>\nthe article number {0}.<p>Second one</article><div class=comments><p>Nice!</p></div>"

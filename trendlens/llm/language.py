@@ -13,6 +13,7 @@ once, so a very long text costs no more memory than many short ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,15 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.common import lower, map_batches, read_columns, sample, text_bytes, word_hashes, words_of
+from trendlens.llm.common import lower, map_batches, read_columns, text_bytes, word_hashes, words_of
 
 #: Words labelled together.
 CHAIN = 48
 #: Hashed feature weights for n-grams of each order, and for whole words.
 BUCKETS = 1 << 15
 ORDERS = (2, 3, 4)
-#: Bounds of the sample that the model is fitted on.
-SAMPLE_DOCS = 1500
+#: Bounds of the sample that the model is fitted on: distinct texts of each language, and characters of each text.
+SAMPLE_DOCS = 400
 SAMPLE_CHARS = 3000
 PASSES = 12
 UNKNOWN = "und"
@@ -191,15 +192,37 @@ def fit(texts: list[str], labels: list[str]) -> Model:
     return Model(languages, weights, start, moves)
 
 
+def smallest_hashes(hashed: DataFrame, size: int) -> DataFrame:
+    """For each lang the last of its ``size`` smallest distinct hashes; every task sends no more than those."""
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[str, np.ndarray] = {}
+        for batch in batches:
+            names, hashes = batch.column(0).dictionary_encode(), np.asarray(batch.column(1))
+            codes = np.asarray(names.indices)
+            for code, lang in enumerate(names.dictionary.to_pylist()):
+                least[lang] = np.unique(np.append(least.get(lang, hashes[:0]), hashes[codes == code]))[:size]
+        yield pa.RecordBatch.from_arrays([pa.array(list(least), pa.string()),
+                                          pa.array([h.tobytes() for h in least.values()], pa.binary())], names=["lang", "hashes"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        hashes = np.unique(np.frombuffer(b"".join(table["hashes"].to_pylist()), np.int64))[:size]
+        return pa.table({"lang": table["lang"][:1], "last": pa.array(hashes[-1:])})
+
+    return hashed.select("lang", "hash").mapInArrow(own, "lang string, hashes binary").groupBy("lang").applyInArrow(
+        merge, "lang string, last long")
+
+
 def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> Model:
-    """Fit on a bounded sample: the first ``sample_chars`` characters of ``sample_docs`` texts.
+    """Fit on a bounded sample: the first ``sample_chars`` characters of ``sample_docs`` distinct texts of each language.
 
-    ``labelled`` has text and lang; the sample is the texts with the smallest
-    hashes, which is the same for any order of the rows.
+    ``labelled`` has text and lang.  A language with fewer texts gives all of
+    them, so every language is learned, however rare it is.  The sample is the
+    texts with the smallest hashes, which is the same for any order of the rows.
     """
-    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
-    rows = sample(known, F.col("text"), sample_docs).select(
-        F.substring("text", 1, sample_chars).alias("text"), "lang").collect()
+    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
+    last = known.sparkSession.createDataFrame(smallest_hashes(known, sample_docs).collect(), "lang string, last long")
+    rows = (known.join(F.broadcast(last), "lang").filter("hash <= last").groupBy("lang", "hash")
+            .agg(F.min(F.substring("text", 1, sample_chars)).alias("text")).select("text", "lang").collect())
     rows.sort()
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
