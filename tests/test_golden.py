@@ -131,7 +131,7 @@ def test_windows_edges(spark, scratch_dir):
 
 
 def test_tokens_word_count_console_and_side_file(spark, scratch_dir):
-    lines = ["It's raining.", "We saw it was late. Quick, run! It's raining.", "a  b  ", " a", "", "  ", "x\ty"]
+    lines = ["tea,tea tea Tea", "tea. (tea tea", "a  b  ", " a", "", "  ", "x\ty"]
     side = [(1, "a"), (2, ""), (3, "b")]
     folder = write_tables(spark, scratch_dir, text_lines=numbered(lines), side_lines=side)
     toks = {}
@@ -143,12 +143,12 @@ def test_tokens_word_count_console_and_side_file(spark, scratch_dir):
     assert 6 not in toks
     assert [t for _, t in sorted(toks[7])] == ["x\ty"]
     counts = {r["word"]: r["cnt"] for r in text.word_count(spark, folder).collect()}
-    assert counts["It's"] == 2 and counts["raining."] == 2 and counts["was"] == 1 and counts["run!"] == 1
+    assert [counts[w] for w in ("tea", "Tea", "tea,tea", "tea.", "(tea")] == [2, 1, 1, 1, 1]
     assert counts[""] == 3
     printed = {r["line"] for r in text.sink_console(spark, folder).collect()}
-    assert "(raining.,2)" in printed and "(,3)" in printed
+    assert "(tea,2)" in printed and "(,3)" in printed
     enriched = {r["line_id"]: r["enriched"] for r in text.side_file_enrich(spark, folder).collect()}
-    assert enriched[1] == "[a, , b]：It's raining."
+    assert enriched[1] == "[a, , b]：tea,tea tea Tea"
 
 
 def test_global_sort_positions(spark, scratch_dir):
