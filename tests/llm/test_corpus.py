@@ -236,6 +236,20 @@ def test_main_text_of_pages(spark):
     assert found[90] == found[91] == ""
 
 
+@pytest.mark.parametrize("page, texts", [
+    # Made-up tags with stray, missing and doubled quotes.
+    ("<a href=x title=don't>text</a><p>it's</p>", ["text", "it's"]),
+    ('<p title="a"b">Hello', ["Hello"]),
+    ('<p title="a > b" class=\'c>d\'>one<p id= "x" >two', ["one", "two"]),
+    ('<p "a">one</p><p title=>two</p><p a=b"c>three "four"</p>', ["one", "two", 'three "four"']),
+    ('<p title="never closed>one</p><p>two', ["one", "two"]),
+    ("<script data-x=\"a>b\">if (a < b) 'x'</script>after<scripted>word</scripted>", ["after", "word"]),
+    ("5 < 6 and a<b", ["5 < 6 and a<b"]),
+])
+def test_quotes_in_tags(page, texts):
+    assert [text for text, _ in html_text.blocks(page)] == texts
+
+
 def test_benchmark_leaks(spark, texts):
     rng = random.Random(5)
     item = lambda: " ".join("".join(rng.choices("abcdefg", k=5)) for _ in range(25))

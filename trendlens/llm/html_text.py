@@ -25,8 +25,10 @@ from trendlens.llm.common import map_batches, read_columns, sample, text_bytes,
 
 #: Elements whose content is never text of the page.
 SILENT = "script|style|noscript|template|textarea|select|svg|iframe|object|title|button"
-TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
-                 r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>""", re.S | re.I)
+#: What stands in a tag after its name.  A quote opens a value only right after an equals sign.
+INSIDE = r"""(?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+"""
+TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})(?![^\s/>]){INSIDE}>.*?(?:</\1\s*+>|\Z)"
+                 rf"|<(/?)([a-zA-Z][^\s/>]*+)({INSIDE})>|<[!?][^>]*+>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
 #: Elements inside a line of text; all others start a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
