@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.common import read_columns
+from trendlens.llm.common import free_memory, read_columns
 
 #: In front of these places the tokenizer always starts a new word.
 CUT = re.compile(r"(?=[ \n]\w)")
@@ -85,13 +85,17 @@ def _with_column(df: DataFrame, source: str, target: str, kind: str, make: Calla
     arrow = pa.string() if kind == "string" else pa.binary()
     empty = b"" if kind == "string" else ""
 
-    def run(batches):
+    def steps(batches):
         apply = make()
         for batch in batches:
             values = batch.column(batch.schema.get_field_index(source)).to_pylist()
             out = pa.array([apply(empty if v is None else v) for v in values], arrow)
             yield pa.RecordBatch.from_arrays([*batch.columns, out], names=[*batch.schema.names, target])
 
+    def run(batches):
+        yield from steps(batches)
+        free_memory()
+
     return df.mapInArrow(run, df.select("*", F.lit(None).cast(kind).alias(target)).schema)
 
 

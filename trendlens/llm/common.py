@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,14 +43,31 @@ def pieces(table: pa.Table) -> Iterator[pa.Table]:
         yield from pieces(table.slice(half))
 
 
+def free_memory() -> None:
+    """Give memory that a finished step no longer uses back to the system.
+
+    Python workers outlive their tasks, and what each of them keeps for itself
+    adds up in an executor.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``step`` to the rows of ``df``, a few megabytes at a time; it returns a table of ``schema``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 for piece in pieces(pa.Table.from_batches([batch])):
                     yield from step(piece).to_batches()
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from steps(batches)
+        free_memory()
+
     return df.mapInArrow(run, schema)
 
 
