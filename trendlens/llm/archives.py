@@ -57,15 +57,16 @@ def page_urn(page_id: Column) -> Column:
 def with_first_copy(pages: DataFrame) -> DataFrame:
     """page_id, url, html (null is empty), its digest, and refers_to for pages whose payload another page stores.
 
-    Rows that share the largest page_id of a payload all store it.  Copies are
-    counted before they are joined, so only one row for each repeated payload
-    meets the pages.
+    Rows that share the largest page_id of a payload all store it.  One row for
+    each repeated payload is written before it meets the pages: Spark then
+    knows its size, and moves no page where that table is small.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     long = F.octet_length("html") >= REVISIT_BYTES
     copies = (pages.filter(long).groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
+    copies = stored(copies, "copies")
     refers = F.when(~F.coalesce(F.col("page_id") == F.col("latest"), F.lit(False)), F.col("latest"))
     return pages.join(copies, "digest", "left").withColumn("refers_to", refers).drop("latest")
 
