@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,7 @@ from trendlens.plans.sensors import SELECTED_SENSOR
 from trendlens.session import new_work_dir, prepare
 from trendlens.sources.replay import equal_ranges, replay
 from trendlens.sources.tables import read_table, stream_table
+from trendlens.streaming.ranking_changes import RankingChanges
 from trendlens.streaming.windowed_topn import WindowedTopN
 
 #: Micro-batches a bounded replay is cut into.
@@ -210,17 +211,51 @@ def hot_items_by_restart(spark: SparkSession, data_dir: str, hours: int = 4) ->
     prepare(spark)
     run = StreamRun(new_work_dir(spark, "hot-items-restarts"))
     topn = hot_items_topn(run.output)
+    published = _replay_by_arrival(spark, data_dir, hours, run,
+                                   lambda messages: run_hot_items_stream(spark, messages, run, ended=False, topn=topn))
+    topn.finish(spark)
+    return topn.emissions(spark, "rankings").select(
+        "window_end_ms", "item_id", "cnt", "row_num", published.alias("restart_point"))
+
+
+def _replay_by_arrival(spark: SparkSession, data_dir: str, hours: int, run: StreamRun,
+                       job: Callable[[DataFrame], object]) -> Column:
+    """Run ``job`` on the behaviour topic, one micro-batch for each ``hours`` of arrival time that hold messages.
+
+    Returns the end of a micro-batch's time as an expression of ``batch_id``.
+    """
     raw, width = read_table(spark, data_dir, "behavior_log"), hours * 3600
     last = (floor_div("unix_seconds(ingest_ts)", width) + 1) * width
     ends = sorted(r[0] for r in raw.select(last).distinct().collect())
     time = lambda seconds: F.timestamp_seconds(F.lit(seconds))
     replay(raw, run.source, "ingest_ts", [(time(end - width), time(end)) for end in ends],
-           lambda: run_hot_items_stream(spark, stream_table(spark, run.source, "behavior_log", files_per_batch=None),
-                                        run, ended=False, topn=topn))
-    topn.finish(spark)
-    published = F.get(F.array(*map(time, ends)), F.col("batch_id")) if ends else F.lit(None).cast("timestamp")
-    return topn.emissions(spark, "rankings").select(
-        "window_end_ms", "item_id", "cnt", "row_num", published.alias("restart_point"))
+           lambda: job(stream_table(spark, run.source, "behavior_log", files_per_batch=None)))
+    return F.get(F.array(*map(time, ends)), F.col("batch_id")) if ends else F.lit(None).cast("timestamp")
+
+
+def run_hot_items_changes(spark: SparkSession, messages: DataFrame, run: StreamRun) -> RankingChanges:
+    """Keep the top 5 items of every window current, open ones too, until the stream is drained."""
+    ranking = RankingChanges(run.output, "item_id", T.LongType(), size_ms=3_600_000, slide_ms=300_000, top=5)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ranking.process(parsing.behavior_event_ms(batch).withColumn("counted", F.col("behavior") == F.lit("pv")), batch_id)
+
+    _drain(messages.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+    return ranking
+
+
+def hot_items_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of the hot items rankings while the topic runs, in micro-batches of an hour of arrival time.
+
+    The job stops after every micro-batch and resumes from its checkpoint.
+    ``is_add`` false takes back a row added by an earlier batch.
+    """
+    prepare(spark)
+    run = StreamRun(new_work_dir(spark, "hot-items-changes"))
+    batch_end = _replay_by_arrival(spark, data_dir, 1, run, lambda messages: run_hot_items_changes(spark, messages, run))
+    changes = RankingChanges(run.output, "item_id", T.LongType(), size_ms=3_600_000, slide_ms=300_000, top=5).changes(spark)
+    return changes.select(batch_end.alias("batch_end"), "is_add", "item_id",
+                          F.timestamp_millis("window_end_ms").alias("window_end"), "cnt", "row_num")
 
 
 # ---------------------------------------------------------------- word counts

@@ -54,6 +54,42 @@ SELECT window_end_ms, item_id, cnt, row_num,
 FROM r WHERE row_num <= 5
 """
 
+# Micro-batches are the messages of an hour of arrival time.  Every window that a batch counts in is ranked anew
+# and compared with its ranking after the last batch that counted in it.
+HOT_ITEMS_CHANGES_SQL = f"""
+WITH {PARSED_BEHAVIOR_CTE}, batched AS (
+  SELECT item_id, behavior, ts_s * 1000 AS t, (CAST(floor(epoch(ingest_ts) / 3600) AS BIGINT) + 1) * 3600 AS b FROM parsed
+), batch_max AS (
+  SELECT b, max(t) AS bmax FROM batched GROUP BY b
+), prior AS (
+  SELECT b, max(bmax) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM batch_max
+), pairs AS (
+  SELECT b, item_id, (CAST(floor(t / 300000) AS BIGINT) + g.k) * 300000 AS e, m
+  FROM batched JOIN prior USING (b), generate_series(1, 12) AS g(k) WHERE behavior = 'pv'
+), c AS (
+  SELECT b, e, item_id, count(*) AS n FROM pairs WHERE m IS NULL OR m < e GROUP BY b, e, item_id
+), revisions AS (
+  SELECT b, e, lead(b) OVER (PARTITION BY e ORDER BY b) AS next_b FROM (SELECT DISTINCT b, e FROM c)
+), so_far AS (
+  SELECT r.b, r.next_b, r.e, c.item_id, sum(c.n)::BIGINT AS cnt FROM revisions r JOIN c ON c.e = r.e AND c.b <= r.b
+  GROUP BY r.b, r.next_b, r.e, c.item_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY b, e ORDER BY cnt DESC, item_id) AS row_num FROM so_far
+), top AS (
+  SELECT * FROM ranked WHERE row_num <= 5
+), changes AS (
+  SELECT b, true AS is_add, item_id, e, cnt, row_num FROM top
+  WHERE NOT EXISTS (SELECT 1 FROM top o WHERE o.e = top.e AND o.next_b = top.b AND o.item_id = top.item_id
+                    AND o.cnt = top.cnt AND o.row_num = top.row_num)
+  UNION ALL
+  SELECT next_b, false, item_id, e, cnt, row_num FROM top
+  WHERE next_b IS NOT NULL AND NOT EXISTS (SELECT 1 FROM top n WHERE n.e = top.e AND n.b = top.next_b
+                    AND n.item_id = top.item_id AND n.cnt = top.cnt AND n.row_num = top.row_num)
+)
+SELECT make_timestamp(b * 1000000) AS batch_end, is_add, item_id, make_timestamp(e * 1000) AS window_end, cnt, row_num
+FROM changes
+"""
+
 HOT_PAGES_STREAM_SQL = f"""
 WITH {PARSED_ACCESS_CTE}, cut AS (
   SELECT min(seq) AS lo, (max(seq) - min(seq)) // 10 + 1 AS width FROM access_log
