@@ -2,14 +2,18 @@
 
 import datetime as dt
 import os
+import random
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
+from trendlens.plans import pages_sql
 from trendlens.streaming import jobs, stream_sql
+from trendlens.streaming.late_revisions import LateRevisions
 from trendlens.streaming.ranking_changes import RankingChanges
 
 
@@ -57,3 +61,52 @@ def test_repeated_batch_changes_nothing(spark, scratch_dir):
         (1, False, 20, 1, 1, 1), (1, False, 30, 2, 1, 1), (1, True, 20, 1, 3, 1), (1, True, 30, 1, 2, 1),
         (1, True, 40, 3, 1, 1), (1, True, 50, 3, 1, 1),
         (3, False, 40, 3, 1, 1), (3, False, 50, 3, 1, 1), (3, True, 40, 3, 2, 1), (3, True, 50, 3, 2, 1)]
+
+
+@pytest.fixture(scope="module")
+def busy_log(tmp_path_factory):
+    """Made-up log lines of twelve minutes, a fifth of them up to two minutes late, a few not valid."""
+    rng, folder = random.Random(8), str(tmp_path_factory.mktemp("log"))
+    start, lines = dt.datetime(2024, 3, 4, 10), []
+    for second in sorted(rng.uniform(0, 720) for _ in range(500)):
+        at = start + dt.timedelta(seconds=int(second) - (rng.randrange(120) if rng.random() < 0.2 else 0))
+        method, url = rng.choice(["GET"] * 5 + ["POST"]), f"/{'é' * rng.randrange(2)}{int(rng.expovariate(0.5))}"
+        lines.append(rng.choice([f"192.0.2.1 - - {at:%d/%m/%Y:%H:%M:%S} +0000 {method} {url}"] * 30 + ["", "no request"]))
+    pq.write_table(pa.table({"seq": pa.array(range(7, 7 + len(lines)), pa.int64()), "line": lines}),
+                   os.path.join(folder, "access_log.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("batches", [1, 4])
+def test_hot_pages_revisions_match_brute_force(spark, busy_log, batches):
+    """One revision per late request, wherever micro-batches end and the job stops."""
+    got = spark_rows(jobs.hot_pages_changelog(spark, busy_log, batches))
+    assert_same_rows(got, duck_rows(stream_sql.HOT_PAGES_REVISIONS_SQL, busy_log))
+    shown = set()
+    for end, _, is_add, *row in sorted(got):
+        (shown.add if is_add else shown.remove)((end, *row))
+    assert shown == set(duck_rows(pages_sql.HOT_PAGES_SQL, busy_log))
+    assert max(r[1] for r in got) > 2
+
+
+def test_repeated_batch_revises_once(spark, scratch_dir):
+    schema = "seq long, t_ms long, page string, counted boolean"
+    batches = [[(1, 5, "b", True), (2, 8, "a", True)], [(3, 12, "a", True), (4, 7, "b", True), (5, 21, "x", False)],
+               [(6, 9, "b", True), (7, None, "b", True), (8, 9, "c", True), (9, 60, "a", True), (10, 9, "a", True)]]
+
+    def run(folder, repeat):
+        pages = LateRevisions(os.path.join(scratch_dir, folder), "page", T.StringType(), size_ms=10, slide_ms=10,
+                              delay_ms=0, lateness_ms=15, top=2)
+        for n, rows in enumerate(batches):
+            for _ in range(1 + repeat):
+                pages.process(spark.createDataFrame(rows, schema), n)
+        pages.finish(spark)
+        return sorted(map(tuple, pages.changes(spark).collect()))
+
+    plain = run("once", False)
+    assert run("twice", True) == plain
+    assert plain == [
+        (10, 0, True, "a", 1, 1), (10, 0, True, "b", 1, 2),
+        (10, 1, False, "a", 1, 1), (10, 1, False, "b", 1, 2), (10, 1, True, "a", 1, 2), (10, 1, True, "b", 2, 1),
+        (10, 2, False, "b", 2, 1), (10, 2, True, "b", 3, 1),
+        (20, 0, True, "a", 1, 1), (70, 0, True, "a", 1, 1)]

@@ -29,6 +29,7 @@ from trendlens.plans.sensors import SELECTED_SENSOR
 from trendlens.session import new_work_dir, prepare
 from trendlens.sources.replay import equal_ranges, replay
 from trendlens.sources.tables import read_table, stream_table
+from trendlens.streaming.late_revisions import LateRevisions
 from trendlens.streaming.ranking_changes import RankingChanges
 from trendlens.streaming.windowed_topn import WindowedTopN
 
@@ -154,6 +155,41 @@ def sink_multi_output(spark: SparkSession, data_dir: str, batches: int = REPLAY_
     return out
 
 
+def page_revisions(folder: str) -> LateRevisions:
+    return LateRevisions(folder, "url", T.StringType(), size_ms=600_000, slide_ms=5_000, delay_ms=1_000,
+                         lateness_ms=60_000, top=3)
+
+
+def run_hot_pages_revisions(spark: SparkSession, lines: DataFrame, run: StreamRun, ended: bool = True) -> LateRevisions:
+    """Rank the pages of a stream of ``seq, line`` log lines, and again for every late request, until it is drained.
+
+    ``ended`` says that no more lines will follow, so open windows are ranked too.
+    """
+    pages = page_revisions(run.output)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pages.process(parsing.request_event_ms(batch).withColumn("counted", F.col("method") == F.lit("GET")), batch_id)
+
+    _drain(lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+    if ended:
+        pages.finish(spark)
+    return pages
+
+
+def hot_pages_changelog(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Every change of the hot pages rankings: revision 0 of each window, then one revision per late request.
+
+    ``is_add`` false takes back a row that an earlier revision showed.
+    """
+    prepare(spark)
+    run = StreamRun(new_work_dir(spark, "hot-pages-revisions"))
+    _replay(spark, data_dir, "access_log", "seq", batches, run,
+            lambda lines: run_hot_pages_revisions(spark, lines, run, ended=False))
+    pages = page_revisions(run.output)
+    pages.finish(spark)
+    return pages.changes(spark)
+
+
 # ---------------------------------------------------------------- hot items
 
 def hot_items_topn(folder: str) -> WindowedTopN:

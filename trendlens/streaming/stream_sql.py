@@ -6,7 +6,7 @@ micro-batches only.
 """
 
 from trendlens.plans.behavior_sql import PARSED_BEHAVIOR_CTE
-from trendlens.plans.pages_sql import PARSED_ACCESS_CTE
+from trendlens.plans.pages_sql import PAGE_PAIRS_CTE, PARSED_ACCESS_CTE
 from trendlens.plans.text_sql import WORD_COUNT_SQL
 
 HOT_ITEMS_TOPIC_SQL = f"""
@@ -112,6 +112,30 @@ WITH {PARSED_ACCESS_CTE}, cut AS (
 SELECT window_end_ms, url, cnt, row_num FROM r WHERE row_num <= 3
 """
 
+# Revision n of a window counts its on-time requests and its first n late ones; every revision is ranked anew.
+HOT_PAGES_REVISIONS_SQL = f"""
+WITH {PAGE_PAIRS_CTE}, taken AS (
+  SELECT e, url, CASE cls WHEN 'on_time' THEN 0 ELSE row_number() OVER (PARTITION BY e, cls ORDER BY seq) END AS since
+  FROM classified WHERE cls <> 'dropped'
+), revisions AS (
+  SELECT DISTINCT e, since AS revision FROM taken UNION SELECT DISTINCT e, 0 FROM taken
+), counts AS (
+  SELECT r.e, r.revision, t.url, count(*) AS cnt FROM revisions r JOIN taken t ON t.e = r.e AND t.since <= r.revision
+  GROUP BY r.e, r.revision, t.url
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY e, revision ORDER BY cnt DESC, url) AS row_num FROM counts
+), top AS (
+  SELECT * FROM ranked WHERE row_num <= 3
+)
+SELECT e AS window_end_ms, revision, true AS is_add, url, cnt, row_num FROM top
+WHERE NOT EXISTS (SELECT 1 FROM top o WHERE o.e = top.e AND o.revision = top.revision - 1 AND o.url = top.url
+                  AND o.cnt = top.cnt AND o.row_num = top.row_num)
+UNION ALL
+SELECT top.e, r.revision, false, url, cnt, row_num FROM top JOIN revisions r ON r.e = top.e AND r.revision = top.revision + 1
+WHERE NOT EXISTS (SELECT 1 FROM top n WHERE n.e = top.e AND n.revision = r.revision AND n.url = top.url
+                  AND n.cnt = top.cnt AND n.row_num = top.row_num)
+"""
+
 WORD_COUNT_STREAM_SQL = WORD_COUNT_SQL
 
 APPEND_STREAM_SQL = """
