@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from trendlens.operators.ordering import positions
+from trendlens.operators.ordering import numbered, positions, sorted_ranges
 from trendlens.operators.watermark import prior_max
 from trendlens.operators.windows import sliding_counts
 
@@ -45,6 +45,42 @@ def test_positions_with_a_hot_key(spark):
     assert got == expected
 
 
+def test_one_group_with_equal_values_is_numbered_by_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(1, 5, i) for i in range(3000)] + [(k, k % 3, i) for k in range(2, 9) for i in range(20)]
+    random.Random(2).shuffle(rows)
+    df = spark.createDataFrame(rows, "window BIGINT, cnt BIGINT, item BIGINT").repartition(6)
+    order = [F.col("cnt").desc(), F.col("item").asc()]
+    got = {(r["window"], r["item"]): r["pos"] for r in numbered(df, order, ("window",)).collect()}
+    assert got == {(window, item): item + 1 for window, _, item in rows}
+    spread = sorted_ranges(df, order, ("window",)).where("window = 1").groupBy("_range").count().collect()
+    assert len(spread) > 4 and max(r["count"] for r in spread) < 1000
+    everything = sorted(numbered(df, [F.col("window"), *order]).collect(), key=lambda r: r["pos"])
+    assert [tuple(r) for r in everything] == [(*r, i) for i, r in enumerate(sorted(rows, key=lambda r: (r[0], -r[1], r[2])), 1)]
+
+
+def test_windowed_aggregates_merge_panes(spark):
+    from pyspark.sql import functions as F
+
+    from trendlens.operators.window_process import PaneAggregate, windowed_aggregate
+
+    rnd = random.Random(4)
+    rows = [(rnd.choice("ab"), rnd.randrange(-40, 400), rnd.randrange(900)) for _ in range(6000)]
+    found = windowed_aggregate(spark.createDataFrame(rows, "key STRING, t BIGINT, user BIGINT"), ["key"], "t", 60, 10, {
+        "n": PaneAggregate(F.count("*"), F.sum), "last": PaneAggregate(F.max("t"), F.max),
+        "users": PaneAggregate(F.hll_sketch_agg("user"), F.hll_union_agg, F.hll_sketch_estimate)}).collect()
+    windows = {}
+    for key, t, user in rows:
+        for k in range(1, 7):
+            windows.setdefault((key, (t // 10 + k) * 10), []).append((t, user))
+    assert {(r["key"], r["window_end_ms"]): (r["n"], r["last"]) for r in found} == {
+        w: (len(own), max(t for t, _ in own)) for w, own in windows.items()}
+    for r in found:
+        users = len({u for _, u in windows[r["key"], r["window_end_ms"]]})
+        assert abs(r["users"] - users) <= max(2, 0.08 * users)
+
+
 def test_sliding_counts_with_threshold(spark):
     rnd = random.Random(11)
     rows = []

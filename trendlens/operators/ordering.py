@@ -8,6 +8,9 @@ and every (key, range) gets the number of rows of its key in earlier ranges
 as an offset.  Without keys the offset table has one row per range and is
 broadcast (the range count is capped); with keys it is joined on
 ``(key, range)`` and both sides of that join are balanced.
+
+:func:`numbered` cuts the whole sort order instead of its leading value, so that
+ties and a single busy key are split too, for the price of one written table.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.operators.watermark import plan_blocks
+from trendlens.session import new_work_dir
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 20_000
@@ -48,6 +52,34 @@ def positions(df: DataFrame, order: list[Column], range_source: Column, partitio
             .drop("_rk", "_range", "_i", "_offset"))
 
 
-def global_positions(df: DataFrame, order: list[Column], range_source: Column, pos_col: str = "pos") -> DataFrame:
-    """Positions over the whole table (see :func:`positions`)."""
-    return positions(df, order, range_source, (), pos_col)
+def sorted_ranges(df: DataFrame, order: list[Column], partition_cols: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` sorted over all partitions by ``partition_cols`` and ``order``, with ``_range`` and place ``_i`` in it.
+
+    Spark samples the whole sort order to cut the ranges, so rows that agree in
+    all but the last column of ``order`` are still spread over several tasks.
+    """
+    by = [*(F.col(c).asc() for c in partition_cols), *order]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(parts, *by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id())
+    return ordered.withColumns({"_range": F.shiftright("_at", 33), "_i": F.col("_at") % (1 << 33)}).drop("_at")
+
+
+def numbered(df: DataFrame, order: list[Column], partition_cols: tuple[str, ...] = (), pos_col: str = "pos") -> DataFrame:
+    """Add ``pos_col`` (from 1, no gaps) in ``order`` within each ``partition_cols`` group, however large the group.
+
+    ``order`` must be a total order and the partition columns not null.  The
+    sorted rows are written once, because another run could sample other
+    ranges.  A row's position is its place in its range plus the number of its
+    group's rows in earlier ranges; that table has at most one row for each
+    group and range border.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "sorted")
+    ordered = sorted_ranges(df, order, partition_cols)
+    ordered.write.parquet(path)
+    rows = spark.read.schema(ordered.schema).parquet(path)
+    keys = [*partition_cols, "_range"]
+    runs = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_i").alias("_first"))
+    earlier = Window.partitionBy(*partition_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*keys, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return rows.join(runs, keys).withColumn(pos_col, F.col("_i") + F.col("_offset")).drop("_range", "_i", "_offset")

@@ -4,8 +4,8 @@ Two entry points, matching the two ways a windowed job hands control to user
 code:
 
 * :func:`windowed_aggregate` - caller-supplied mergeable aggregates per key
-  and sliding window, with the key and window end attached.  Spark computes
-  them partially in every task and merges after the shuffle.
+  and sliding window, with the key and window end attached.  Rows are
+  aggregated per pane, and panes are merged into windows.
 * :func:`process_closed_windows` - caller logic (a pandas function) over all
   rows of each window after the window has closed.  A window may hold any
   number of keys, so the logic runs in two rounds.  First the rows are
@@ -21,28 +21,41 @@ code:
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlens.operators.windows import floor_div
+from trendlens.operators.windows import fan_out_partitions, floor_div
+
+
+@dataclass(frozen=True)
+class PaneAggregate:
+    """An aggregate in two steps: ``partial`` over the rows of a pane, ``merge`` over panes, then ``finish``."""
+
+    partial: Column
+    merge: Callable[[str], Column]
+    finish: Callable[[str], Column] = F.col
 
 
 def windowed_aggregate(rows: DataFrame, keys: list[str], t_col: str, size: int, slide: int,
-                       aggs: dict[str, Column]) -> DataFrame:
+                       aggs: dict[str, PaneAggregate]) -> DataFrame:
     """``*keys, window_end_ms, *aggs`` per key and window ``[E - size, E)`` sliding by ``slide``.
 
-    ``t_col`` is event time in ms; ``aggs`` maps output names to aggregate
-    expressions, which must be mergeable (all built-in aggregates are).
+    ``t_col`` is event time in ms.  Each row is aggregated once, in its
+    slide-sized pane; only the panes' results, numbers or sketches, fan out
+    into the windows and are merged there.
     """
     if size % slide:
         raise ValueError("the slide must divide the window size")
-    n = size // slide
-    exploded = rows.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(n)))).withColumn(
-        "window_end_ms", (floor_div(t_col, slide) + F.col("_k")) * F.lit(slide))
-    return exploded.groupBy(*keys, "window_end_ms").agg(*[c.alias(name) for name, c in aggs.items()])
+    panes = rows.groupBy(*keys, floor_div(t_col, slide).alias("_pane")).agg(*(a.partial.alias(c) for c, a in aggs.items()))
+    ends = F.transform(F.sequence(F.lit(1), F.lit(size // slide)), lambda k: (F.col("_pane") + k) * slide)
+    windows = panes.repartition(fan_out_partitions(rows.sparkSession), *keys, "_pane").select(
+        *keys, F.explode(ends).alias("window_end_ms"), *aggs)
+    merged = windows.groupBy(*keys, "window_end_ms").agg(*(a.merge(c).alias(c) for c, a in aggs.items()))
+    return merged.select(*keys, "window_end_ms", *(a.finish(c).alias(c) for c, a in aggs.items()))
 
 
 def _fold_sorted_runs(logic, window_col: str):

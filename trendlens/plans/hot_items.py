@@ -23,10 +23,10 @@ from pyspark.sql import types as T
 from trendlens.functions import parsing
 from trendlens.functions.reports import ITEM_LABEL, ranking_report
 from trendlens.operators.heavy_hitters import approx_top_n
-from trendlens.operators.ordering import global_positions
+from trendlens.operators.ordering import numbered
 from trendlens.operators.ranking import rank_in_window, top_n
 from trendlens.operators.watermark import prior_max
-from trendlens.operators.window_process import process_closed_windows, windowed_aggregate
+from trendlens.operators.window_process import PaneAggregate, process_closed_windows, windowed_aggregate
 from trendlens.operators.windows import first_accepted, floor_div, sliding_counts
 from trendlens.session import prepare
 from trendlens.sources.tables import read_table, spread_over_cores
@@ -131,8 +131,8 @@ def item_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_all_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every window numbered by count descending, then item id."""
-    return rank_in_window(item_window_counts(spark, data_dir), ["window_end_ms"],
-                          [F.col("cnt").desc(), F.col("item_id").asc()])
+    return numbered(item_window_counts(spark, data_dir), [F.col("cnt").desc(), F.col("item_id").asc()],
+                    ("window_end_ms",), "row_num")
 
 
 def top_items_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def hot_items_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid rows in ascending event time, ties by msg_id; ``pos`` from 1."""
     rows = parsing.behavior_times(_raw(spark, data_dir)).select("msg_id", "ts_s")
-    ordered = global_positions(rows, [F.col("ts_s").asc(), F.col("msg_id").asc()], F.col("ts_s"))
+    ordered = numbered(rows, [F.col("ts_s").asc(), F.col("msg_id").asc()])
     return ordered.select("pos", "msg_id", parsing.event_time(F.col("ts_s")).alias("ts"))
 
 
@@ -220,20 +220,18 @@ def hot_items_approx(spark: SparkSession, data_dir: str, divisor: int = 1000) ->
 
 
 def item_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mergeable activity aggregates per item and sliding hour: views, carts, favourites, buys, users.
+    """Activity per item and sliding hour: views, carts, favourites, buys, and about how many users.
 
-    Every valid message counts (no lateness rule); distinct users are a
-    HyperLogLog estimate, which merges across tasks like the counts do.
+    Every valid message counts (no lateness rule).  Users are counted with a
+    HyperLogLog sketch, whose standard error is about 1.6 %.
     """
     rows = parsing.classify_behavior(_raw(spark, data_dir)).where(F.col("reason").isNull()).select(
         "item_id", "user_id", "behavior", parsing.epoch_ms(F.col("ts_s")).alias("t_ms"))
     behavior = F.col("behavior")
+    total = lambda name: PaneAggregate(F.count_if(behavior == F.lit(name)), F.sum)
     aggs = {
-        "views": F.count_if(behavior == F.lit("pv")),
-        "carts": F.count_if(behavior == F.lit("cart")),
-        "favs": F.count_if(behavior == F.lit("fav")),
-        "buys": F.count_if(behavior == F.lit("buy")),
-        "approx_users": F.approx_count_distinct("user_id"),
+        "views": total("pv"), "carts": total("cart"), "favs": total("fav"), "buys": total("buy"),
+        "approx_users": PaneAggregate(F.hll_sketch_agg("user_id"), F.hll_union_agg, F.hll_sketch_estimate),
     }
     return windowed_aggregate(rows, ["item_id"], "t_ms", HOUR_MS, FIVE_MINUTES_MS, aggs)
 
