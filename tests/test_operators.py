@@ -103,6 +103,22 @@ def test_sliding_counts_with_threshold(spark):
         assert got == dict(expected)
 
 
+def test_sliding_ranking_from_change_points(spark):
+    from trendlens.operators.ranking import top_n
+    from trendlens.operators.sliding_ranking import sliding_top_n
+
+    rnd = random.Random(12)
+    rows = []
+    for _ in range(4000):
+        t = rnd.choice([rnd.randrange(-90_000, 900_000), rnd.randrange(20_000)])
+        rows.append((f"k{min(int(rnd.expovariate(0.1)), 60)}", t, None if rnd.random() < 0.5 else t + rnd.randrange(-90_000, 90_000)))
+    df = spark.createDataFrame(rows, "key STRING, t BIGINT, thr BIGINT")
+    for size, threshold in ((60_000, "thr"), (60_000, None), (5_000, "thr")):
+        wanted = top_n(sliding_counts(df, ["key"], "t", size, 5_000, threshold), "window_end_ms", "key", 3)
+        found = sliding_top_n(df, "key", "t", size, 5_000, 3, threshold)
+        assert found.columns == wanted.columns and Counter(found.collect()) == Counter(wanted.collect())
+
+
 def test_sessions_match_brute_force(spark):
     from pyspark.sql import functions as F
 

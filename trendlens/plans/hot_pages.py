@@ -23,6 +23,7 @@ from trendlens.functions import parsing
 from trendlens.functions.reports import PAGE_LABEL, ranking_report
 from trendlens.operators.heavy_hitters import approx_top_n
 from trendlens.operators.ranking import top_n
+from trendlens.operators.sliding_ranking import sliding_top_n
 from trendlens.operators.watermark import prior_max
 from trendlens.operators.windows import sliding_counts, windows_after
 from trendlens.session import prepare
@@ -68,7 +69,9 @@ class HotPagesJob:
         return sliding_counts(rows, ["url"], "t_ms", self.size_ms, self.slide_ms, threshold_col="accept_after")
 
     def ranking(self, timed: DataFrame) -> DataFrame:
-        return top_n(self.accepted_counts(timed), "window_end_ms", "url", self.top)
+        """The most requested URLs per window after late corrections."""
+        rows = timed.where(F.col("method") == F.lit(self.method))
+        return sliding_top_n(rows, "url", "t_ms", self.size_ms, self.slide_ms, self.top, threshold_col="accept_after")
 
     def lateness(self, timed: DataFrame) -> DataFrame:
         """Per request of the method: windows taken on time, as late corrections, dropped."""
