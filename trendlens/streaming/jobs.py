@@ -24,9 +24,11 @@ from pyspark.sql import types as T
 
 from trendlens.functions import parsing
 from trendlens.functions.text import space_tokens
+from trendlens.operators.ordering import numbered
 from trendlens.operators.windows import floor_div
 from trendlens.plans.sensors import SELECTED_SENSOR
 from trendlens.session import new_work_dir, prepare
+from trendlens.sources.log_file import log_lines
 from trendlens.sources.replay import equal_ranges, replay
 from trendlens.sources.tables import read_table, stream_table
 from trendlens.streaming.late_revisions import LateRevisions
@@ -403,6 +405,27 @@ def hot_pages_from_files(spark: SparkSession, log_folder: str, folder: str) -> W
     return run_hot_pages_stream(spark, lines, StreamRun(folder), ended=False)
 
 
+def hot_pages_from_log(spark: SparkSession, path: str, folder: str) -> LateRevisions:
+    """Hot pages on one growing log file, with a correction for every late request.
+
+    Each call reads the lines finished since the last one; schedule it, or call it in a loop.
+    """
+    prepare(spark)
+    return run_hot_pages_revisions(spark, log_lines(spark, path), StreamRun(folder), ended=False)
+
+
+def keep_log_lines(spark: SparkSession, path: str, run: StreamRun) -> None:
+    """Append the lines that a growing log file has finished since the last call to a table."""
+    prepare(spark)
+    _drain(log_lines(spark, path).writeStream.format("parquet").option("path", f"{run.output}/lines")
+           .option("checkpointLocation", run.checkpoint))
+
+
+def kept_log_lines(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """``line_no, line``: the lines kept so far, numbered from 1 in the order of the file."""
+    return numbered(spark.read.parquet(f"{run.output}/lines"), [F.col("seq").asc()], pos_col="line_no").select("line_no", "line")
+
+
 # ---------------------------------------------------------------- count windows
 
 COUNT_WINDOW_OUTPUT = ("id STRING, group_no BIGINT, first_seq BIGINT, last_seq BIGINT, cnt BIGINT, "
