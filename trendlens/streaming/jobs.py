@@ -32,6 +32,7 @@ from trendlens.sources.log_file import log_lines
 from trendlens.sources.replay import equal_ranges, replay
 from trendlens.sources.tables import read_table, stream_table
 from trendlens.streaming.late_revisions import LateRevisions
+from trendlens.streaming.ledger import BatchLedger
 from trendlens.streaming.ranking_changes import RankingChanges
 from trendlens.streaming.windowed_topn import WindowedTopN
 
@@ -271,6 +272,47 @@ def _replay_by_arrival(spark: SparkSession, data_dir: str, hours: int, run: Stre
     return F.get(F.array(*map(time, ends)), F.col("batch_id")) if ends else F.lit(None).cast("timestamp")
 
 
+def topic_ledger(folder: str) -> BatchLedger:
+    return BatchLedger(folder, ("valid", "rejected", "late_views", "windows_closed"))
+
+
+def run_topic_outputs(spark: SparkSession, messages: DataFrame, run: StreamRun) -> BatchLedger:
+    """Typed rows, rejects, late views and the rankings of closed windows, visible together for each micro-batch."""
+    ledger, topn = topic_ledger(run.output), hot_items_topn(run.output)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        classified = parsing.classify_behavior(batch).persist()
+        path = lambda name: f"{run.output}/{name}/batch_id={batch_id}"
+        valid = F.col("reason").isNull()
+        typed = classified.where(valid).select("msg_id", "user_id", "item_id", "category_id", "behavior",
+                                               parsing.event_time(F.col("ts_s")).alias("ts"))
+        rejects = classified.where(~valid).select("msg_id", "line", "reason")
+        rows = classified.select("msg_id", "item_id", "ts_s", F.when(valid, parsing.epoch_ms(F.col("ts_s"))).alias("t_ms"),
+                                 (F.col("behavior") == F.lit("pv")).alias("counted"))
+        topn.process(rows, batch_id, side_writes=(lambda: typed.write.mode("overwrite").parquet(path("typed")),
+                                                  lambda: rejects.write.mode("overwrite").parquet(path("rejects"))))
+        classified.unpersist()
+        count = lambda name: spark.read.parquet(path(name)).count()
+        ledger.commit(spark, batch_id, {
+            "valid": count("typed"), "rejected": count("rejects"), "late_views": count("late"),
+            "windows_closed": spark.read.parquet(path("rankings")).where("row_num = 1").count()})
+
+    _drain(messages.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+    return ledger
+
+
+def topic_batch_ledger(spark: SparkSession, data_dir: str, hours: int = 4) -> DataFrame:
+    """What each micro-batch of the behaviour topic put into its four outputs, one record per batch.
+
+    The job stops after every ``hours`` of arrival time and resumes from its checkpoint.
+    """
+    prepare(spark)
+    run = StreamRun(new_work_dir(spark, "topic-outputs"))
+    batch_end = _replay_by_arrival(spark, data_dir, hours, run, lambda messages: run_topic_outputs(spark, messages, run))
+    ledger = topic_ledger(run.output)
+    return ledger.records(spark).select(batch_end.alias("batch_end"), *ledger.figures)
+
+
 def run_hot_items_changes(spark: SparkSession, messages: DataFrame, run: StreamRun) -> RankingChanges:
     """Keep the top 5 items of every window current, open ones too, until the stream is drained."""
     ranking = RankingChanges(run.output, "item_id", T.LongType(), size_ms=3_600_000, slide_ms=300_000, top=5)

@@ -54,6 +54,31 @@ SELECT window_end_ms, item_id, cnt, row_num,
 FROM r WHERE row_num <= 5
 """
 
+# Micro-batches are the messages of 4 hours of arrival time; a window closes in the first one with an event at or past its end.
+TOPIC_BATCH_LEDGER_SQL = f"""
+WITH {PARSED_BEHAVIOR_CTE}, batched AS (
+  SELECT b.msg_id, p.msg_id IS NOT NULL AS valid, p.behavior, p.ts_s * 1000 AS t,
+         (CAST(floor(epoch(b.ingest_ts) / 14400) AS BIGINT) + 1) * 14400 AS b
+  FROM behavior_log b LEFT JOIN parsed p ON p.msg_id = b.msg_id
+), batch_max AS (
+  SELECT b, max(t) AS bmax FROM batched GROUP BY b
+), prior AS (
+  SELECT b, max(bmax) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM batch_max
+), pairs AS (
+  SELECT msg_id, b, (CAST(floor(t / 300000) AS BIGINT) + g.k) * 300000 AS e, m
+  FROM batched JOIN prior USING (b), generate_series(1, 12) AS g(k) WHERE behavior = 'pv'
+), taken AS (
+  SELECT * FROM pairs WHERE m IS NULL OR m < e
+), closed AS (
+  SELECT (SELECT min(b) FROM batch_max WHERE bmax >= e) AS b, count(*) AS n FROM (SELECT DISTINCT e FROM taken) GROUP BY 1
+), late AS (
+  SELECT b, count(*) AS n FROM (SELECT DISTINCT msg_id, b FROM pairs WHERE msg_id NOT IN (SELECT msg_id FROM taken)) GROUP BY b
+)
+SELECT make_timestamp(b * 1000000) AS batch_end, count_if(valid)::BIGINT AS valid, count_if(NOT valid)::BIGINT AS rejected,
+       coalesce(any_value(late.n), 0) AS late_views, coalesce(any_value(closed.n), 0) AS windows_closed
+FROM batched LEFT JOIN late USING (b) LEFT JOIN closed USING (b) GROUP BY b
+"""
+
 # Micro-batches are the messages of an hour of arrival time.  Every window that a batch counts in is ranked anew
 # and compared with its ranking after the last batch that counted in it.
 HOT_ITEMS_CHANGES_SQL = f"""
