@@ -7,6 +7,8 @@ mergeable aggregates, partially aggregated before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from trendlens.operators.ordering import positions
 from trendlens.operators.sessions import sessions
 from trendlens.operators.windows import sliding_window_aggregate
 from trendlens.session import prepare
+from trendlens.sources.stores import Store, write_to_store
 from trendlens.sources.tables import read_table
 
 #: Sensor chosen by the selection jobs.
@@ -156,6 +159,25 @@ def sink_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_documents(parse_sensor_reading(spark, data_dir))
 
 
+def latest_values(readings: DataFrame) -> DataFrame:
+    """``key, seq, value``: each sensor's last temperature as text, and its arrival number."""
+    latest = readings.groupBy("id").agg(F.max_by("temperature", "seq").alias("temperature"), F.max("seq").alias("seq"))
+    return latest.select(F.col("id").alias("key"), "seq", number_text(F.col("temperature")).alias("value"))
+
+
+def document_values(readings: DataFrame) -> DataFrame:
+    """``key, seq, value``: every reading's search document as JSON, under its stable id."""
+    body = F.to_json(F.struct("id", "timestamps", "temps"))
+    return reading_documents(readings).select(F.col("doc_id").alias("key"), "seq", body.alias("value"))
+
+
+def publish(spark: SparkSession, data_dir: str, latest: Callable[[], Store], documents: Callable[[], Store]) -> None:
+    """Send the latest temperatures to a hash store and all readings to a search index; can be repeated."""
+    readings = parse_sensor_reading(spark, data_dir)
+    write_to_store(latest_values(readings), latest)
+    write_to_store(document_values(readings), documents)
+
+
 def run(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write parsed readings, rejected lines and the window statistics under ``out_dir``.
 

@@ -26,10 +26,11 @@ from trendlens.functions import parsing
 from trendlens.functions.text import space_tokens
 from trendlens.operators.ordering import numbered
 from trendlens.operators.windows import floor_div
-from trendlens.plans.sensors import SELECTED_SENSOR
+from trendlens.plans.sensors import SELECTED_SENSOR, latest_values, reading_stats
 from trendlens.session import new_work_dir, prepare
 from trendlens.sources.log_file import log_lines
 from trendlens.sources.replay import equal_ranges, replay
+from trendlens.sources.stores import Store, write_to_store
 from trendlens.sources.tables import read_table, stream_table
 from trendlens.streaming.late_revisions import LateRevisions
 from trendlens.streaming.ledger import BatchLedger
@@ -420,6 +421,31 @@ def latest_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
     return changes.join(latest, ["id", "window_start", "batch_id"]).drop("batch_id")
 
 
+def run_latest_temperatures(spark: SparkSession, lines: DataFrame, run: StreamRun, connect: Callable[[], Store]) -> None:
+    """Keep every sensor's latest temperature in a hash store while readings arrive, until the stream is drained."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_to_store(latest_values(parsing.parse_sensor_reading(batch)), connect)
+
+    _drain(lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+
+
+def run_sensor_sessions(spark: SparkSession, lines: DataFrame, run: StreamRun, gap: str = "15 seconds",
+                        delay: str = "1 minute") -> None:
+    """Activity sessions per sensor on a stream: each is written once, when no reading can extend it any more.
+
+    Open sessions wait in Spark's state store and merge when a reading closes
+    the gap between them.  Readings more than ``delay`` late are dropped.
+    ``session_end`` lies ``gap`` after the last reading; one at that very
+    moment starts a new session.
+    """
+    readings = parsing.parse_sensor_reading(lines).withColumn("event_ts", parsing.event_time(F.col("ts_s")))
+    found = (readings.withWatermark("event_ts", delay).groupBy("id", F.session_window("event_ts", gap).alias("s"))
+             .agg(*(c.alias(name) for name, c in reading_stats().items()))
+             .select("id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), *reading_stats()))
+    _drain(found.writeStream.outputMode("append").format("parquet").option("path", f"{run.output}/sessions")
+           .option("checkpointLocation", run.checkpoint))
+
+
 # ---------------------------------------------------------------- live sources
 
 def hot_items_from_topic(spark: SparkSession, topic: str, bootstrap_servers: str, folder: str) -> WindowedTopN:
