@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
 
 from pyspark.sql import functions as F
 
@@ -69,3 +71,38 @@ def test_hot_pages_from_log_files(spark, scratch_dir):
     ranked = spark.read.option("basePath", f"{run.output}/rankings").parquet(f"{run.output}/rankings/batch_id=*")
     last = ranked.agg(F.max("window_end_ms")).first()[0]
     assert last is not None and last <= 1_709_510_400_000 + 29 * 60_000  # no window that is still open
+
+
+def test_hot_pages_keep_running_until_stopped(spark, scratch_dir):
+    logs, out = os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "out")
+    os.makedirs(logs)
+
+    def arrive(hour):
+        text = "".join(f"192.0.2.1 - - 04/03/2024:{hour:02}:{m:02}:00 +0000 GET /page\n" for m in range(30))
+        with open(os.path.join(logs, f".{hour}.log"), "w") as f:
+            f.write(text)
+        os.rename(os.path.join(logs, f".{hour}.log"), os.path.join(logs, f"{hour}.log"))
+
+    def parsed_rows():
+        parts = os.path.join(out, "output", "parsed")
+        done = [d for d in os.listdir(parts) if os.path.exists(os.path.join(parts, d, "_SUCCESS"))] if os.path.isdir(parts) else []
+        return sum(spark.read.parquet(os.path.join(parts, d)).count() for d in done)
+
+    def wait_for(rows):
+        end = time.monotonic() + 120
+        while parsed_rows() < rows and time.monotonic() < end:
+            time.sleep(0.5)
+        assert parsed_rows() == rows
+
+    arrive(1)
+    job = threading.Thread(target=jobs.hot_pages_from_files, args=(spark, logs, out, "1 second"))
+    job.start()
+    try:
+        wait_for(30)
+        arrive(2)  # the job has read all there was and is still waiting
+        wait_for(60)
+        assert job.is_alive()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        job.join()

@@ -4,15 +4,17 @@
     python -m trendlens run hot_items --data /data/logs --out /results/hot_items
     python -m trendlens run hot_pages --data /data/logs --out /results/hot_pages --show 20
     python -m trendlens job hot_pages --data /data/logs --out /results/pages   # every output of the job
+    python -m trendlens job hot_items --data /data/logs --out /results/carts --behavior cart --top 10 --size-ms 7200000
 
 ``run`` writes the job's result table to ``--out``; ``job`` runs a
 parameterised job that writes all of its outputs (counts, ranking, late
-rows, rejects) below ``--out``.
+rows, rejects) below ``--out``.  Its key, filter, window and N can be set.
 """
 
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import sys
 
 from pyspark.sql import SparkSession
@@ -56,12 +58,28 @@ JOBS = {
 }
 
 FULL_JOBS = {
-    "hot_items": hot_items.ITEMS.run,
-    "hot_categories": hot_items.CATEGORIES.run,
-    "hot_pages": hot_pages.PAGES.run,
-    "sensors": sensors.run,
+    "hot_items": hot_items.ITEMS,
+    "hot_categories": hot_items.CATEGORIES,
+    "hot_pages": hot_pages.PAGES,
+    "sensors": sensors,
 }
 
+#: Parameters of the jobs above that the command line sets, with their types.
+JOB_OPTIONS = {"key": str, "behavior": str, "method": str, "size_ms": int, "slide_ms": int, "delay_ms": int,
+               "lateness_ms": int, "top": int}
+
+
+def with_options(job, options: dict):
+    """``job`` with the given parameters; a parameter that it does not have, or windows that do not fit, are errors."""
+    known = {f.name for f in dataclasses.fields(job)} if dataclasses.is_dataclass(job) else set()
+    unknown = sorted(options.keys() - known)
+    if unknown:
+        raise ValueError(f"this job has no parameter {', '.join(unknown)}")
+    job = dataclasses.replace(job, **options) if options else job
+    if "size_ms" in known and (job.slide_ms <= 0 or job.size_ms <= 0 or job.size_ms % job.slide_ms):
+        raise ValueError("the window size must be a multiple of the slide")
+    return job
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m trendlens", description=__doc__,
@@ -73,7 +91,11 @@ def main(argv: list[str] | None = None) -> int:
         cmd.add_argument("name")
         cmd.add_argument("--data", required=True, help="folder holding the raw tables")
         cmd.add_argument("--out", required=True, help="folder to write to")
-        cmd.add_argument("--show", type=int, default=0, help="also print this many result rows")
+        if name == "run":
+            cmd.add_argument("--show", type=int, default=0, help="also print this many result rows")
+        else:
+            for option, kind in JOB_OPTIONS.items():
+                cmd.add_argument(f"--{option.replace('_', '-')}", type=kind, help=f"the job's {option}")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -85,9 +107,15 @@ def main(argv: list[str] | None = None) -> int:
     table = JOBS if args.command == "run" else FULL_JOBS
     if args.name not in table:
         parser.error(f"unknown job {args.name!r}; choose from {', '.join(sorted(table))}")
+    if args.command == "job":
+        try:
+            job = with_options(table[args.name],
+                               {o: getattr(args, o) for o in JOB_OPTIONS if getattr(args, o) is not None})
+        except ValueError as error:
+            parser.error(str(error))
     spark = SparkSession.builder.appName(f"trendlens-{args.name}").getOrCreate()
     if args.command == "job":
-        table[args.name](spark, args.data, args.out)
+        job.run(spark, args.data, args.out)
         return 0
     result = table[args.name](spark, args.data)
     result.write.mode("overwrite").parquet(args.out)

@@ -268,3 +268,16 @@ def parse_sensor_reading(raw: DataFrame) -> DataFrame:
 def sensor_rejects(raw: DataFrame) -> DataFrame:
     """Sensor lines that fail parsing: ``seq, line, reason``."""
     return classify_sensor(raw).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+
+
+# ---------------------------------------------------------------- properties
+
+def json_integer(text: str, name: str) -> Column:
+    """The integer property ``name`` of a column that holds one JSON object; null for any other text.
+
+    ``from_json`` stops reading where an object ends and ignores what follows.  Text with something after its
+    object is no longer JSON once it stands inside a list or inside an outer object, so both are tried.
+    """
+    inside = F.from_json(F.concat(F.lit('{"o":'), text, F.lit("}")), f"o STRUCT<{name}: BIGINT>")["o"][name]
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{name}: BIGINT>>")
+    return F.when(inside.isNotNull() & listed.isNotNull(), inside)

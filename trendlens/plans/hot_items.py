@@ -191,7 +191,7 @@ def hot_items_events(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     events = read_table(spark, data_dir, "events")
     views = events.where((F.col("event_type") == F.lit("view")) & F.col("ts").isNotNull()).select(
-        F.from_json("props", "k BIGINT")["k"].alias("item_id"),
+        parsing.json_integer("props", "k").alias("item_id"),
         F.unix_micros(F.col("ts").cast("timestamp")).alias("t_us"))
     views = views.where(F.col("item_id").isNotNull()).select(
         "item_id", F.expr("(t_us - pmod(t_us, 1000L)) div 1000L").alias("t_ms"))

@@ -26,7 +26,7 @@ from trendlens.operators.ranking import top_n
 from trendlens.operators.sliding_ranking import sliding_top_n
 from trendlens.operators.watermark import prior_max
 from trendlens.operators.windows import sliding_counts, windows_after
-from trendlens.session import prepare
+from trendlens.session import new_work_dir, prepare
 from trendlens.sources.tables import read_table
 
 TEN_MINUTES_MS = 600_000
@@ -92,15 +92,18 @@ class HotPagesJob:
     def run(self, spark: SparkSession, data_dir: str, out_dir: str) -> None:
         """Write parsed rows, counts, late rows, ranking and rejects under ``out_dir``.
 
-        The timed requests are written once and every output reads them, so
-        the raw log is parsed a single time.
+        The classified lines are written once and every output starts from
+        them, so the raw log is parsed a single time.
         """
         prepare(spark)
-        raw = read_table(spark, data_dir, "access_log")
-        classified = parsing.classify_access_log(raw)
+        lines = parsing.classify_access_log(read_table(spark, data_dir, "access_log"))
+        path = new_work_dir(spark, "classified-log")
+        lines.write.parquet(path)
+        classified = spark.read.schema(lines.schema).parquet(path)
         classified.where(F.col("reason").isNotNull()).select("seq", "line", "reason") \
             .write.mode("overwrite").parquet(f"{out_dir}/rejects")
-        self.with_watermark(parsing.request_times(raw)).write.mode("overwrite").parquet(f"{out_dir}/parsed")
+        rows = parsing.parsed_access_log(classified).withColumn("t_ms", F.unix_millis("ts"))
+        self.with_watermark(rows).write.mode("overwrite").parquet(f"{out_dir}/parsed")
         timed = spark.read.parquet(f"{out_dir}/parsed")
         counts = self.accepted_counts(timed)
         counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
@@ -187,7 +190,7 @@ def event_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prepare(spark)
     events = read_table(spark, data_dir, "events")
-    k = F.from_json("props", "k BIGINT")["k"]
+    k = parsing.json_integer("props", "k")
     rows = events.where(F.col("ts").isNotNull()).select(
         F.col("event_id").alias("seq"), "ts", "event_type", "value", k.alias("k"),
         F.unix_seconds(F.col("ts").cast("timestamp")).alias("s"))

@@ -31,6 +31,7 @@ from trendlens.session import new_work_dir, prepare
 from trendlens.sources.log_file import log_lines
 from trendlens.sources.replay import equal_ranges, replay
 from trendlens.sources.stores import Store, write_to_store
+from trendlens.sources.streams import kafka_lines, socket_lines, text_file_lines
 from trendlens.sources.tables import read_table, stream_table
 from trendlens.streaming.late_revisions import LateRevisions
 from trendlens.streaming.ledger import BatchLedger
@@ -43,9 +44,14 @@ REPLAY_BATCHES = 10
 
 @dataclass
 class StreamRun:
-    """Folders of one streaming job: replayed source, checkpoint and outputs."""
+    """Folders of one streaming job (replayed source, checkpoint and outputs), and how long it runs.
+
+    With ``every``, such as ``"5 seconds"``, the job keeps running and starts a micro-batch that often, until
+    its query is stopped.  Without it, the job ends when its source has nothing left.
+    """
 
     root: str
+    every: str | None = None
 
     @property
     def source(self) -> str:
@@ -60,10 +66,10 @@ class StreamRun:
         return f"{self.root}/output"
 
 
-def _drain(writer) -> None:
-    """Run a stream writer until its source has nothing left, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(writer, run: StreamRun) -> None:
+    """Run a stream writer from the job's checkpoint until it is stopped, or drained if ``run`` has no interval."""
+    trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
+    writer.option("checkpointLocation", run.checkpoint).trigger(**trigger).start().awaitTermination()
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, column: str, batches: int, run: StreamRun,
@@ -111,7 +117,7 @@ def run_hot_pages_stream(spark: SparkSession, lines: DataFrame, run: StreamRun,
         ))
         classified.unpersist()
 
-    _drain(lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+    _run(lines.writeStream.foreachBatch(handle), run)
     if ended:
         topn.finish(spark)
     return topn
@@ -174,7 +180,7 @@ def run_hot_pages_revisions(spark: SparkSession, lines: DataFrame, run: StreamRu
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages.process(parsing.request_event_ms(batch).withColumn("counted", F.col("method") == F.lit("GET")), batch_id)
 
-    _drain(lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+    _run(lines.writeStream.foreachBatch(handle), run)
     if ended:
         pages.finish(spark)
     return pages
@@ -224,7 +230,7 @@ def run_hot_items_stream(spark: SparkSession, messages: DataFrame, run: StreamRu
         ))
         classified.unpersist()
 
-    _drain(messages.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+    _run(messages.writeStream.foreachBatch(handle), run)
     if ended:
         topn.finish(spark)
     return topn
@@ -298,7 +304,7 @@ def run_topic_outputs(spark: SparkSession, messages: DataFrame, run: StreamRun)
             "valid": count("typed"), "rejected": count("rejects"), "late_views": count("late"),
             "windows_closed": spark.read.parquet(path("rankings")).where("row_num = 1").count()})
 
-    _drain(messages.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+    _run(messages.writeStream.foreachBatch(handle), run)
     return ledger
 
 
@@ -321,7 +327,7 @@ def run_hot_items_changes(spark: SparkSession, messages: DataFrame, run: StreamR
     def handle(batch: DataFrame, batch_id: int) -> None:
         ranking.process(parsing.behavior_event_ms(batch).withColumn("counted", F.col("behavior") == F.lit("pv")), batch_id)
 
-    _drain(messages.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+    _run(messages.writeStream.foreachBatch(handle), run)
     return ranking
 
 
@@ -349,8 +355,7 @@ def run_word_count_stream(spark: SparkSession, lines: DataFrame, run: StreamRun)
     def handle(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{run.output}/counts/batch_id={batch_id}")
 
-    _drain(counts.writeStream.outputMode("update").foreachBatch(handle)
-           .option("checkpointLocation", run.checkpoint))
+    _run(counts.writeStream.outputMode("update").foreachBatch(handle), run)
 
 
 def latest_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -374,8 +379,8 @@ def run_sensor_selection(spark: SparkSession, lines: DataFrame, run: StreamRun,
     """Readings of one sensor, appended insert-only to a Parquet sink (exactly once via the checkpoint)."""
     readings = parsing.parse_sensor_reading(lines)
     chosen = readings.where(F.col("id") == F.lit(sensor)).select("seq", "id", "temperature")
-    _drain(chosen.writeStream.outputMode("append").format("parquet")
-           .option("path", f"{run.output}/selection").option("checkpointLocation", run.checkpoint))
+    _run(chosen.writeStream.outputMode("append").format("parquet")
+         .option("path", f"{run.output}/selection"), run)
 
 
 def append_stream(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -411,7 +416,7 @@ def run_sensor_windows_stream(spark: SparkSession, lines: DataFrame, run: Stream
     def handle(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{run.output}/windows/batch_id={batch_id}")
 
-    _drain(stats.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+    _run(stats.writeStream.outputMode("update").foreachBatch(handle), run)
 
 
 def latest_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -426,7 +431,7 @@ def run_latest_temperatures(spark: SparkSession, lines: DataFrame, run: StreamRu
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_to_store(latest_values(parsing.parse_sensor_reading(batch)), connect)
 
-    _drain(lines.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint))
+    _run(lines.writeStream.foreachBatch(handle), run)
 
 
 def run_sensor_sessions(spark: SparkSession, lines: DataFrame, run: StreamRun, gap: str = "15 seconds",
@@ -442,51 +447,58 @@ def run_sensor_sessions(spark: SparkSession, lines: DataFrame, run: StreamRun, g
     found = (readings.withWatermark("event_ts", delay).groupBy("id", F.session_window("event_ts", gap).alias("s"))
              .agg(*(c.alias(name) for name, c in reading_stats().items()))
              .select("id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), *reading_stats()))
-    _drain(found.writeStream.outputMode("append").format("parquet").option("path", f"{run.output}/sessions")
-           .option("checkpointLocation", run.checkpoint))
+    _run(found.writeStream.outputMode("append").format("parquet").option("path", f"{run.output}/sessions"), run)
 
 
 # ---------------------------------------------------------------- live sources
 
-def hot_items_from_topic(spark: SparkSession, topic: str, bootstrap_servers: str, folder: str) -> WindowedTopN:
+def hot_items_from_topic(spark: SparkSession, topic: str, bootstrap_servers: str, folder: str,
+                         every: str | None = None) -> WindowedTopN:
     """Hot items on a live behaviour topic; offsets, state and outputs live under ``folder``.
 
-    Runs until the topic has nothing new (``availableNow``); schedule it, or
-    call it in a loop, for a continuous job.  Needs the Spark Kafka connector.
+    Keeps running with a micro-batch ``every`` so often, or ends when the topic has nothing new if no
+    interval is given.  Needs the Spark Kafka connector.
     """
-    from trendlens.sources.streams import kafka_lines
-
     prepare(spark)
-    return run_hot_items_stream(spark, kafka_lines(spark, topic, bootstrap_servers, "earliest"), StreamRun(folder), ended=False)
+    messages = kafka_lines(spark, topic, bootstrap_servers, "earliest")
+    return run_hot_items_stream(spark, messages, StreamRun(folder, every), ended=False)
 
 
-def hot_pages_from_files(spark: SparkSession, log_folder: str, folder: str) -> WindowedTopN:
+def hot_pages_from_files(spark: SparkSession, log_folder: str, folder: str, every: str | None = None) -> WindowedTopN:
     """Hot pages on text log files arriving in ``log_folder``, one file per micro-batch.
 
     ``seq`` only identifies a line within its micro-batch (it is carried to
-    the late output); the watermark advances between micro-batches.
+    the late output); the watermark advances between micro-batches.  With
+    ``every``, the job keeps waiting for new files.
     """
-    from trendlens.sources.streams import text_file_lines
-
     prepare(spark)
     lines = text_file_lines(spark, log_folder, files_per_batch=1).select("line")
-    return run_hot_pages_stream(spark, lines, StreamRun(folder), ended=False)
+    return run_hot_pages_stream(spark, lines, StreamRun(folder, every), ended=False)
 
 
-def hot_pages_from_log(spark: SparkSession, path: str, folder: str) -> LateRevisions:
+def hot_pages_from_log(spark: SparkSession, path: str, folder: str, every: str | None = None) -> LateRevisions:
     """Hot pages on one growing log file, with a correction for every late request.
 
-    Each call reads the lines finished since the last one; schedule it, or call it in a loop.
+    Each call goes on with the lines finished since the last one; with ``every``, one call follows the file.
+    """
+    prepare(spark)
+    return run_hot_pages_revisions(spark, log_lines(spark, path), StreamRun(folder, every), ended=False)
+
+
+def hot_pages_from_socket(spark: SparkSession, host: str, port: int, folder: str,
+                          every: str = "5 seconds") -> WindowedTopN:
+    """Hot pages on the log lines that a TCP server sends, until the query is stopped.
+
+    A socket does not send a line twice, so lines in flight are lost if the job fails; start again with a new ``folder``.
     """
     prepare(spark)
-    return run_hot_pages_revisions(spark, log_lines(spark, path), StreamRun(folder), ended=False)
+    return run_hot_pages_stream(spark, socket_lines(spark, host, port), StreamRun(folder, every), ended=False)
 
 
 def keep_log_lines(spark: SparkSession, path: str, run: StreamRun) -> None:
     """Append the lines that a growing log file has finished since the last call to a table."""
     prepare(spark)
-    _drain(log_lines(spark, path).writeStream.format("parquet").option("path", f"{run.output}/lines")
-           .option("checkpointLocation", run.checkpoint))
+    _run(log_lines(spark, path).writeStream.format("parquet").option("path", f"{run.output}/lines"), run)
 
 
 def kept_log_lines(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -543,5 +555,5 @@ def run_count_windows_stream(spark: SparkSession, lines: DataFrame, run: StreamR
     readings = parsing.parse_sensor_reading(lines).select("id", "seq", "temperature")
     groups = readings.groupBy("id").applyInPandasWithState(
         _count_window_groups(size), COUNT_WINDOW_OUTPUT, COUNT_WINDOW_STATE, "append", GroupStateTimeout.NoTimeout)
-    _drain(groups.writeStream.outputMode("append").format("parquet")
-           .option("path", f"{run.output}/count_windows").option("checkpointLocation", run.checkpoint))
+    _run(groups.writeStream.outputMode("append").format("parquet")
+         .option("path", f"{run.output}/count_windows"), run)
