@@ -152,15 +152,20 @@ def test_bpe_round_trip(spark, texts):
 def test_vector_search(spark):
     rng = np.random.default_rng(0)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(120)]
-    rows += [(200 + i, rows[3][1]) for i in range(30)] + [(300, None), (301, [float("nan")] * 8), (302, [None] * 8)]
-    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    rows += [(200 + i, rows[3][1]) for i in range(30)]  # copies
+    rows += [(20, rows[5][1]), (20, rows[20][1]), (7, rows[7][1])]  # ids that occur again, a query's among them
+    rows += [(400, [1e6] * 8), (401, [-3e5] * 8), (402, [0.0] * 8), (403, [1.0] * 3), (404, [2.0] * 3), (420, [])]
+    odd = [(300, None), (301, [float("nan")] * 8), (302, [None] * 8), (303, [float("inf")] * 8), (None, [1.0] * 8)]
+    vectors = spark.createDataFrame(rows + odd, "id long, vector array<double>").withColumn("row", F.lit("another column"))
     found = vector_search.top_k(vectors, F.col("id") % 20 == 0, 5).collect()
-    whole = {i: np.floor(1024 * np.array(v)).astype(int) for i, v in rows[:150]}
+    whole = [(i, np.floor(1024 * np.array(v)).astype(int)) for i, v in rows]
     expected = []
-    for q in (i for i in whole if i % 20 == 0):
-        best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
-        expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    for at, (q, x) in enumerate(whole):
+        if q % 20 == 0:
+            best = sorted((-int(x @ v), i) for n, (i, v) in enumerate(whole) if n != at and len(v) == len(x))[:5]
+            expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert Counter(map(tuple, found)) == Counter(expected)
+    assert not vector_search.top_k(vectors.filter("false"), F.col("id") % 20 == 0, 5).collect()
 
 
 def test_personal_data(spark):

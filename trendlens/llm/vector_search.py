@@ -1,145 +1,148 @@
 """Exact top-k search by inner product over a vector-approximation file.
 
-Vectors are packed into blocks.  Beside its exact integer components a block
-keeps a coarse cell (one byte) per component.  A block of queries scans the
-cells first: the cell's middle, and half its width times the query's absolute
-sum, bound every inner product from above and below.  Exact vectors are then
-read in order of their upper bound until no unread one can reach the kth best
-score.  Each pair of blocks yields at most k rows a query, and the k best of
-those are chosen with a window.
-
-The work is the number of queries times the number of vectors, in blocks of
-bounded size; no task or driver holds all of either.
+The file holds one byte for each component of every vector, its cell, in blocks.
+Blocks of queries scan the cells alone: a cell's middle and half its width bound
+every inner product from above and below, and rows that cannot be among the k
+best of their block are dropped.  Exact vectors are then joined in the order of
+the upper bounds: first the k most promising rows of each query, whose worst
+score is a floor, then every row whose bound reaches that floor.  No row left
+out can change the result.
+
+The scan takes the number of queries times the number of vectors, spread over a
+square grid, so that each side is sent only to the root of the number of tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.llm.common import read_columns
+from trendlens.llm.common import free_memory, map_batches, read_columns, stored
 
 #: Components become floor(SCALE * x).
 SCALE = 1024
-#: Width of a cell in the units of the scaled components, as a power of two.
-CELL_BITS = 4
-#: Vectors in a block.
-BLOCK_ROWS = 2048
-#: Exact vectors read at a time for one query.
-READ_ROWS = 64
+#: Queries that scan a block of cells together.
+SCANNED_AT_ONCE = 256
 
-BLOCK = "width long, ids binary, exact binary"
+CELLS = "width long, rows binary, cells binary, shifts binary"
+QUERIES = "width long, asking binary, exact binary"
+BOUNDS = "query long, row long, upper double"
+SCORES = "query long, query_id long, row long, id long, score long"
 
 
-def pack(vectors: DataFrame) -> DataFrame:
-    """Blocks of up to ``BLOCK_ROWS`` scaled vectors; rows with a null or non-finite component are left out.
+def by_width(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The rows of a table (row, x) for each length of x: the length, row keys and a matrix of components."""
+    lists = table["x"].combine_chunks()
+    lengths = np.asarray(pc.list_value_length(lists)).astype(np.int64)
+    flat, first = np.asarray(lists.flatten()), np.cumsum(lengths) - lengths
+    for width in np.unique(lengths).tolist():
+        own = np.flatnonzero(lengths == width)
+        yield width, np.asarray(table["row"])[own], flat[first[own][:, None] + np.arange(width)]
 
-    All vectors are expected to have one length; a block holds vectors of one length only, and
-    vectors of different lengths are never compared.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
-
-        def block(width: int) -> pa.RecordBatch:
-            rows = held.pop(width)
-            ids = np.concatenate([r[0] for r in rows])
-            exact = np.concatenate([r[1] for r in rows])
-            return pa.RecordBatch.from_arrays([pa.array([width], pa.int64()), pa.array([ids.tobytes()]),
-                                               pa.array([exact.tobytes()])], names=["width", "ids", "exact"])
-
-        for batch in batches:
-            lists = batch.column(1)
-            lengths = np.diff(np.asarray(lists.offsets))
-            flat = np.asarray(lists.flatten().cast(pa.float64()))
-            first = np.concatenate([[0], np.cumsum(lengths)])
-            for width in np.unique(lengths).tolist():
-                own = np.flatnonzero(lengths == width)
-                x = flat[first[own][:, None] + np.arange(width)]
-                rows = held.setdefault(width, [])
-                rows.append((np.asarray(batch.column(0))[own], np.floor(SCALE * x).astype(np.int64)))
-                if sum(len(r[0]) for r in rows) >= BLOCK_ROWS:
-                    yield block(width)
-        for width in list(held):
-            yield block(width)
 
-    whole = F.col("vector").isNotNull() & F.col("id").isNotNull() & F.forall(
-        "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.filter(whole).mapInArrow(run, BLOCK)
+def cells(exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One byte for each component, and for each vector the number of low bits that its cells leave out."""
+    largest = np.maximum(exact, ~exact).max(axis=1, initial=0)
+    shifts = np.maximum(np.frexp(largest.astype(np.float64))[1] - 7, 0).astype(np.int8)
+    return (exact >> shifts[:, None]).astype(np.int8), shifts
+
 
+def cell_block(table: pa.Table) -> pa.Table:
+    found = [(width, rows.tobytes(), *(a.tobytes() for a in cells(exact))) for width, rows, exact in by_width(table)]
+    return pa.table([pa.array(c) for c in zip(*found)], names=["width", "rows", "cells", "shifts"])
 
-def cells(exact: np.ndarray) -> np.ndarray:
-    """The cell of every component: one byte each for values within +-2048, more for larger ones."""
-    found = exact >> CELL_BITS
-    small = not found.size or np.abs(found).max() < 128
-    return found.astype(np.int8 if small else np.int64)
 
+def query_block(table: pa.Table) -> pa.Table:
+    found = [(width, rows.tobytes(), exact.tobytes()) for width, rows, exact in by_width(table)]
+    return pa.table([pa.array(c) for c in zip(*found)], names=["width", "asking", "exact"])
 
-def block_top(queries: np.ndarray, query_ids: np.ndarray, exact: np.ndarray, ids: np.ndarray,
-              k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its best rows of one block: query position, ids and scores, ties to the smaller id."""
-    order = np.argsort(ids, kind="stable")
-    exact, ids = exact[order], ids[order]
-    width = 1 << CELL_BITS
-    # A component lies between its cell's lower edge and that plus width - 1.
-    middle = cells(exact).astype(np.float64) * width + (width - 1) / 2
-    reach = np.abs(queries).sum(axis=1) * (width - 1) / 2 + 1
+
+def bounds(queries: np.ndarray, cell: np.ndarray, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower and upper bound of every inner product of a query with a vector known by its cells."""
+    step = np.ldexp(1.0, shifts.astype(np.int64))
+    half = (step - 1) / 2
+    middle = cell * step[:, None] + half[:, None]
     near = queries.astype(np.float64) @ middle.T
-    for q in range(len(queries)):
-        others = ids != query_ids[q]
-        bound = np.where(others, near[q], -np.inf)
-        n = int(others.sum())
-        if not n:
-            continue
-        sure = np.partition(bound, len(bound) - min(k, n))[len(bound) - min(k, n)] - reach[q]
-        rows = np.flatnonzero(others & (near[q] + reach[q] >= sure))
-        rows = rows[np.argsort(-near[q][rows], kind="stable")]
-        best_rows, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for at in range(0, len(rows), READ_ROWS):
-            if len(best) >= k and near[q][rows[at]] + reach[q] < best[-1]:
-                break
-            read = rows[at:at + READ_ROWS]
-            best_rows = np.concatenate([best_rows, read])
-            best = np.concatenate([best, exact[read] @ queries[q]])
-            keep = np.lexsort((best_rows, -best))[:k]
-            best_rows, best = best_rows[keep], best[keep]
-        yield q, ids[best_rows], best
+    # The last term is far above the rounding of the product.
+    reach = np.abs(queries.astype(np.float64)).sum(axis=1)[:, None] * (half + step * 2.0 ** -33)
+    return near - reach, near + reach
+
+
+def scan(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Rows that may be among the ``k`` best of their block for a query, from pairs of blocks."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            pair = batch.slice(i, 1).to_pylist()[0]
+            rows, asking = (np.frombuffer(pair[c], np.int64) for c in ("rows", "asking"))
+            cell = np.frombuffer(pair["cells"], np.int8).reshape(len(rows), -1)
+            shifts = np.frombuffer(pair["shifts"], np.int8)
+            exact = np.frombuffer(pair["exact"], np.int64).reshape(len(asking), -1)
+            for at in range(0, len(asking), SCANNED_AT_ONCE):
+                some = asking[at:at + SCANNED_AT_ONCE]
+                lower, upper = bounds(exact[at:at + SCANNED_AT_ONCE], cell, shifts)
+                own = some[:, None] == rows
+                lower[own] = -np.inf
+                place = max(len(rows) - k, 0)
+                sure = np.partition(lower, place, axis=1)[:, place]
+                q, r = np.nonzero((upper >= sure[:, None]) & ~own)
+                yield pa.RecordBatch.from_arrays([pa.array(some[q]), pa.array(rows[r]), pa.array(upper[q, r])],
+                                                 names=["query", "row", "upper"])
+    free_memory()
+
+
+def inner_products(table: pa.Table) -> pa.Table:
+    """The exact score of each pair of vectors ``q`` and ``x`` of one length."""
+    q, x = (table[c].combine_chunks() for c in ("q", "x"))
+    sums = np.concatenate([[0], np.cumsum(np.asarray(q.flatten()) * np.asarray(x.flatten()))]).astype(np.int64)
+    ends = np.cumsum(np.asarray(pc.list_value_length(q)).astype(np.int64))
+    score = sums[ends] - sums[np.concatenate([[0], ends[:-1]])]
+    return table.select(["query", "query_id", "row", "id"]).append_column("score", pa.array(score))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The ``k`` largest inner products of each query with all other rows.
 
     ``vectors`` has id and vector; rows for which ``is_query`` holds are the
-    queries.  Rows that repeat an id count as one vector's copies: none is
-    compared with a query of the same id.  Returns query_id, rank, id and
-    score, ties to the smaller id.
+    queries.  Every row counts for itself, also where ids repeat: a query is
+    compared with all rows but its own.  Rows with a null id, a null vector or
+    a null or non-finite component take no part, and vectors of different
+    lengths are never compared.  Returns query_id, rank, id and score, ties to
+    the smaller id; an id that is a query twice has two rankings.
     """
-    # Every block of vectors meets every block of queries: the queries go to each share of the vectors.
-    shares = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    data = pack(vectors).withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)))
-    asked = pack(vectors.filter(is_query)).select(
-        "width", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share"),
-        F.col("ids").alias("query_ids"), F.col("exact").alias("queries"))
-    pairs = data.join(asked, ["width", "share"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
-                exact = np.frombuffer(row["exact"], np.int64).reshape(len(ids), -1)
-                queries = np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), -1)
-                found = [(np.full(len(i), query_ids[q]), i, s)
-                         for q, i, s in block_top(queries, query_ids, exact, ids, k)]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
-                                                     names=["query_id", "id", "score"])
-
-    found = pairs.mapInArrow(run, "query_id long, id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    whole = F.col("vector").isNotNull() & F.col("id").isNotNull() & F.forall(
+        "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    exact = stored(vectors.filter(whole).select(
+        F.monotonically_increasing_id().alias("row"), F.col("id").cast("long").alias("id"), is_query.alias("asks"),
+        F.transform("vector", lambda x: F.floor(x.cast("double") * SCALE)).alias("x")), "exact-vectors")
+    file = stored(map_batches(exact.select("row", "x"), cell_block, CELLS), "vector-cells")
+    asked = exact.filter("asks")
+
+    side = math.isqrt(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1) + 1
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+    pairs = file.withColumn("down", F.pmod(F.xxhash64("rows"), F.lit(side)).cast("int")).withColumn("across", everywhere).join(
+        map_batches(asked.select("row", "x"), query_block, QUERIES)
+        .withColumn("across", F.pmod(F.xxhash64("asking"), F.lit(side)).cast("int")).withColumn("down", everywhere),
+        ["width", "down", "across"])
+    found = stored(pairs.mapInArrow(lambda batches: scan(batches, k), BOUNDS), "score-bounds")
+
+    def scores(rows: DataFrame) -> DataFrame:
+        queries = asked.select(F.col("row").alias("query"), F.col("id").alias("query_id"), F.col("x").alias("q"))
+        pairs = rows.select("query", "row").join(exact.select("row", "id", "x"), "row").join(queries, "query")
+        return map_batches(pairs, inner_products, SCORES)
+
+    promising = Window.partitionBy("query").orderBy(F.desc("upper"), "row")
+    first = found.withColumn("place", F.row_number().over(promising)).filter(F.col("place") <= k)
+    floors = scores(first).groupBy("query").agg(F.min("score").alias("floor"))
+    # With fewer than k rows in all, the floor is the smallest score there is, and no row lies below it.
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "id", "row")
+    return (scores(found.join(floors, "query").filter(F.col("upper") >= F.col("floor")))
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))
 
 
