@@ -209,6 +209,14 @@ def test_words_before_an_identifier_may_hold_another(spark):
     assert [text[s["start"]:s["end"]] for s in found[99]["spans"]] == ["user5@example.com", "555-7777"]
 
 
+def test_words_before_an_identifier_may_be_long(spark):
+    # Made-up addresses after a link of more than a hundred characters.
+    link = "https://example.com/" + "people/" * 15
+    rows = [(i, f"note {i} see {link} user{i}@example.com thanks") for i in range(9)] + [(99, f"see {link} user7777-local thanks")]
+    found = {r["doc_id"]: r for r in personal_data.find(frame(spark, rows)).collect()}
+    assert [rows[9][1][s["start"]:s["end"]] for s in found[99]["spans"]] == ["user7777-local"]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     lexicon = {"en": "the and with that from house thing water".split(), "de": "der und mit dass aus haus ding wasser".split()}

@@ -35,6 +35,10 @@ NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "card": r"[0-9](?:
 GROUP = r"(?![0-9]++\.[0-9]++\.[0-9]++\.[0-9])[0-9][0-9()./-]*+(?![^\s\pL0-9@]*+[\pL0-9@])"
 #: Digit groups with spaces between them, or else a word with a digit or an at sign.
 IDENTIFIER = rf"(?<!\S)(?:[^\s\pL0-9@]*+{GROUP}(?:\x20++\(?+{GROUP})*+|[^\s0-9@]*+[0-9@]\S*+)"
+#: The two words before the end of a text, where another word or part of one may follow them.
+TWO_WORDS = r"(?<!\S)(\S++\s++\S++)\s++\S*+$"
+#: Characters before a match that mostly hold two whole words; where they don't, all text back to earlier matches is kept.
+NEAR = 60
 #: Marks before an identifier that do not belong to it; an area code keeps its brackets.
 LEAD = r"^(?:(?!\([0-9]+\))[^\pL\pN+])+"
 #: Least score of a pattern whose instances all count as identifiers: a clear majority of them is known.
@@ -65,10 +69,15 @@ def sums_before(lengths: Column) -> Column:
                                            + total(F.slice(lengths, block(i) * BLOCK + 1, i % BLOCK))))
 
 
+def context(lead: Column) -> Column:
+    """The end of ``lead``, with its last two words whole."""
+    return let(F.right(lead, F.lit(NEAR)), lambda end: F.when(end.rlike(r"\s\S+\s+\S+\s+\S*$"), end).otherwise(lead))
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """All matches from left to right: value, start, end, and up to 60 characters before each.
+    """All matches from left to right: value, start, end, and text before each that ends with two whole words.
 
-    Those characters reach back over up to two earlier matches.
+    That text reaches back over up to two earlier matches, however long the words are.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found,
@@ -82,7 +91,7 @@ def matches(text: Column, pattern: str) -> Column:
             start = before + F.char_length(part(i, "gap"))
             lead = F.concat(part(i - 2, "value"), part(i - 1, "gap"), part(i - 1, "value"), part(i, "gap"))
             return F.struct(part(i, "value").alias("value"), start.alias("start"),
-                            (start + F.char_length(part(i, "value"))).alias("end"), F.right(lead, F.lit(60)).alias("before"))
+                            (start + F.char_length(part(i, "value"))).alias("end"), context(lead).alias("before"))
 
         return let(lengths, lambda n: F.transform(sums_before(n), place))
 
@@ -162,7 +171,7 @@ def instances(texts: DataFrame) -> DataFrame:
     found = texts.filter(F.col("text").rlike("[0-9@]")).select("key", F.explode(F.concat(
         "seeds", F.transform(unseen, lambda m: instance(m, F.lit(None))))).alias("m"))
     found = found.select(
-        "key", F.regexp_replace(F.lower(F.regexp_extract("m.before", r"(\S+\s+\S+)\s+\S*$", 1)), "[0-9]", "0").alias("pattern"),
+        "key", F.regexp_replace(F.lower(F.regexp_extract("m.before", TWO_WORDS, 1)), "[0-9]", "0").alias("pattern"),
         F.col("m.value").alias("instance"), "m.start", "m.end", "m.kind")
     return found.filter((F.col("pattern") != "") & ((F.char_length(digits(F.col("instance"))) >= 4)
                                                     | F.contains("instance", F.lit("@"))))
