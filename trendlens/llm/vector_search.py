@@ -1,12 +1,13 @@
 """Exact top-k search by inner product over a vector-approximation file.
 
-The file holds one byte for each component of every vector, its cell, in blocks.
+The file holds one byte for each component of a vector, its cell, in blocks.
 Blocks of queries scan the cells alone: a cell's middle and half its width bound
 every inner product from above and below, and rows that cannot be among the k
 best of their block are dropped.  Exact vectors are then joined in the order of
 the upper bounds: first the k most promising rows of each query, whose worst
 score is a floor, then every row whose bound reaches that floor.  No row left
-out can change the result.
+out can change the result.  Of many equal vectors the file holds only the k + 1
+with the smallest ids, as ties go to those.
 
 The scan takes the number of queries times the number of vectors, spread over a
 square grid, so that each side is sent only to the root of the number of tasks.
@@ -120,7 +121,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     exact = stored(vectors.filter(whole).select(
         F.monotonically_increasing_id().alias("row"), F.col("id").cast("long").alias("id"), is_query.alias("asks"),
         F.transform("vector", lambda x: F.floor(x.cast("double") * SCALE)).alias("x")), "exact-vectors")
-    file = stored(map_batches(exact.select("row", "x"), cell_block, CELLS), "vector-cells")
+    # Of equal vectors only the first by id can be among the k best, and a query itself may be one of them.
+    copies = Window.partitionBy("x").orderBy("id", "row")
+    able = exact.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
+    file = stored(map_batches(able.select("row", "x"), cell_block, CELLS), "vector-cells")
     asked = exact.filter("asks")
 
     side = math.isqrt(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1) + 1
