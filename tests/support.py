@@ -9,8 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["behavior_log", "access_log", "sensor_log", "text_lines", "side_lines", "events", "documents",
-          "region", "orders"]
+TABLES = ["behavior_log", "access_log", "sensor_log", "order_log", "text_lines", "side_lines", "events",
+          "documents", "region", "orders"]
 
 
 def data_dir(scale: str) -> str:

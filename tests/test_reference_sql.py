@@ -4,7 +4,7 @@ import pytest
 
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
 from trendlens.plans import behavior_sql, behavior_studies, history, hot_items, hot_pages
-from trendlens.plans import pages_sql, relational, sensor_sql, sensors, text, text_sql
+from trendlens.plans import order_sql, orders, page_paths, pages_sql, relational, sensor_sql, sensors, text, text_sql
 
 CASES = [
     (hot_items.parse_user_behavior, behavior_sql.PARSE_USER_BEHAVIOR_SQL),
@@ -33,6 +33,10 @@ CASES = [
     (behavior_studies.rising_items, behavior_sql.RISING_ITEMS_SQL),
     (behavior_studies.arrival_delays, behavior_sql.ARRIVAL_DELAYS_SQL),
     (history.behavior_history, behavior_sql.BEHAVIOR_HISTORY_SQL),
+    (behavior_studies.also_viewed, order_sql.ALSO_VIEWED_SQL),
+    (orders.parse_order_event, order_sql.PARSE_ORDER_EVENT_SQL),
+    (orders.order_last_view, order_sql.ORDER_LAST_VIEW_SQL),
+    (orders.visit_funnel, order_sql.VISIT_FUNNEL_SQL),
     (hot_pages.parse_access_log, pages_sql.PARSE_ACCESS_LOG_SQL),
     (hot_pages.filter_get_requests, pages_sql.FILTER_GET_REQUESTS_SQL),
     (hot_pages.page_window_counts, pages_sql.PAGE_WINDOW_COUNTS_SQL),
@@ -42,6 +46,7 @@ CASES = [
     (hot_pages.late_side_output, pages_sql.LATE_SIDE_OUTPUT_SQL),
     (hot_pages.watermark_bounded, pages_sql.WATERMARK_BOUNDED_SQL),
     (hot_pages.ranking_report_pages, pages_sql.RANKING_REPORT_PAGES_SQL),
+    (page_paths.page_paths, order_sql.PAGE_PATHS_SQL),
     (hot_pages.hot_pages_events, pages_sql.HOT_PAGES_EVENTS_SQL),
     (sensors.parse_sensor_reading, sensor_sql.PARSE_SENSOR_READING_SQL),
     (sensors.sensor_select_sql, sensor_sql.SENSOR_SELECT_SQL),
@@ -78,6 +83,7 @@ def test_rejects_partition_the_input(spark, scale):
         (hot_items.parse_user_behavior, hot_items.behavior_rejects, "behavior_log", "msg_id"),
         (hot_pages.parse_access_log, hot_pages.access_log_rejects, "access_log", "seq"),
         (sensors.parse_sensor_reading, sensors.sensor_rejects, "sensor_log", "seq"),
+        (orders.parse_order_event, orders.order_rejects, "order_log", "seq"),
     ]:
         good = {r[0] for r in parsed(spark, folder).select(key).collect()}
         bad_rows = rejected(spark, folder).collect()

@@ -19,7 +19,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from trendlens.plans import hot_items, hot_pages, relational, sensors, text
+from trendlens.plans import behavior_studies, hot_items, hot_pages, orders, page_paths, relational, sensors, text
 from trendlens.streaming import jobs as streams
 
 JOBS = {
@@ -35,6 +35,12 @@ JOBS = {
     "unique_visitors_per_hour": hot_items.unique_visitors_per_hour,
     "ranking_report_items": hot_items.ranking_report_items,
     "behavior_rejects": hot_items.behavior_rejects,
+    "also_viewed": behavior_studies.also_viewed,
+    "order_last_view": orders.order_last_view,
+    "visit_funnel": orders.visit_funnel,
+    "order_rejects": orders.order_rejects,
+    "order_timeouts": streams.order_timeouts,
+    "page_paths": page_paths.page_paths,
     "hot_pages": hot_pages.hot_pages,
     "hot_pages_approx": hot_pages.hot_pages_approx,
     "page_window_counts": hot_pages.page_window_counts,
@@ -62,6 +68,7 @@ FULL_JOBS = {
     "hot_categories": hot_items.CATEGORIES,
     "hot_pages": hot_pages.PAGES,
     "sensors": sensors,
+    "orders": orders,
 }
 
 #: Parameters of the jobs above that the command line sets, with their types.

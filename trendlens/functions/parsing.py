@@ -35,6 +35,7 @@ _INT = _PAD + "[+-]?[0-9]{1,9}" + _PAD
 SURELY_VALID_BEHAVIOR = "(?s)\\A" + ",".join([_LONG, _LONG, _INT, "[^,]*", _LONG]) + "(,.*)?\\z"
 SURELY_VALID_ACCESS = ("(?s)\\A[^ ]* [^ ]* [^ ]* (0[1-9]|1[0-9]|2[0-8])/(0[1-9]|1[0-2])/[1-9][0-9]{3}:"
                        "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [^ ]* [^ ]* .*\\z")
+SURELY_VALID_ORDER = "(?s)\\A" + ",".join([_LONG, _LONG, _LONG, "[^,]*", _LONG]) + ",(" + _LONG + ")?(,.*)?\\z"
 SURELY_VALID_SENSOR = "(?s)\\A[^,]*," + _LONG + "," + _PAD + "[+-]?[0-9]{1,15}(\\.[0-9]{1,15})?" + _PAD + "(,.*)?\\z"
 
 
@@ -270,6 +271,54 @@ def sensor_rejects(raw: DataFrame) -> DataFrame:
     return classify_sensor(raw).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
 
 
+# --------------------------------------------------------------------------
+# Order events: order_id,user_id,item_id,event,ts_s,due_s
+# --------------------------------------------------------------------------
+
+def classify_order(raw: DataFrame) -> DataFrame:
+    """Typed order fields plus ``reason`` (null when the line is valid).
+
+    Split on every comma keeping empty fields; at least six fields.  Fields 0,
+    1, 2 and 4 must be 64-bit integers after trimming; so must field 5, the
+    payment deadline, unless nothing is left of it (null then).  The event is
+    kept exactly as written.  Fields after the sixth are ignored.
+    """
+    fields = F.split(F.col("line"), ",", -1)
+    parts = raw.select(
+        "*",
+        F.size(fields).alias("_n"),
+        integer_or_null(_field(fields, 0)).alias("order_id"),
+        integer_or_null(_field(fields, 1)).alias("user_id"),
+        integer_or_null(_field(fields, 2)).alias("item_id"),
+        _field(fields, 3).alias("event"),
+        integer_or_null(_field(fields, 4)).alias("ts_s"),
+        integer_or_null(_field(fields, 5)).alias("due_s"),
+        (_trimmed(_field(fields, 5)) == "").alias("_no_deadline"),
+    )
+    reason = _first_failure(
+        (F.col("line").isNull(), "null line"),
+        (F.col("_n") < 6, "fewer than 6 fields"),
+        (F.col("order_id").isNull(), "order_id is not a 64-bit integer"),
+        (F.col("user_id").isNull(), "user_id is not a 64-bit integer"),
+        (F.col("item_id").isNull(), "item_id is not a 64-bit integer"),
+        (F.col("ts_s").isNull(), "timestamp is not a 64-bit integer"),
+        (F.col("due_s").isNull() & ~F.col("_no_deadline"), "deadline is not a 64-bit integer"),
+    )
+    return parts.withColumn("reason", reason).drop("_n", "_no_deadline")
+
+
+def parse_order_event(raw: DataFrame) -> DataFrame:
+    """``seq, recv_ts, order_id, user_id, item_id, event, ts_s, due_s`` of valid order events."""
+    classified = classify_order(raw)
+    return classified.where(is_valid(classified, SURELY_VALID_ORDER)).select(
+        "seq", "recv_ts", "order_id", "user_id", "item_id", "event", "ts_s", "due_s")
+
+
+def order_rejects(raw: DataFrame) -> DataFrame:
+    """Order lines that fail parsing: ``seq, line, reason``."""
+    return classify_order(raw).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+
+
 # ---------------------------------------------------------------- properties
 
 def json_integer(text: str, name: str) -> Column:

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from trendlens.operators.watermark import plan_blocks
 
 
-def sessions(rows: DataFrame, key: str, t_col: str, gap: int, aggs: dict[str, Column],
-             tie_breaker: str | None = None, rows_per_block: int = 2_000_000) -> DataFrame:
-    """``key, session_start_t, session_last_t, *aggs`` per session.
+def number_sessions(rows: DataFrame, key: str, t_col: str, gap: int, tie_breaker: str | None = None,
+                    rows_per_block: int = 2_000_000) -> DataFrame:
+    """``rows`` with ``_session``, which tells the sessions of one key apart.
 
     ``t_col`` is an integer time; rows at most ``gap`` apart (equal times
     included) belong to one session.  ``tie_breaker`` orders rows with equal
@@ -44,8 +44,10 @@ def sessions(rows: DataFrame, key: str, t_col: str, gap: int, aggs: dict[str, Co
 
     in_block = Window.partitionBy(key, "_block").orderBy(*order)
     prev = F.coalesce(F.lag(t_col).over(in_block), F.col("_prev_block_last"))
+    # No difference: there is no previous row, or it is further away than 64 bits can say.
+    starts_here = F.coalesce(F.try_subtract(F.col(t_col), prev) > F.lit(gap), F.lit(True))
     marked = (blocked.join(ends.select(key, "_block", "_prev_block_last"), [key, "_block"])
-              .withColumn("_start", (prev.isNull() | (F.col(t_col) - prev > F.lit(gap))).cast("int")))
+              .withColumn("_start", starts_here.cast("int")))
     numbered = marked.withColumn("_local_no", F.sum("_start").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
 
     starts = marked.groupBy(key, "_block").agg(F.sum("_start").alias("_starts"))
@@ -53,6 +55,12 @@ def sessions(rows: DataFrame, key: str, t_col: str, gap: int, aggs: dict[str, Co
     offsets = starts.select(key, "_block", F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_offset"))
 
     with_no = numbered.join(offsets, [key, "_block"]).withColumn("_session", F.col("_offset") + F.col("_local_no"))
-    return with_no.groupBy(key, "_session").agg(
+    return with_no.select(*rows.columns, "_session")
+
+
+def sessions(rows: DataFrame, key: str, t_col: str, gap: int, aggs: dict[str, Column],
+             tie_breaker: str | None = None, rows_per_block: int = 2_000_000) -> DataFrame:
+    """``key, session_start_t, session_last_t, *aggs`` per session (see :func:`number_sessions`)."""
+    return number_sessions(rows, key, t_col, gap, tie_breaker, rows_per_block).groupBy(key, "_session").agg(
         F.min(t_col).alias("session_start_t"), F.max(t_col).alias("session_last_t"),
         *[c.alias(name) for name, c in aggs.items()]).drop("_session")

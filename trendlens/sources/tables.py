@@ -31,6 +31,12 @@ SENSOR_LOG = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+ORDER_LOG = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("recv_ts", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+])
+
 TEXT_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("line", T.StringType()),
@@ -62,6 +68,7 @@ SCHEMAS = {
     "behavior_log": BEHAVIOR_LOG,
     "access_log": ACCESS_LOG,
     "sensor_log": SENSOR_LOG,
+    "order_log": ORDER_LOG,
     "text_lines": TEXT_LINES,
     "side_lines": SIDE_LINES,
     "events": EVENTS,

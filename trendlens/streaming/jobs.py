@@ -33,6 +33,7 @@ from trendlens.sources.replay import equal_ranges, replay
 from trendlens.sources.stores import Store, write_to_store
 from trendlens.sources.streams import kafka_lines, socket_lines, text_file_lines
 from trendlens.sources.tables import read_table, stream_table
+from trendlens.streaming.deadlines import Deadlines
 from trendlens.streaming.late_revisions import LateRevisions
 from trendlens.streaming.ledger import BatchLedger
 from trendlens.streaming.ranking_changes import RankingChanges
@@ -264,18 +265,18 @@ def hot_items_by_restart(spark: SparkSession, data_dir: str, hours: int = 4) ->
         "window_end_ms", "item_id", "cnt", "row_num", published.alias("restart_point"))
 
 
-def _replay_by_arrival(spark: SparkSession, data_dir: str, hours: int, run: StreamRun,
-                       job: Callable[[DataFrame], object]) -> Column:
-    """Run ``job`` on the behaviour topic, one micro-batch for each ``hours`` of arrival time that hold messages.
+def _replay_by_arrival(spark: SparkSession, data_dir: str, hours: int, run: StreamRun, job: Callable[[DataFrame], object],
+                       table: str = "behavior_log", arrival: str = "ingest_ts") -> Column:
+    """Run ``job`` on a topic, one micro-batch for each ``hours`` of arrival time that hold messages.
 
     Returns the end of a micro-batch's time as an expression of ``batch_id``.
     """
-    raw, width = read_table(spark, data_dir, "behavior_log"), hours * 3600
-    last = (floor_div("unix_seconds(ingest_ts)", width) + 1) * width
+    raw, width = read_table(spark, data_dir, table), hours * 3600
+    last = (floor_div(f"unix_seconds({arrival})", width) + 1) * width
     ends = sorted(r[0] for r in raw.select(last).distinct().collect())
     time = lambda seconds: F.timestamp_seconds(F.lit(seconds))
-    replay(raw, run.source, "ingest_ts", [(time(end - width), time(end)) for end in ends],
-           lambda: job(stream_table(spark, run.source, "behavior_log", files_per_batch=None)))
+    replay(raw, run.source, arrival, [(time(end - width), time(end)) for end in ends],
+           lambda: job(stream_table(spark, run.source, table, files_per_batch=None)))
     return F.get(F.array(*map(time, ends)), F.col("batch_id")) if ends else F.lit(None).cast("timestamp")
 
 
@@ -345,6 +346,39 @@ def hot_items_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.timestamp_millis("window_end_ms").alias("window_end"), "cnt", "row_num")
 
 
+# ---------------------------------------------------------------- orders
+
+def run_order_deadlines(spark: SparkSession, messages: DataFrame, run: StreamRun,
+                        remember_s: int | None = None) -> Deadlines:
+    """Raise an alert for every order that is neither paid nor cancelled by its deadline, until the stream is drained.
+
+    Orders that arrive after their deadline has passed, and invalid lines, have their own outputs.
+    """
+    deadlines = Deadlines(run.output, remember_s=remember_s)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        classified = parsing.classify_order(batch).persist()
+        classified.where(F.col("reason").isNotNull()).select("seq", "line", "reason").write.mode("overwrite").parquet(
+            f"{run.output}/rejects/batch_id={batch_id}")
+        deadlines.process(classified.where(F.col("reason").isNull()).drop("line", "reason"), batch_id)
+        classified.unpersist()
+
+    _run(messages.writeStream.foreachBatch(handle), run)
+    return deadlines
+
+
+def order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders neither paid nor cancelled by their deadline, with the end of the hour of arrival that raised the alert.
+
+    The job stops after every hour of arrival time and resumes from its checkpoint.
+    """
+    prepare(spark)
+    run = StreamRun(new_work_dir(spark, "order-deadlines"))
+    batch_end = _replay_by_arrival(spark, data_dir, 1, run, lambda messages: run_order_deadlines(spark, messages, run),
+                                   "order_log", "recv_ts")
+    return Deadlines(run.output).alerts(spark).select("order_id", "due_s", batch_end.alias("raised_at"))
+
+
 # ---------------------------------------------------------------- word counts
 
 def run_word_count_stream(spark: SparkSession, lines: DataFrame, run: StreamRun) -> None:

@@ -6,6 +6,7 @@ micro-batches only.
 """
 
 from trendlens.plans.behavior_sql import PARSED_BEHAVIOR_CTE
+from trendlens.plans.order_sql import PARSED_ORDERS_CTE
 from trendlens.plans.pages_sql import PAGE_PAIRS_CTE, PARSED_ACCESS_CTE
 from trendlens.plans.text_sql import WORD_COUNT_SQL
 
@@ -178,3 +179,21 @@ WHERE n >= 3 AND id = 'probe-core-1'
   AND (regexp_full_match(v_txt, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') OR v_txt = 'NaN')
   AND TRY_CAST(v_txt AS DOUBLE) IS NOT NULL
 """
+
+# Micro-batches are the order events of an hour of arrival time.  Each deadline is judged at the end of the first one,
+# from its own on, by which an event at or past the deadline has arrived.
+ORDER_TIMEOUTS_SQL = f"""
+WITH {PARSED_ORDERS_CTE}, batched AS (
+  SELECT *, (CAST(floor(epoch(recv_ts) / 3600) AS BIGINT) + 1) * 3600 AS b FROM order_events
+), clock AS (
+  SELECT b, max(max(ts_s)) OVER (ORDER BY b) AS m FROM batched GROUP BY b
+), opened AS (
+  SELECT order_id, due_s, min(b) AS b FROM batched WHERE event = 'create' AND due_s IS NOT NULL GROUP BY order_id, due_s
+), judged AS (
+  SELECT o.order_id, o.due_s, min(c.b) AS raised FROM opened o JOIN clock c ON c.b >= o.b AND c.m >= o.due_s
+  WHERE NOT EXISTS (SELECT 1 FROM clock e WHERE e.b < o.b AND e.m >= o.due_s) GROUP BY o.order_id, o.due_s
+)
+SELECT order_id, due_s, make_timestamp(raised * 1000000) AS raised_at FROM judged j
+WHERE NOT EXISTS (SELECT 1 FROM batched s WHERE s.order_id = j.order_id AND s.event IN ('pay', 'cancel')
+                  AND s.ts_s <= j.due_s AND s.b <= j.raised)
+"""
