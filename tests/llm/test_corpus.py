@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,20 @@ def test_repeated_bytes(spark, texts):
     assert Counter(found) == Counter(expected)
 
 
+@pytest.mark.parametrize("unit", ["-", "- ", "=-+"])
+def test_rulers_send_few_suffixes(spark, unit):
+    """However long a repeated pattern runs on, a block sends its few distinct suffixes once, and all of it goes."""
+    sizes = []
+    for length in (3_000, 300_000):
+        table = pa.table({"block": [0], "doc_id": [1], "text": [unit * length]})
+        anchors = repeated_bytes.repeated_anchors(repeated_bytes.ask_anchors(table, 4))
+        sizes.append(repeated_bytes.ask_suffixes(table, anchors, 4).nbytes)
+    assert sizes[0] == sizes[1] < 5_000
+    rulers = frame(spark, [(i, f"{i} begins " + unit * 700 + f" ends {i}") for i in range(40)])
+    kept = repeated_bytes.without_repeated_bytes(rulers).collect()
+    assert all(unit.encode() * 3 not in bytes(r.kept) and r.n_spans == 1 for r in kept)
+
+
 def test_merge_equals_sorting():
     rng = random.Random(3)
     lists = [sorted(bytes(rng.choices(b"ab", k=rng.randrange(9))) for _ in range(rng.randrange(1, 30))) for _ in range(7)]

@@ -8,8 +8,9 @@ every hundred bytes.
 
 1. Blocks exchange the hashes of their anchors; suffixes whose anchor occurs
    once are settled.
-2. Each block sorts the other suffixes and sends them front-coded: only what
-   differs from the one before.  A range of anchors merges the sorted runs of
+2. Each block keeps the places of suffixes that it has several times: all their
+   windows are repeated.  It sorts the distinct ones and sends them front-coded, only
+   what differs from the one before, so a run of one byte is a single suffix.  A range of anchors merges the sorted runs of
    all blocks with a loser tree that carries the length of the common prefix
    with the last output, so no known prefix is compared again, and equal
    suffixes fall together.
@@ -198,9 +199,11 @@ def merge(runs: list[Run]) -> Iterator[tuple[int, int, bytes, int]]:
 
 
 def ask_suffixes(table: pa.Table, answer: pa.Table, ranges: int) -> pa.Table:
-    """The block's suffixes with repeated anchors, sorted and front-coded, by range of the anchor.
+    """The block's distinct suffixes with repeated anchors, sorted and front-coded, by range of the anchor.
 
-    A suffix begins with its anchor's hash, so that suffixes of one anchor stay together.
+    A suffix begins with its anchor's hash, so that suffixes of one anchor stay
+    together.  The places of suffixes that the block has several times travel
+    in a row of their own, with a negative range that no other block uses.
     """
     if not table.num_rows or not answer.num_rows:
         return rows(ASKED, [], [], [])
@@ -208,32 +211,48 @@ def ask_suffixes(table: pa.Table, answer: pa.Table, ranges: int) -> pa.Table:
     repeated = np.sort(np.concatenate([unpack(p, 1)[0] for p in answer["packed"].to_pylist()]))
     key = own.key & ~np.uint64(1)
     chosen = np.flatnonzero(repeated[np.minimum(np.searchsorted(repeated, key), len(repeated) - 1)] == key)
-    chosen = chosen[np.argsort(key[chosen], kind="stable")]
-    text = own.data.tobytes()
+    ends = own.start + own.windows + LENGTH - 1
+    _, first, same, seen = np.unique(span_hashes(own.data, own.start[chosen], ends[chosen]),
+                                     return_index=True, return_inverse=True, return_counts=True)
     block = table["block"][0].as_py()
     out = []
+    if (seen > 1).any():
+        out.append((-1 - block, pack(*stretches(own, chosen[seen[same] > 1]))))
+    chosen, times = chosen[first], np.minimum(seen, 2)
+    by_key = np.argsort(key[chosen], kind="stable")
+    chosen, times = chosen[by_key], times[by_key]
+    text = own.data.tobytes()
     for r, part in by_range(key[chosen], ranges):
         mine = chosen[part]
         suffixes = [k + text[a:b] for k, a, b in zip(
-            [k.tobytes() for k in key[mine].astype(">u8")], own.start[mine].tolist(),
-            (own.start[mine] + own.windows[mine] + LENGTH - 1).tolist())]
+            [k.tobytes() for k in key[mine].astype(">u8")], own.start[mine].tolist(), ends[mine].tolist())]
         order = sorted(range(len(mine)), key=suffixes.__getitem__)
         suffixes = [suffixes[i] for i in order]
         shared, rest = front_code(suffixes)
-        head = pack(own.start[mine][order], shared, np.array([len(s) for s in suffixes], np.int64))
+        head = pack(own.start[mine][order], shared, np.array([len(s) for s in suffixes], np.int64), times[part][order])
         out.append((r, len(mine).to_bytes(8, "little") + head + rest))
     return rows(ASKED, [r for r, _ in out], [block] * len(out), [p for _, p in out])
 
 
+def stretches(own: Suffixes, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of the stretches that ascending suffixes make up."""
+    start, end = own.start[chosen], own.start[chosen] + own.windows[chosen]
+    opens = np.flatnonzero(np.r_[True, start[1:] != end[:-1]])
+    return start[opens], end[np.r_[opens[1:] - 1, len(end) - 1]] - start[opens]
+
+
 def repeated_windows(table: pa.Table) -> pa.Table:
     """For every block the places of its windows that occur more than once, as starts and lengths of runs."""
     asked = table["block"].to_pylist()
-    runs, starts = [], []
+    if table["range"][0].as_py() < 0:  # places that the block itself found repeated
+        return rows(ANSWER, asked, table["packed"].to_pylist())
+    runs, starts, times = [], [], []
     for packed in table["packed"].to_pylist():
         count = int.from_bytes(packed[:8], "little")
-        start, shared, lengths = unpack(packed[8:8 + 24 * count], 3, np.int64)
-        runs.append(Run(shared.tolist(), lengths.tolist(), packed[8 + 24 * count:]))
+        start, shared, lengths, seen = unpack(packed[8:8 + 32 * count], 4, np.int64)
+        runs.append(Run(shared.tolist(), lengths.tolist(), packed[8 + 32 * count:]))
         starts.append(start)
+        times.append(seen)
     distinct: list[bytes] = []
     owner, position, which = [], [], []
     for run, i, suffix, shared in merge(runs):
@@ -243,7 +262,8 @@ def repeated_windows(table: pa.Table) -> pa.Table:
         position.append(i)
         which.append(len(distinct) - 1)
     which = np.array(which)
-    copies = np.bincount(which, minlength=len(distinct))
+    sent = np.cumsum([0] + [len(s) for s in starts])[np.array(owner)] + np.array(position)
+    copies = np.bincount(which, np.concatenate(times)[sent], len(distinct))
     # Windows of the distinct suffixes, behind the eight bytes of the anchor's hash.
     lengths = np.array([len(s) for s in distinct])
     windows = lengths - 8 - LENGTH + 1
@@ -264,9 +284,8 @@ def repeated_windows(table: pa.Table) -> pa.Table:
     repeat = per[which]
     source = np.repeat(np.arange(len(which)), repeat)
     span = np.arange(len(source)) - np.repeat(np.cumsum(repeat) - repeat, repeat) + begin[which[source]]
-    owner, position = np.array(owner)[source], np.array(position)[source]
-    place = np.concatenate(starts)[(np.cumsum([0] + [len(s) for s in starts]))[owner] + position]
-    return answers(owner, asked, place + opens[span] - first[of[opens[span]]], closes[span] - opens[span] + 1)
+    place = np.concatenate(starts)[sent[source]]
+    return answers(np.array(owner)[source], asked, place + opens[span] - first[of[opens[span]]], closes[span] - opens[span] + 1)
 
 
 def remove(table: pa.Table, answer: pa.Table) -> pa.Table:
