@@ -33,6 +33,8 @@ ORDERS = (2, 3, 4)
 SAMPLE_DOCS = 400
 SAMPLE_CHARS = 3000
 PASSES = 12
+#: Words scored together in fitting; and chains labelled together, times the pairs of languages.
+BATCH = 1 << 16
 UNKNOWN = "und"
 
 
@@ -173,12 +175,17 @@ def fit(texts: list[str], labels: list[str]) -> Model:
     size = len(first) - 1
     word_of = np.repeat(np.arange(size), np.diff(first))
     squares = np.full(weights.shape, 1e-6, np.float32)
+    batch = max(1, BATCH // k ** 2)
+    parts = [(a, min(a + BATCH, size)) for a in range(0, size, BATCH)]
     for _ in range(PASSES):
-        emit = scores(weights, grams, first)[words]
-        posterior, expected = forward_backward(emit, used, start, moves)
-        wrong = np.zeros((size, k))
-        for j in range(k):
-            wrong[:, j] = np.bincount(words[used], ((y == j) - posterior[:, :, j])[used], size)
+        by_word = np.concatenate([scores(weights, grams[:, first[a]:first[b]], first[a:b + 1] - first[a]) for a, b in parts])
+        wrong, expected, begun = np.zeros((size, k)), np.zeros((k, k)), np.zeros(k)
+        for a in range(0, len(words), batch):
+            own, real = words[a:a + batch], used[a:a + batch]
+            posterior, moved = forward_backward(by_word[own], real, start, moves)
+            expected += moved
+            begun += posterior[:, 0].sum(axis=0)
+            wrong[own[real]] = np.eye(k)[y[a:a + batch][real]] - posterior[real]  # every word is in one chain
         for o in range(len(ORDERS) + 1):
             for j in range(k):
                 if o < len(ORDERS):
@@ -188,7 +195,7 @@ def fit(texts: list[str], labels: list[str]) -> Model:
                 squares[o, :, j] += step ** 2
                 weights[o, :, j] += 0.3 * step / np.sqrt(squares[o, :, j])
         moves += (seen - expected) / max(1, seen.sum() / k)
-        start += (np.bincount(y[:, 0], minlength=k) - posterior[:, 0].sum(axis=0)) / len(words)
+        start += (np.bincount(y[:, 0], minlength=k) - begun) / len(words)
     return Model(languages, weights, start, moves)
 
 
