@@ -18,11 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.ranking import top_n
-from trendlens.operators.windows import fan_out_partitions, first_accepted, floor_div
+from trendlens.operators.windows import pane_spans, steady_counts
 
 
 def fill_places(n: int, width: int):
@@ -52,6 +52,19 @@ def fill_places(n: int, width: int):
     return run
 
 
+def span_top_n(spans: DataFrame, key: str, count: int, slide: int, n: int) -> DataFrame:
+    """``window_end_ms, key, cnt, row_num`` from spans (see :mod:`trendlens.operators.windows`) over at most ``count`` windows."""
+    width = 2 * count
+    placed = steady_counts(spans, [key], width).select(
+        "_block", (F.col("_at") - F.col("_block") * width).alias("start"),
+        (F.col("_until") - F.col("_block") * width).alias("end"), key, "cnt")
+    kind = spans.schema[key].dataType.simpleString()
+    best = placed.sortWithinPartitions("_block", F.col("cnt").desc(), key).mapInArrow(
+        fill_places(n, width), f"window long, key {kind}, cnt long")
+    return top_n(best.select((F.col("window") * slide).alias("window_end_ms"), F.col("key").alias(key), "cnt"),
+                 "window_end_ms", key, n)
+
+
 def sliding_top_n(rows: DataFrame, key: str, t_col: str, size: int, slide: int, n: int,
                   threshold_col: str | None = None) -> DataFrame:
     """``window_end_ms, key, cnt, row_num``: the ``n`` most frequent keys of every window, ties by key ascending.
@@ -60,25 +73,4 @@ def sliding_top_n(rows: DataFrame, key: str, t_col: str, size: int, slide: int,
     """
     if size % slide:
         raise ValueError("the slide must divide the window size")
-    count, width = size // slide, 2 * (size // slide)
-    panes = rows.select(key, floor_div(t_col, slide).alias("_pane"),
-                        first_accepted(t_col, threshold_col, slide).cast("int").alias("_k"))
-    panes = panes.where(F.col("_k") <= count).groupBy(key, "_pane", "_k").agg(F.count(F.lit(1)).alias("_n"))
-    change = lambda at, by: F.struct(at.alias("at"), by.alias("by"))
-    changes = (panes.repartition(fan_out_partitions(rows.sparkSession), key)
-               .select(key, F.explode(F.array(change(F.col("_pane") + F.col("_k"), F.col("_n")),
-                                              change(F.col("_pane") + count + 1, -F.col("_n")))).alias("_c"))
-               .groupBy(key, "_c.at").agg(F.sum("_c.by").alias("by")))
-    order = Window.partitionBy(key).orderBy("at")
-    intervals = changes.select(key, "at", F.lead("at").over(order).alias("until"), F.sum("by").over(order).alias("cnt"))
-    # A count above zero lasts for at most as many windows as a row has, so an interval meets two blocks at most.
-    block = lambda c: F.expr(f"({c} - pmod({c}, {width}L)) div {width}L")
-    placed = (intervals.where("cnt > 0").withColumn("last", F.col("until") - 1)
-              .withColumn("block", F.explode(F.array_distinct(F.array(block("at"), block("last")))))
-              .select("block", F.greatest(F.col("at") - F.col("block") * width, F.lit(0)).alias("start"),
-                      F.least(F.col("until") - F.col("block") * width, F.lit(width)).alias("end"), key, "cnt"))
-    kind = rows.schema[key].dataType.simpleString()
-    best = placed.sortWithinPartitions("block", F.col("cnt").desc(), key).mapInArrow(
-        fill_places(n, width), f"window long, key {kind}, cnt long")
-    return top_n(best.select((F.col("window") * slide).alias("window_end_ms"), F.col("key").alias(key), "cnt"),
-                 "window_end_ms", key, n)
+    return span_top_n(pane_spans(rows, [key], t_col, size, slide, threshold_col), key, size // slide, slide, n)

@@ -10,15 +10,18 @@ windows, so the accepted windows of a row are the contiguous range
 
 Sliding counts are computed pane first (Li et al., "No pane, no gain",
 SIGMOD Record 2005): rows are counted per slide-sized pane, key and first
-accepted window, and only those partial counts fan out into the windows.  At
-scale a pane holds many rows per key, so the 12-way or 120-way fan-out
-applies to far fewer rows than the input; the first aggregation is also a
-map-side combine, so a hot key does not overload one task.
+accepted window.  That aggregation is also a map-side combine, so a hot key
+does not overload one task.
+
+Each of those counts then adds at the first window that takes it and subtracts
+after the last one.  Only these changes are shuffled and sorted; running sums
+over them give stretches of windows with one count, and the 12 or 120 windows
+of a row are written out last, in the task that counted them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,6 +51,50 @@ def windows_after(t_col: str, threshold_col: str | None, slide: int, n: int) ->
     return F.lit(n + 1) - F.least(F.lit(n + 1), first_accepted(t_col, threshold_col, slide))
 
 
+def pane_spans(rows: DataFrame, keys: list[str], t_col: str, size: int, slide: int,
+               threshold_col: str | None = None, pane_first: bool = True) -> DataFrame:
+    """``*keys, _from, _to, _n``: row counts with the numbers (end / slide) of the first and last window that take them."""
+    n = size // slide
+    panes = rows.select(*keys, floor_div(t_col, slide).alias("_pane"),
+                        first_accepted(t_col, threshold_col, slide).cast("int").alias("_k_lo")).where(F.col("_k_lo") <= n)
+    if pane_first:
+        panes = panes.groupBy("_pane", "_k_lo", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        panes = panes.withColumn("_n", F.lit(1).cast("long"))
+    return panes.select(*keys, (F.col("_pane") + F.col("_k_lo")).alias("_from"), (F.col("_pane") + n).alias("_to"), "_n")
+
+
+def steady_counts(spans: DataFrame, keys: list[str], width: int, counts: dict[str, str] | None = None) -> DataFrame:
+    """``*keys, _block, _at, _until, cnt``: stretches of windows, from ``_at`` to before ``_until``, with one count above 0.
+
+    ``counts`` maps the names of the sums to those of the spans' counts (``{"cnt": "_n"}``); one above 0 is enough.
+
+    Windows are cut into blocks of ``width``, so a busy key is counted by as many tasks as it has blocks.
+    """
+    blocks = F.sequence(floor_div("_from", width), floor_div("_to", width))
+    # Spans are small next to the windows they stand for, so adaptive execution would pack
+    # them into very few partitions; a fixed number keeps the work spread over the cluster.
+    cut = spans.withColumn("_block", F.explode(blocks)).repartition(
+        fan_out_partitions(spans.sparkSession), *keys, "_block")
+    counts = counts or {"cnt": "_n"}
+    change = lambda at, sign: F.struct(at.alias("_at"), *((F.col(n) * sign).alias(n) for n in counts.values()))
+    start = F.greatest("_from", F.col("_block") * width)
+    end = F.least(F.col("_to") + 1, (F.col("_block") + 1) * width)
+    changes = cut.select(*keys, "_block", F.inline(F.array(change(start, 1), change(end, -1))))
+    order = Window.partitionBy(*keys, "_block").orderBy("_at")
+    # Of several changes at one window the last has the next window as its end, the others an empty stretch.
+    return changes.select(*keys, "_block", "_at", F.lead("_at").over(order).alias("_until"),
+                          *(F.sum(n).over(order).alias(name) for name, n in counts.items())
+                          ).where(F.greatest(*counts, F.lit(0)) > 0).where("_until > _at")
+
+
+def span_counts(spans: DataFrame, keys: list[str], count: int, slide: int, count_col: str = "cnt") -> DataFrame:
+    """``window_end_ms, *keys, cnt`` from spans over at most ``count`` windows each."""
+    steady = steady_counts(spans, keys, 8 * count).withColumnRenamed("cnt", "_cnt")
+    windows = steady.select(F.explode(F.sequence(F.col("_at"), F.col("_until") - 1)).alias("_window"), *keys, "_cnt")
+    return windows.select((F.col("_window") * F.lit(slide)).alias("window_end_ms"), *keys, F.col("_cnt").alias(count_col))
+
+
 def sliding_counts(rows: DataFrame, keys: list[str], t_col: str, size: int, slide: int,
                    threshold_col: str | None = None, count_col: str = "cnt",
                    pane_first: bool = True) -> DataFrame:
@@ -59,24 +106,8 @@ def sliding_counts(rows: DataFrame, keys: list[str], t_col: str, size: int, slid
     """
     if size % slide:
         raise ValueError("sliding_counts needs a slide that divides the size; use sliding_window_aggregate")
-    n = size // slide
-    staged = rows.select(*keys, floor_div(t_col, slide).alias("_pane"),
-                         first_accepted(t_col, threshold_col, slide).cast("int").alias("_k_lo"))
-    staged = staged.where(F.col("_k_lo") <= n)
-    if pane_first:
-        # The pane counts are small next to what the fan-out makes of them, so
-        # adaptive execution would pack them into very few partitions; an
-        # explicit hash repartition keeps the fan-out spread over the cluster.
-        parts = fan_out_partitions(rows.sparkSession)
-        staged = (staged.groupBy("_pane", "_k_lo", *keys).agg(F.count(F.lit(1)).alias("_n"))
-                  .repartition(parts, "_pane", *keys))
-        weight = F.sum("_n")
-    else:
-        staged = staged.withColumn("_n", F.lit(1))
-        weight = F.count(F.lit(1))
-    exploded = staged.select(*keys, "_n", "_pane", F.explode(F.sequence(F.col("_k_lo"), F.lit(n))).alias("_k"))
-    exploded = exploded.select(((F.col("_pane") + F.col("_k")) * F.lit(slide)).alias("window_end_ms"), *keys, "_n")
-    return exploded.groupBy("window_end_ms", *keys).agg(weight.cast("long").alias(count_col))
+    spans = pane_spans(rows, keys, t_col, size, slide, threshold_col, pane_first)
+    return span_counts(spans, keys, size // slide, slide, count_col)
 
 
 def sliding_window_aggregate(rows: DataFrame, keys: list[str], ts_col: str, size: str, slide: str | None,
