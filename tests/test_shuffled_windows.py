@@ -2,6 +2,7 @@
 
 from tables import numbered, write_tables
 from trendlens.plans import hot_pages
+from trendlens.streaming import jobs
 
 
 def steps_above_first_exchange(df) -> str:
@@ -16,3 +17,11 @@ def test_page_windows_are_not_shuffled(spark, scratch_dir):
     counts = hot_pages.page_window_counts(spark, folder)
     assert "explode(sequence(" in steps_above_first_exchange(counts)
     assert sorted({r["cnt"] for r in counts.collect()}) == [3]
+
+
+def test_late_rows_are_not_broadcast(spark, scratch_dir):
+    pages = jobs.page_revisions(scratch_dir)
+    rows = spark.createDataFrame([(1, "/a", 5_000, True, 9_000)], "seq long, url string, t_ms long, counted boolean, passed long")
+    panes = spark.createDataFrame([(1, 1, "/a", 1)], "pane long, first int, url string, n long")
+    late = pages._late_rows(spark, rows, panes, [], None, 20_000)
+    assert "BroadcastHashJoin" not in late._jdf.queryExecution().executedPlan().toString()

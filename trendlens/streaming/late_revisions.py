@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlens.operators.ranking import top_n
 from trendlens.operators.watermark import prior_max
 from trendlens.operators.windows import first_accepted, floor_div
 from trendlens.streaming.ranking_changes import PaneLog, previous_meta, write_meta
@@ -138,7 +137,7 @@ class LateRevisions:
         self._late_rows(spark, rows, panes, earlier, closed, now).write.mode("overwrite").parquet(self._path("late", batch_id))
         late = spark.read.parquet(self._path("late", batch_id))
 
-        first = top_n(log.counts(panes, done, now), window, self.key, self.top).withColumn("revision", F.lit(0).cast("long"))
+        first = log.top(panes, self.top, done, now).withColumn("revision", F.lit(0).cast("long"))
         shown = self._read(spark, [] if previous is None else [previous]).where("is_add IS NULL")
         if closed is not None:
             shown = shown.where(F.col(window) > closed)
@@ -146,7 +145,7 @@ class LateRevisions:
         ranked = first.select(columns).unionByName(shown.select(columns))
         # The least count that can change a ranking; any count can while it is not full.
         least = ranked.where(F.col("row_num") == self.top).select(window, F.col("cnt").alias("least"))
-        late = late.join(least, window, "left").where("least IS NULL OR cnt >= least").select(
+        late = late.join(least.hint("merge"), window, "left").where("least IS NULL OR cnt >= least").select(
             *columns[:-1], F.lit(None).cast("long").alias("row_num"))
         (ranked.unionByName(late).repartition(window).sortWithinPartitions(window, "revision", "row_num")
          .mapInArrow(fold_late_rows(self.top, self._schema.names), self._schema)
@@ -163,7 +162,9 @@ class LateRevisions:
         late = (rows.withColumns({"low": low, "high": high}).where("low <= high")
                 .select("seq", self.key, "t_ms", F.explode(F.sequence("low", "high")).alias("k"))
                 .select("seq", self.key, ((floor_div("t_ms", self.slide_ms) + F.col("k")) * self.slide_ms).alias(window)))
-        on_time = self.log.counts(panes.join(late.select(self.key), self.key, "left_semi"), closed, now)
+        # Late rows grow with the log.  Written files understate their size, so these joins say that they must
+        # not be broadcast: that would collect them in the driver.
+        on_time = self.log.counts(panes.join(late.select(self.key).hint("merge"), self.key, "left_semi"), closed, now)
         schema = T.StructType([f for f in self._schema if f.name in pair])
         seen = (spark.read.schema(schema).parquet(*(self._path("late", b) for b in earlier)) if earlier
                 else spark.createDataFrame([], schema))
@@ -172,7 +173,8 @@ class LateRevisions:
         place = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("seq"))
         zero = lambda name: F.coalesce(name, F.lit(0))
         return (late.withColumns({"nth": place(window), "nth_of_key": place(*pair)})
-                .join(on_time, pair, "left").join(by_key, pair, "left").join(by_window, window, "left")
+                .join(on_time.hint("merge"), pair, "left").join(by_key.hint("merge"), pair, "left")
+                .join(by_window.hint("merge"), window, "left")
                 .select(window, (zero("revisions") + F.col("nth")).alias("revision"), self.key,
                         (zero("cnt") + zero("seen") + F.col("nth_of_key")).alias("cnt")))
 
@@ -187,7 +189,7 @@ class LateRevisions:
         if last is None:
             return
         panes = self.log.read(spark, sorted(map(int, meta["live"])), self.key_type)
-        waiting = top_n(self.log.counts(panes, self.passed(meta["max_t"])), "window_end_ms", self.key, self.top)
+        waiting = self.log.top(panes, self.top, self.passed(meta["max_t"]))
         (waiting.withColumns({"revision": F.lit(0).cast("long"), "is_add": F.lit(True)}).select(*self._schema.names)
          .write.mode("overwrite").parquet(self._path("revisions", last + 1)))
 

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlens.operators.ranking import top_n
-from trendlens.operators.windows import first_accepted, floor_div
+from trendlens.operators.sliding_ranking import span_top_n
+from trendlens.operators.windows import first_accepted, floor_div, span_counts
 from trendlens.streaming.storage import child_names, read_small_text, write_small_text
 
 
@@ -85,17 +86,23 @@ class PaneLog:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*map(self.path, batches)).where("n > 0")
 
-    def counts(self, panes: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
-        """``window_end_ms, key, cnt`` over the windows that end after ``after`` and not after ``until``."""
-        low, high = F.col("first"), F.lit(self.windows)
+    def spans(self, panes: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
+        """The pane counts with the numbers of the windows that take them, ending after ``after`` and not after ``until``."""
+        first, last = F.col("pane") + F.col("first"), F.col("pane") + self.windows
         if after is not None:
-            panes = panes.where(F.col("pane") > after // self.slide_ms - self.windows)
-            low = F.greatest(low, F.lit(after // self.slide_ms + 1) - F.col("pane"))
+            first = F.greatest(first, F.lit(after // self.slide_ms + 1))
         if until is not None:
-            high = F.least(high, F.lit(until // self.slide_ms) - F.col("pane"))
-        ends = F.transform(F.sequence(low.cast("long"), high.cast("long")), lambda k: (F.col("pane") + k) * self.slide_ms)
-        return (panes.where(low <= high).select(F.explode(ends).alias("window_end_ms"), self.key, "n")
-                .groupBy("window_end_ms", self.key).agg(F.sum("n").alias("cnt")))
+            last = F.least(last, F.lit(until // self.slide_ms))
+        return panes.select(self.key, first.cast("long").alias("_from"), last.cast("long").alias("_to"),
+                            F.col("n").alias("_n")).where("_from <= _to")
+
+    def counts(self, panes: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
+        """``window_end_ms, key, cnt`` over the windows that end after ``after`` and not after ``until``."""
+        return span_counts(self.spans(panes, after, until), [self.key], self.windows, self.slide_ms)
+
+    def top(self, panes: DataFrame, n: int, after: int | None, until: int | None = None) -> DataFrame:
+        """``window_end_ms, key, cnt, row_num``: the ``n`` most frequent keys of these windows."""
+        return span_top_n(self.spans(panes, after, until), self.key, self.windows, self.slide_ms, n)
 
 
 @dataclass(frozen=True)
@@ -136,11 +143,13 @@ class RankingChanges:
         live = {int(b): end for b, end in meta.get("live", {}).items() if closed is None or end > closed}
         if newest is not None:
             live[batch_id] = log.last_end(newest)
+        # The keys of a batch can be many; a broadcast would collect them in the driver.
         touched = log.read(spark, [batch_id], self.key_type).select(self.key)
-        panes = log.read(spark, sorted(live), self.key_type).join(touched, self.key, "left_semi")
+        panes = log.read(spark, sorted(live), self.key_type).join(touched.hint("merge"), self.key, "left_semi")
         shown = self._shown(spark, previous, closed)
         row = ["window_end_ms", self.key]
-        ranked = top_n(log.counts(panes, closed).unionByName(shown.join(touched, self.key, "left_anti").select(*row, "cnt")),
+        counted = log.top(panes, self.top, closed).select(*row, "cnt")
+        ranked = top_n(counted.unionByName(shown.join(touched.hint("merge"), self.key, "left_anti").select(*row, "cnt")),
                        "window_end_ms", self.key, self.top)
         before = shown.withColumnsRenamed({"cnt": "old_cnt", "row_num": "old_row_num"})
         (before.unionByName(ranked, allowMissingColumns=True).groupBy(*row)
