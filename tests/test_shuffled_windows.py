@@ -25,3 +25,11 @@ def test_late_rows_are_not_broadcast(spark, scratch_dir):
     panes = spark.createDataFrame([(1, 1, "/a", 1)], "pane long, first int, url string, n long")
     late = pages._late_rows(spark, rows, panes, [], None, 20_000)
     assert "BroadcastHashJoin" not in late._jdf.queryExecution().executedPlan().toString()
+
+
+def test_streaming_state_holds_panes(spark, scratch_dir):
+    """A request lies in 120 windows and is one row of state."""
+    topn = jobs.hot_pages_topn(scratch_dir)
+    topn.late_columns = ("url",)
+    topn.process(spark.createDataFrame([(1_709_510_400_000, "/a", True)], "t_ms long, url string, counted boolean"), 0)
+    assert spark.read.parquet(f"{scratch_dir}/panes/batch_id=0").count() == 1

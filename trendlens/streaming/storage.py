@@ -69,13 +69,12 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
-def run_concurrently(actions, threads: int = 8) -> None:
-    """Run independent Spark actions from driver threads at once; re-raise the first failure."""
+def run_concurrently(actions, threads: int = 8) -> list:
+    """Results of independent Spark actions, run from driver threads at once; re-raises the first failure."""
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(actions)))) as pool:
-        for future in [pool.submit(action) for action in actions]:
-            future.result()
+        return [future.result() for future in [pool.submit(action) for action in actions]]
 
 
 def delete_path(spark: SparkSession, path: str) -> None:

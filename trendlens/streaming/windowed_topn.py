@@ -2,12 +2,12 @@
 
 Spark's own streaming aggregation has one lateness threshold, drops late
 rows without telling, and cannot rank inside a micro-batch.  This operator
-runs in ``foreachBatch`` and keeps its state in versioned Parquet tables
-under the job folder, next to the query checkpoint:
+runs in ``foreachBatch`` and keeps its state under the job folder, next to
+the query checkpoint:
 
-* ``counts/v=<batch>``    - counts of the windows that can still change;
-* ``meta/v=<batch>.json`` - largest event time seen so far, written last, so
-  a version is complete once its meta file exists.
+* ``panes/batch_id=<batch>``     - the batch's counts per slide-sized pane and key, written once;
+* ``meta/batch_id=<batch>.json`` - largest event time seen so far and the batches whose panes
+  still reach into an open window, written last, so a batch is complete once its meta file exists.
 
 For every micro-batch, with ``W`` the watermark before the batch (largest
 earlier event time minus the delay):
@@ -15,26 +15,25 @@ earlier event time minus the delay):
 1. rows of the batch count in window ``E`` if ``W`` is unknown or
    ``W < E - 1 + lateness``; a counted row whose windows all refuse it goes
    to the late output;
-2. new counts are merged into the open windows;
+2. its pane counts join those of earlier batches; a window's count is the sum
+   of its panes, and only windows that are emitted are ever summed up;
 3. the watermark advances to the batch's largest event time minus the
    delay; every window with ``E - 1 <= W`` fires: its top N is emitted when
    it first fires and again whenever a late row corrects it;
-4. windows with ``E - 1 + lateness <= W`` can no longer change and are
-   dropped from the state.
+4. windows with ``E - 1 + lateness <= W`` can no longer change; panes that only
+   they hold are not read again.
 
-Rows of one micro-batch never make each other late.  State versions this
-operator wrote in the current run are deleted once two batches old.  Every output is
-written to ``<output>/batch_id=<batch>`` with overwrite and the state of
-batch ``n`` is read from version ``n - 1``, so a batch that Spark retries
+Rows of one micro-batch never make each other late.  Panes that this operator
+wrote in the current run are deleted once no batch can need them.  Every output is
+written to ``<output>/batch_id=<batch>`` with overwrite and batch ``n`` starts
+from the meta file of the batch before, so a batch that Spark retries
 after a failure rewrites exactly what it wrote before: together with the
-query checkpoint this gives exactly-once results across restarts.  The state
-holds only windows still within the lateness horizon, so its size follows
-the key count of the last ``size + lateness`` of event time, not the stream.
+query checkpoint this gives exactly-once results across restarts.  What a batch
+reads follows the last ``size + lateness`` of event time, not the stream.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,9 +41,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlens.operators.ranking import top_n
-from trendlens.operators.windows import sliding_counts, windows_after
-from trendlens.streaming.storage import (child_names, delete_path, read_small_text, run_concurrently,
-                                         write_small_text)
+from trendlens.operators.windows import windows_after
+from trendlens.streaming.ranking_changes import PaneLog, previous_meta, write_meta
+from trendlens.streaming.storage import delete_path, run_concurrently
 
 
 @dataclass
@@ -66,47 +65,23 @@ class WindowedTopN:
     lateness_ms: int
     top: int
     late_columns: tuple[str, ...] = ()
-    #: State versions written by this instance; only these are ever deleted.
+    #: Batches whose panes this instance wrote; only these are ever deleted.
     written: list = field(default_factory=list)
 
     @property
     def windows_per_row(self) -> int:
         return self.size_ms // self.slide_ms
 
-    # ------------------------------------------------------------ state
-
-    def _path(self, kind: str, batch_id: int) -> str:
-        return f"{self.folder}/{kind}/v={batch_id}"
+    @property
+    def log(self) -> PaneLog:
+        return PaneLog(self.folder, self.key, self.size_ms, self.slide_ms)
 
     def _out(self, kind: str, batch_id: int) -> str:
         return f"{self.folder}/{kind}/batch_id={batch_id}"
 
-    def _meta_path(self, batch_id: int) -> str:
-        return f"{self.folder}/meta/v={batch_id}.json"
-
-    def _versions(self, spark: SparkSession) -> list[int]:
-        found = []
-        for name in child_names(spark, f"{self.folder}/meta"):
-            if name.startswith("v=") and name.endswith(".json") and name[2:-5].isdigit():
-                found.append(int(name[2:-5]))
-        return sorted(found)
-
-    def _previous(self, spark: SparkSession, batch_id: int) -> int | None:
-        """The latest completed state version before ``batch_id``."""
-        earlier = [v for v in self._versions(spark) if v < batch_id]
-        return earlier[-1] if earlier else None
-
-    def _counts_schema(self) -> T.StructType:
-        return T.StructType([T.StructField("window_end_ms", T.LongType()),
-                             T.StructField(self.key, self.key_type),
-                             T.StructField("cnt", T.LongType())])
-
-    def _load(self, spark: SparkSession, batch_id: int) -> tuple[int | None, DataFrame]:
-        prev = self._previous(spark, batch_id)
-        if prev is None:
-            return None, spark.createDataFrame([], self._counts_schema())
-        max_t = json.loads(read_small_text(spark, self._meta_path(prev)))["max_t"]
-        return max_t, spark.read.parquet(self._path("counts", prev))
+    def _fired(self, max_t: int | None) -> int | None:
+        """End of the last window that has fired after an event at ``max_t``."""
+        return None if max_t is None else max_t - self.delay_ms + 1
 
     # ------------------------------------------------------------ one micro-batch
 
@@ -116,82 +91,63 @@ class WindowedTopN:
         ``side_writes`` are callables writing other outputs of the same
         micro-batch; they run together with this operator's writes.  The
         writes are independent Spark jobs, submitted concurrently from driver
-        threads; the state's meta file is written only after all of them
-        succeeded, which is what marks the version complete.
+        threads; the meta file is written only after all of them succeeded,
+        which is what marks the batch complete.
         """
-        spark = batch.sparkSession
-        batch = batch.persist()
-        max_t_prev, state = self._load(spark, batch_id)
-        wm_prev = None if max_t_prev is None else max_t_prev - self.delay_ms
-        accept_after = None if wm_prev is None else wm_prev + 1 - self.lateness_ms
-
-        counted = batch.where(F.col("t_ms").isNotNull() & F.col("counted")).withColumn(
-            "_accept_after", F.lit(accept_after).cast("long"))
-        new = sliding_counts(counted, [self.key], "t_ms", self.size_ms, self.slide_ms,
-                             threshold_col="_accept_after").persist()
-        accepted = windows_after("t_ms", "_accept_after", self.slide_ms, self.windows_per_row)
-        late_rows = counted.where(accepted == 0).select(*self.late_columns)
-
-        merged = (state.unionByName(new).groupBy("window_end_ms", self.key)
-                  .agg(F.sum("cnt").cast("long").alias("cnt"))).persist()
-        merged.count()  # materialise the cached counts once, before the concurrent writes read them
-        batch_max = batch.agg(F.max("t_ms")).first()[0]
-        max_t = max(v for v in (max_t_prev, batch_max) if v is not None) \
-            if (max_t_prev is not None or batch_max is not None) else None
-        wm = None if max_t is None else max_t - self.delay_ms
-
-        end = F.col("window_end_ms")
-        fired = F.lit(False) if wm is None else (end - 1 <= F.lit(wm))
-        fired_before = F.lit(False) if wm_prev is None else (end - 1 <= F.lit(wm_prev))
-        touched = new.select("window_end_ms").distinct()
-        corrected = merged.join(touched, "window_end_ms", "left_semi").where(fired_before)
-        firing = merged.where(fired & ~fired_before)
-        to_rank = firing.unionByName(corrected)
-        # Counts as they are emitted: a window's counts when it fires, then each corrected total.
-        late_updates = merged.join(new.select("window_end_ms", self.key), ["window_end_ms", self.key],
-                                   "left_semi").where(fired_before)
-        updates = (firing.withColumn("kind", F.lit("fire"))
-                   .unionByName(late_updates.withColumn("kind", F.lit("late"))))
-        still_open = merged if wm is None else merged.where(end - 1 + self.lateness_ms > F.lit(wm))
-
-        writes = [
-            lambda: late_rows.write.mode("overwrite").parquet(self._out("late", batch_id)),
-            lambda: updates.write.mode("overwrite").parquet(self._out("updates", batch_id)),
-            lambda: top_n(to_rank, "window_end_ms", self.key, self.top)
-            .write.mode("overwrite").parquet(self._out("rankings", batch_id)),
-            lambda: still_open.write.mode("overwrite").parquet(self._path("counts", batch_id)),
+        spark, log = batch.sparkSession, self.log
+        _, meta = previous_meta(spark, self.folder, batch_id)
+        before = meta.get("max_t")
+        fired = self._fired(before)
+        closed = None if fired is None else fired - self.lateness_ms
+
+        rows = batch.withColumn("_closed", F.lit(closed).cast("long"))
+        late = rows.where(F.col("t_ms").isNotNull() & F.col("counted") & (
+            windows_after("t_ms", "_closed", self.slide_ms, self.windows_per_row) == 0))
+        newest, *_ = run_concurrently([
+            lambda: log.append(rows, "_closed", batch_id),
+            lambda: late.select(*self.late_columns).write.mode("overwrite").parquet(self._out("late", batch_id)),
             *side_writes,
-        ]
-        run_concurrently(writes)
-        write_small_text(spark, self._meta_path(batch_id), json.dumps({"max_t": max_t}))
-        self._forget_old_versions(spark, batch_id)
-        merged.unpersist()
-        new.unpersist()
-        batch.unpersist()
-
-    def _forget_old_versions(self, spark: SparkSession, batch_id: int) -> None:
-        """Delete state versions this instance wrote that no retry can need (older than ``batch_id - 1``)."""
-        self.written.append(batch_id)
-        for old in [v for v in self.written if v < batch_id - 1]:
-            delete_path(spark, self._meta_path(old))
-            delete_path(spark, self._path("counts", old))
+        ])
+        max_t = max((t for t in (before, newest) if t is not None), default=None)
+        live = {int(b): end for b, end in meta.get("live", {}).items() if end > closed}
+        if newest is not None:
+            live[batch_id] = log.last_end(newest)
+        self._emit(spark, batch_id, sorted(live), closed, fired, self._fired(max_t))
+        write_meta(spark, self.folder, batch_id, {"max_t": max_t, "live": live})
+        self._forget_old_panes(spark, batch_id, meta)
+
+    def _emit(self, spark: SparkSession, batch_id: int, live: list[int], closed: int | None, fired: int | None,
+              until: int | None) -> None:
+        """Write the counts and rankings of windows that fire now (all open ones, if ``until`` is null) or are corrected."""
+        log, pair = self.log, ["window_end_ms", self.key]
+        panes = log.read(spark, live, self.key_type)
+        updates = log.counts(panes, fired, until).select(*pair, "cnt", F.lit("fire").alias("kind"))
+        rankings = log.top(panes, self.top, fired, until)
+        if fired is not None and self.lateness_ms and batch_id in live:
+            # Windows that fired before and still take late rows: those of the last ``lateness``.
+            recent = log.counts(panes, closed, fired)
+            new = log.counts(log.read(spark, [batch_id], self.key_type), closed, fired).select(*pair)
+            updates = updates.unionByName(recent.join(new, pair, "left_semi").withColumn("kind", F.lit("late")))
+            corrected = recent.join(new.select("window_end_ms").distinct(), "window_end_ms", "left_semi")
+            rankings = rankings.unionByName(top_n(corrected, "window_end_ms", self.key, self.top))
+        run_concurrently([lambda: updates.write.mode("overwrite").parquet(self._out("updates", batch_id)),
+                          lambda: rankings.write.mode("overwrite").parquet(self._out("rankings", batch_id))])
+
+    def _forget_old_panes(self, spark: SparkSession, batch_id: int, meta: dict) -> None:
+        """Delete panes this instance wrote that neither the next batch nor a retry of this one can need."""
+        for old in [b for b in self.written if b < batch_id - 1 and str(b) not in meta.get("live", {})]:
+            delete_path(spark, self.log.path(old))
             self.written.remove(old)
+        if batch_id not in self.written:
+            self.written.append(batch_id)
 
     # ------------------------------------------------------------ end of input
 
     def finish(self, spark: SparkSession) -> None:
         """Fire every window still waiting for the watermark, as at the end of a bounded input."""
-        done = self._versions(spark)
-        if not done:
-            return
-        last = done[-1]
-        max_t, state = self._load(spark, last + 1)
-        wm = None if max_t is None else max_t - self.delay_ms
-        waiting = state if wm is None else state.where(F.col("window_end_ms") - 1 > F.lit(wm))
-        final_id = last + 1
-        waiting.withColumn("kind", F.lit("fire")).write.mode("overwrite").parquet(self._out("updates", final_id))
-        top_n(waiting, "window_end_ms", self.key, self.top) \
-            .write.mode("overwrite").parquet(self._out("rankings", final_id))
+        last, meta = previous_meta(spark, self.folder, 1 << 62)
+        if last is not None:
+            self._emit(spark, last + 1, sorted(map(int, meta["live"])), None, self._fired(meta["max_t"]), None)
 
     # ------------------------------------------------------------ reading the outputs
 
