@@ -3,6 +3,7 @@
 from tables import numbered, write_tables
 from trendlens.plans import hot_pages
 from trendlens.streaming import jobs
+from trendlens.streaming.deadlines import Deadlines
 
 
 def steps_above_first_exchange(df) -> str:
@@ -33,3 +34,11 @@ def test_streaming_state_holds_panes(spark, scratch_dir):
     topn.late_columns = ("url",)
     topn.process(spark.createDataFrame([(1_709_510_400_000, "/a", True)], "t_ms long, url string, counted boolean"), 0)
     assert spark.read.parquet(f"{scratch_dir}/panes/batch_id=0").count() == 1
+
+
+def test_settlements_are_not_broadcast(spark, scratch_dir):
+    spark.createDataFrame([(1, 5)], "order_id long, settled_s long").write.parquet(f"{scratch_dir}/settled/batch_id=0")
+    due = spark.createDataFrame([(1, 9), (2, 9)], "order_id long, due_s long")
+    left = Deadlines(scratch_dir)._unsettled(due, [0])
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in left.collect()] == [(2, 9)]

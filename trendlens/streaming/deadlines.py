@@ -84,7 +84,8 @@ class Deadlines:
             return deadlines
         settled = deadlines.sparkSession.read.schema(SETTLED).parquet(*(self._path("settled", b) for b in batches))
         in_time = (deadlines["order_id"] == settled["order_id"]) & (settled["settled_s"] <= deadlines["due_s"])
-        return deadlines.join(settled, in_time, "left_anti")
+        # Settlements grow with the stream; a broadcast would collect them in the driver.
+        return deadlines.join(settled.hint("merge"), in_time, "left_anti")
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         """``batch_id, order_id, due_s``: every missed deadline, with the batch that raised the alert."""
