@@ -1,7 +1,7 @@
 """A row lies in many sliding windows; they are written out only after the last shuffle that counts them."""
 
-from tables import numbered, write_tables
-from trendlens.plans import hot_pages
+from tables import behavior_rows, numbered, write_tables
+from trendlens.plans import behavior_studies, hot_pages, relational
 from trendlens.streaming import jobs
 from trendlens.streaming.deadlines import Deadlines
 
@@ -42,3 +42,17 @@ def test_settlements_are_not_broadcast(spark, scratch_dir):
     left = Deadlines(scratch_dir)._unsettled(due, [0])
     assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in left.collect()] == [(2, 9)]
+
+
+def windows_follow_items(df, step: str) -> bool:
+    """Whether the plan deals counts by item before it runs ``step``, which writes out the windows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return 0 <= plan.find(step) < plan.find("hashpartitioning(item_id")
+
+
+def views(spark, folder: str) -> str:
+    return write_tables(spark, folder, behavior_log=behavior_rows(["1,10,3,pv,1709510400"] * 2))
+
+
+def test_rising_windows_are_written_after_counting(spark, scratch_dir):
+    assert windows_follow_items(behavior_studies.rising_items(spark, views(spark, scratch_dir)), "explode(sequence(")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from trendlens.functions import parsing
 from trendlens.operators.panes import pane_of
 from trendlens.operators.ranking import rank_in_window
-from trendlens.plans.hot_items import HOUR_MS, item_window_counts
+from trendlens.operators.windows import pane_spans, steady_counts
+from trendlens.plans.hot_items import FIVE_MINUTES_MS, HOUR_MS
 from trendlens.session import prepare, stored
 from trendlens.sources.tables import read_table, spread_over_cores
 
@@ -53,17 +54,21 @@ def purchase_funnel(spark: SparkSession, data_dir: str, limit_s: int = DAY_S) ->
 def rising_items(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Per 1-hour window sliding by 5 minutes, the items whose page views grew most over the hour before.
 
-    Each count goes to its own window and, as the earlier count, to the one an
-    hour later, so both meet in one aggregation.
+    Each pane of views counts in its own windows and, as the earlier count, in
+    those an hour later.  Only windows in which an item grows are written out.
     """
-    counts = item_window_counts(spark, data_dir)
-    place = lambda end, cnt, before: F.struct(end.alias("window_end_ms"), cnt.alias("cnt"), before.alias("prev_cnt"))
-    end, cnt, none = F.col("window_end_ms"), F.col("cnt"), F.lit(0).cast("long")
-    places = F.array(place(end, cnt, none), place(end + HOUR_MS, none, cnt))
-    both = counts.select("item_id", F.inline(places)).groupBy("window_end_ms", "item_id").agg(
-        F.sum("cnt").alias("cnt"), F.sum("prev_cnt").alias("prev_cnt"))
-    grown = both.withColumn("growth", F.col("cnt") - F.col("prev_cnt")).where("growth > 0")
-    return rank_in_window(grown, ["window_end_ms"], [F.col("growth").desc(), F.col("item_id").asc()], top)
+    views = valid_messages(spark, data_dir).where(F.col("behavior") == "pv").select(
+        "item_id", parsing.epoch_ms(F.col("ts_s")).alias("t_ms"))
+    hour, none = HOUR_MS // FIVE_MINUTES_MS, F.lit(0).cast("long")
+    place = lambda later, now, before: F.struct((F.col("_from") + later).alias("_from"), (F.col("_to") + later).alias("_to"),
+                                                now.alias("_now"), before.alias("_before"))
+    spans = pane_spans(views, ["item_id"], "t_ms", HOUR_MS, FIVE_MINUTES_MS).select(
+        "item_id", F.inline(F.array(place(0, F.col("_n"), none), place(hour, none, F.col("_n")))))
+    counts = steady_counts(spans, ["item_id"], 8 * hour, {"cnt": "_now", "prev_cnt": "_before"})
+    grown = counts.withColumn("growth", F.col("cnt") - F.col("prev_cnt")).where("growth > 0").select(
+        F.explode(F.sequence(F.col("_at"), F.col("_until") - 1)).alias("window"), "item_id", "cnt", "prev_cnt", "growth")
+    ends = grown.select((F.col("window") * FIVE_MINUTES_MS).alias("window_end_ms"), *grown.columns[1:])
+    return rank_in_window(ends, ["window_end_ms"], [F.col("growth").desc(), F.col("item_id").asc()], top)
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
