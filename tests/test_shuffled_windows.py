@@ -56,3 +56,8 @@ def views(spark, folder: str) -> str:
 
 def test_rising_windows_are_written_after_counting(spark, scratch_dir):
     assert windows_follow_items(behavior_studies.rising_items(spark, views(spark, scratch_dir)), "explode(sequence(")
+
+
+def test_accepted_page_windows_are_not_shuffled(spark, scratch_dir):
+    folder = write_tables(spark, scratch_dir, access_log=numbered(["192.0.2.1 - - 04/03/2024:10:00:00 +0000 GET /a"]))
+    assert "explode(sequence(" in steps_above_first_exchange(hot_pages.accepted_page_counts(spark, folder))
