@@ -46,8 +46,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ids of every document, and whether they decode to its text."""
-    path = bpe.default_tokenizer()
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "text", "lang", "source"), path), path)
+    tokens = bpe.encode_and_decode(docs.select("doc_id", "text", "lang", "source"), bpe.default_tokenizer())
     return tokens.select("doc_id", "lang", "source", bpe.n_ids().alias("n_tokens"), "token_ids",
                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 

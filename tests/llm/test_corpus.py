@@ -164,6 +164,15 @@ def test_bpe_round_trip(spark, texts):
         assert row["decoded"] == (row["text"] or "")
 
 
+def test_ids_and_decoded_text_share_a_worker(spark, texts):
+    docs, path = frame(spark, texts), bpe.default_tokenizer()
+    both = bpe.encode_and_decode(docs, path)
+    assert both.columns == ["doc_id", "text", "token_ids", "decoded"]
+    assert sorted(both.collect()) == sorted(bpe.decode(bpe.encode(docs, path), path).collect())
+    for plan in (both, corpus_pipeline.to_tokens(spark, docs.selectExpr("*", "'' AS lang", "'' AS source"), "")):
+        assert plan._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(0)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(120)]

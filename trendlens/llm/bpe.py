@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.common import free_memory, read_columns
+from trendlens.llm.common import free_memory, pieces, read_columns
 
 #: In front of these places the tokenizer always starts a new word.
 CUT = re.compile(r"(?=[ \n]\w)")
@@ -80,23 +80,34 @@ def decoder(definition: str) -> Callable[[bytes], str]:
     return decode
 
 
-def _with_column(df: DataFrame, source: str, target: str, kind: str, make: Callable[[], Callable]) -> DataFrame:
-    """``df`` with ``target`` computed from each value of ``source``; null counts as empty."""
-    arrow = pa.string() if kind == "string" else pa.binary()
-    empty = b"" if kind == "string" else ""
+def _with_columns(df: DataFrame, source: str, *columns: tuple[str, str, Callable[[], Callable]]) -> DataFrame:
+    """``df`` with new columns, each computed from the values of the one before it, the first from ``source``.
 
+    A column is its name, its type and a function that makes the step from value
+    to value; null counts as empty.  One Python worker takes all steps, a few
+    megabytes of rows at a time.
+    """
     def steps(batches):
-        apply = make()
+        made = [(name, kind, make()) for name, kind, make in columns]
         for batch in batches:
-            values = batch.column(batch.schema.get_field_index(source)).to_pylist()
-            out = pa.array([apply(empty if v is None else v) for v in values], arrow)
-            yield pa.RecordBatch.from_arrays([*batch.columns, out], names=[*batch.schema.names, target])
+            for piece in pieces(pa.Table.from_batches([batch])):
+                values = piece.column(source).to_pylist()
+                for name, kind, apply in made:
+                    empty = b"" if kind == "string" else ""
+                    values = [apply(empty if v is None else v) for v in values]
+                    piece = piece.append_column(name, pa.array(values, pa.string() if kind == "string" else pa.binary()))
+                yield from piece.to_batches()
 
     def run(batches):
         yield from steps(batches)
         free_memory()
 
-    return df.mapInArrow(run, df.select("*", F.lit(None).cast(kind).alias(target)).schema)
+    return df.mapInArrow(run, df.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind, _ in columns)).schema)
+
+
+def _definition(tokenizer_file: str) -> str:
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return f.read()
 
 
 def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -106,16 +117,25 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "t
     does by default; none are added.  Null and empty texts have no ids.  An
     existing column named ``ids`` is replaced.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = f.read()
-    return _with_column(df.drop(ids), text, ids, "binary", lambda: encoder(definition))
+    definition = _definition(tokenizer_file)
+    return _with_columns(df.drop(ids), text, (ids, "binary", lambda: encoder(definition)))
 
 
 def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``df`` with the text of the packed ids in ``text``, special tokens included."""
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = f.read()
-    return _with_column(df.drop(text), ids, text, "string", lambda: decoder(definition))
+    definition = _definition(tokenizer_file)
+    return _with_columns(df.drop(text), ids, (text, "string", lambda: decoder(definition)))
+
+
+def encode_and_decode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """``df`` with the columns of :func:`encode` and :func:`decode`.
+
+    Both steps share a Python worker, where a call of each would keep two for every task.
+    """
+    definition = _definition(tokenizer_file)
+    return _with_columns(df.drop(ids, decoded), text, (ids, "binary", lambda: encoder(definition)),
+                         (decoded, "string", lambda: decoder(definition)))
 
 
 def n_ids(ids: str = "token_ids") -> Column:
@@ -132,6 +152,6 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     """Token count, and digests of the ids and of the text decoded from them, for every document."""
     path = tokenizer_file or default_tokenizer()
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
-    return decode(encode(docs, path).drop("text"), path).select(
+    return encode_and_decode(docs, path).select(
         "doc_id", n_ids().alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
