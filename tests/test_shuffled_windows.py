@@ -1,5 +1,6 @@
 """A row lies in many sliding windows; they are written out only after the last shuffle that counts them."""
 
+import pytest
 from tables import behavior_rows, numbered, write_tables
 from trendlens.plans import behavior_studies, hot_pages, relational
 from trendlens.streaming import jobs
@@ -61,3 +62,11 @@ def test_rising_windows_are_written_after_counting(spark, scratch_dir):
 def test_accepted_page_windows_are_not_shuffled(spark, scratch_dir):
     folder = write_tables(spark, scratch_dir, access_log=numbered(["192.0.2.1 - - 04/03/2024:10:00:00 +0000 GET /a"]))
     assert "explode(sequence(" in steps_above_first_exchange(hot_pages.accepted_page_counts(spark, folder))
+
+
+@pytest.mark.parametrize("query", [relational.item_window_counts_sql])
+def test_views_are_not_copied_into_every_window(spark, scratch_dir, query):
+    """Two views of an item in one place are one count until windows are written out."""
+    found = query(spark, views(spark, scratch_dir))
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r["cnt"] for r in found.collect()] == [2] * 12
