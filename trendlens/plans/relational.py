@@ -185,10 +185,9 @@ def window_stretches(views: DataFrame, opens: Column | None = None) -> DataFrame
 def item_window_counts_dsl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item window counts written with the DataFrame window DSL."""
     parsed = parsing.parse_user_behavior(_raw(spark, data_dir))
-    pv = parsed.where(F.col("behavior") == F.lit("pv"))
-    counts = pv.groupBy("item_id", F.window("ts", "1 hour", "5 minutes").alias("w")).agg(
-        F.count("item_id").alias("cnt"))
-    return counts.select("item_id", F.col("w.end").alias("window_end"), "cnt")
+    stretches = window_stretches(parsed.where(F.col("behavior") == F.lit("pv")))
+    counts = stretches.select("item_id", F.explode(F.sequence("first_window", "last_window")).alias("number"), "cnt")
+    return counts.select("item_id", F.timestamp_millis(F.col("number") * SLIDE_MS).alias("window_end"), "cnt")
 
 
 def item_window_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
