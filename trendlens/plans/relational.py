@@ -127,24 +127,6 @@ SELECT item_id, window_end, cnt, row_num FROM (
 ) WHERE row_num <= 5
 """
 
-#: The whole hot items job as one statement over the timed behaviour view.
-HOT_ITEMS_STATEMENT = f"""
-SELECT item_id, window_end, cnt, CAST(row_num AS BIGINT) AS row_num FROM (
-  SELECT item_id, window_end, cnt,
-         row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
-  FROM (
-    SELECT item_id, w.end AS window_end, count(item_id) AS cnt
-    FROM (
-      SELECT item_id, closed_before, window(ts, '1 hour', '5 minutes') AS w
-      FROM {TIMED_BEHAVIOR_VIEW}
-      WHERE behavior = 'pv'
-    )
-    WHERE closed_before IS NULL OR closed_before < w.end
-    GROUP BY item_id, w.end
-  )
-) WHERE row_num <= 5
-"""
-
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
@@ -211,7 +193,7 @@ def timed_behavior_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot items as one SQL statement over the timed behaviour view."""
     timed_behavior_view(spark, data_dir)
-    return spark.sql(HOT_ITEMS_STATEMENT)
+    return spark.sql(hot_items_statement(fan_out_partitions(spark)))
 
 
 def accepted_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
