@@ -64,7 +64,7 @@ def test_accepted_page_windows_are_not_shuffled(spark, scratch_dir):
     assert "explode(sequence(" in steps_above_first_exchange(hot_pages.accepted_page_counts(spark, folder))
 
 
-@pytest.mark.parametrize("query", [relational.hot_items_sql,
+@pytest.mark.parametrize("query", [relational.hot_items_sql, relational.hot_items_table,
                                    relational.item_window_counts_dsl, relational.item_window_counts_sql])
 def test_views_are_not_copied_into_every_window(spark, scratch_dir, query):
     """Two views of an item in one place are one count until windows are written out."""

@@ -118,16 +118,6 @@ def hot_items_statement(partitions: int) -> str:
     return ranking_statement(f"({stretches_statement(TIMED_BEHAVIOR_VIEW, FIRST_OPEN, partitions)})")
 
 
-#: Top 5 of every window of the counts view, ties by item id.
-RANK_COUNTS_STATEMENT = f"""
-SELECT item_id, window_end, cnt, row_num FROM (
-  SELECT item_id, window_end, cnt,
-         row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
-  FROM {COUNTS_VIEW}
-) WHERE row_num <= 5
-"""
-
-
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return spread_over_cores(read_table(spark, data_dir, "behavior_log"))
@@ -197,19 +187,15 @@ def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``item_id, window_end, cnt`` built with the DSL under the arrival-order rule."""
+    """``item_id, first_window, last_window, cnt`` built with the DSL under the arrival-order rule."""
     timed = timed_behavior_view(spark, data_dir)
-    pv = timed.where(F.col("behavior") == F.lit("pv")).select(
-        "item_id", "closed_before", F.window("ts", "1 hour", "5 minutes").alias("w"))
-    accepted = pv.where(F.col("closed_before").isNull() | (F.col("closed_before") < F.col("w.end")))
-    return accepted.groupBy("item_id", F.col("w.end").alias("window_end")).agg(F.count("item_id").alias("cnt"))
+    return window_stretches(timed.where(F.col("behavior") == F.lit("pv")), F.expr(FIRST_OPEN))
 
 
 def hot_items_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts registered as a view, the top 5 chosen by a SQL statement."""
     accepted_window_counts(spark, data_dir).createOrReplaceTempView(COUNTS_VIEW)
-    ranked = spark.sql(RANK_COUNTS_STATEMENT)
-    return ranked.withColumn("row_num", F.col("row_num").cast("long"))
+    return spark.sql(ranking_statement(COUNTS_VIEW))
 
 
 def retract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
