@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from trendlens.functions import parsing
 from trendlens.operators.panes import pane_of
 from trendlens.operators.ranking import rank_in_window
+from trendlens.operators.related import strongest_links
 from trendlens.operators.windows import pane_spans, steady_counts
 from trendlens.plans.hot_items import FIVE_MINUTES_MS, HOUR_MS
-from trendlens.session import prepare, stored
+from trendlens.session import prepare
 from trendlens.sources.tables import read_table, spread_over_cores
 
 HOUR_S, DAY_S = 3_600, 86_400
@@ -93,32 +94,9 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def also_viewed(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """For each item the other items that most users viewed in the same hour.
 
-    Pairing everything a user viewed in an hour is needed only among items
-    that several users viewed.  If one of two items has a single viewer, so
-    has their link.  Links of one user rank by ``other_id``, and whatever that
-    user viewed in the hour is linked too, so only the smallest few ids of the
-    hour can be among the first ``top``.
+    Most pairs that a very active user links are never counted, as they cannot
+    be among the first ``top`` (see :mod:`trendlens.operators.related`).
     """
     views = valid_messages(spark, data_dir).where(F.col("behavior") == "pv")
-    seen = stored(views.select("user_id", pane_of("ts_s", HOUR_S).alias("hour"), "item_id").distinct(), "viewed")
-    visit = ["user_id", "hour"]
-
-    several = seen.groupBy("item_id").agg(F.min("user_id").alias("a"), F.max("user_id").alias("b")).where("a < b")
-    shared = seen.join(several, "item_id", "left_semi")
-    parts = shared.groupBy(*visit).agg(F.ceil(F.count("*") / PAIRED_ITEMS).alias("parts"))
-    placed = shared.join(parts, visit)
-    one = placed.select(*visit, "item_id", F.pmod(F.xxhash64("item_id"), "parts").alias("part"))
-    other = placed.select(*visit, F.col("item_id").alias("other_id"),
-                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    among_shared = one.join(other, [*visit, "part"]).where("item_id < other_id")
-
-    smallest = rank_in_window(seen, visit, [F.col("item_id").asc()], top + 1)
-    to_smallest = seen.join(smallest.select(*visit, F.col("item_id").alias("other_id")), visit).where("item_id <> other_id")
-
-    low, high = F.least("item_id", "other_id"), F.greatest("item_id", "other_id")
-    links = among_shared.select("user_id", "item_id", "other_id").unionByName(
-        to_smallest.select("user_id", low.alias("item_id"), high.alias("other_id"))).distinct()
-    users = links.groupBy("item_id", "other_id").agg(F.count("*").alias("users"))
-    way = lambda item, other: F.struct(F.col(item).alias("item_id"), F.col(other).alias("other_id"))
-    both = users.select(F.inline(F.array(way("item_id", "other_id"), way("other_id", "item_id"))), "users")
-    return rank_in_window(both, ["item_id"], [F.col("users").desc(), F.col("other_id").asc()], top)
+    return strongest_links(views.select("user_id", pane_of("ts_s", HOUR_S).alias("hour"), "item_id").distinct(), top,
+                           PAIRED_ITEMS)
