@@ -52,13 +52,23 @@ def fill_places(n: int, width: int):
     return run
 
 
+def block_width(count: int) -> int:
+    """Windows of a block, for spans over at most ``count`` windows."""
+    return 2 * count
+
+
 def span_top_n(spans: DataFrame, key: str, count: int, slide: int, n: int) -> DataFrame:
     """``window_end_ms, key, cnt, row_num`` from spans (see :mod:`trendlens.operators.windows`) over at most ``count`` windows."""
-    width = 2 * count
-    placed = steady_counts(spans, [key], width).select(
+    return steady_top_n(steady_counts(spans, [key], block_width(count)), key, count, slide, n)
+
+
+def steady_top_n(steady: DataFrame, key: str, count: int, slide: int, n: int) -> DataFrame:
+    """``window_end_ms, key, cnt, row_num`` from stretches of windows with one count, in blocks of ``block_width(count)``."""
+    width = block_width(count)
+    placed = steady.select(
         "_block", (F.col("_at") - F.col("_block") * width).alias("start"),
         (F.col("_until") - F.col("_block") * width).alias("end"), key, "cnt")
-    kind = spans.schema[key].dataType.simpleString()
+    kind = steady.schema[key].dataType.simpleString()
     best = placed.sortWithinPartitions("_block", F.col("cnt").desc(), key).mapInArrow(
         fill_places(n, width), f"window long, key {kind}, cnt long")
     return top_n(best.select((F.col("window") * slide).alias("window_end_ms"), F.col("key").alias(key), "cnt"),

@@ -154,11 +154,10 @@ def topn_revisable(spark: SparkSession, data_dir: str, batches: int = REPLAY_BAT
 
 def sink_multi_output(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Rows each of the hot pages stream's sinks received, per micro-batch."""
-    run, topn = _replayed_pages(spark, data_dir, batches)
+    _, topn = _replayed_pages(spark, data_dir, batches)
     parts = []
     for sink in ("parsed", "rejects", "updates", "late", "rankings"):
-        written = spark.read.option("basePath", f"{run.output}/{sink}").parquet(f"{run.output}/{sink}/batch_id=*")
-        parts.append(written.groupBy("batch_id").count().select(
+        parts.append(topn.emissions(spark, sink).groupBy("batch_id").count().select(
             F.lit(sink).alias("sink"), "batch_id", F.col("count").alias("rows")))
     out = parts[0]
     for p in parts[1:]:

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlens.operators.ranking import top_n
-from trendlens.operators.sliding_ranking import span_top_n
-from trendlens.operators.windows import first_accepted, floor_div, span_counts
+from trendlens.operators.sliding_ranking import block_width, span_top_n, steady_top_n
+from trendlens.operators.windows import first_accepted, floor_div, span_counts, steady_counts
 from trendlens.streaming.storage import child_names, read_small_text, write_small_text
 
 
@@ -100,6 +100,17 @@ class PaneLog:
         """``window_end_ms, key, cnt`` over the windows that end after ``after`` and not after ``until``."""
         return span_counts(self.spans(panes, after, until), [self.key], self.windows, self.slide_ms)
 
+    def steady(self, panes: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
+        """The same counts as ``key, _block, _at, _until, cnt``: stretches of windows with one count."""
+        return steady_counts(self.spans(panes, after, until), [self.key], block_width(self.windows))
+
+    def steady_top(self, counted: DataFrame, n: int) -> DataFrame:
+        """:meth:`top` of stored stretches ``first_end_ms, last_end_ms, key, cnt`` that :meth:`steady` gave."""
+        steady = counted.select(self.key, floor_div("first_end_ms", self.slide_ms).alias("_at"),
+                                (floor_div("last_end_ms", self.slide_ms) + 1).alias("_until"), "cnt")
+        return steady_top_n(steady.withColumn("_block", floor_div("_at", block_width(self.windows))), self.key,
+                            self.windows, self.slide_ms, n)
+
     def top(self, panes: DataFrame, n: int, after: int | None, until: int | None = None) -> DataFrame:
         """``window_end_ms, key, cnt, row_num``: the ``n`` most frequent keys of these windows."""
         return span_top_n(self.spans(panes, after, until), self.key, self.windows, self.slide_ms, n)

@@ -23,6 +23,10 @@ earlier event time minus the delay):
 4. windows with ``E - 1 + lateness <= W`` can no longer change; panes that only
    they hold are not read again.
 
+``updates`` holds stretches of windows in which a key has one count, as most keys have the same
+count in many windows; the rankings are taken from them, and :meth:`WindowedTopN.emissions`
+gives a row for each window.
+
 Rows of one micro-batch never make each other late.  Panes that this operator
 wrote in the current run are deleted once no batch can need them.  Every output is
 written to ``<output>/batch_id=<batch>`` with overwrite and batch ``n`` starts
@@ -76,6 +80,12 @@ class WindowedTopN:
     def log(self) -> PaneLog:
         return PaneLog(self.folder, self.key, self.size_ms, self.slide_ms)
 
+    @property
+    def _counts_schema(self) -> T.StructType:
+        long = T.LongType()
+        return T.StructType([T.StructField("first_end_ms", long), T.StructField("last_end_ms", long),
+                             T.StructField(self.key, self.key_type), T.StructField("cnt", long)])
+
     def _out(self, kind: str, batch_id: int) -> str:
         return f"{self.folder}/{kind}/batch_id={batch_id}"
 
@@ -119,19 +129,25 @@ class WindowedTopN:
     def _emit(self, spark: SparkSession, batch_id: int, live: list[int], closed: int | None, fired: int | None,
               until: int | None) -> None:
         """Write the counts and rankings of windows that fire now (all open ones, if ``until`` is null) or are corrected."""
-        log, pair = self.log, ["window_end_ms", self.key]
+        log, pair, path = self.log, ["window_end_ms", self.key], self._out("updates", batch_id)
         panes = log.read(spark, live, self.key_type)
-        updates = log.counts(panes, fired, until).select(*pair, "cnt", F.lit("fire").alias("kind"))
-        rankings = log.top(panes, self.top, fired, until)
+        end = lambda window: F.col(window) * self.slide_ms
+        log.steady(panes, fired, until).select(
+            end("_at").alias("first_end_ms"), (end("_until") - self.slide_ms).alias("last_end_ms"), self.key, "cnt",
+        ).write.mode("overwrite").parquet(f"{path}/kind=fire")
+        counted = spark.read.schema(self._counts_schema).parquet(f"{path}/kind=fire")
+        rankings = log.steady_top(counted, self.top)
+        writes = []
         if fired is not None and self.lateness_ms and batch_id in live:
             # Windows that fired before and still take late rows: those of the last ``lateness``.
             recent = log.counts(panes, closed, fired)
             new = log.counts(log.read(spark, [batch_id], self.key_type), closed, fired).select(*pair)
-            updates = updates.unionByName(recent.join(new, pair, "left_semi").withColumn("kind", F.lit("late")))
+            late = recent.join(new, pair, "left_semi").select(
+                F.col("window_end_ms").alias("first_end_ms"), F.col("window_end_ms").alias("last_end_ms"), self.key, "cnt")
+            writes.append(lambda: late.write.mode("overwrite").parquet(f"{path}/kind=late"))
             corrected = recent.join(new.select("window_end_ms").distinct(), "window_end_ms", "left_semi")
             rankings = rankings.unionByName(top_n(corrected, "window_end_ms", self.key, self.top))
-        run_concurrently([lambda: updates.write.mode("overwrite").parquet(self._out("updates", batch_id)),
-                          lambda: rankings.write.mode("overwrite").parquet(self._out("rankings", batch_id))])
+        run_concurrently([*writes, lambda: rankings.write.mode("overwrite").parquet(self._out("rankings", batch_id))])
 
     def _forget_old_panes(self, spark: SparkSession, batch_id: int, meta: dict) -> None:
         """Delete panes this instance wrote that neither the next batch nor a retry of this one can need."""
@@ -152,8 +168,12 @@ class WindowedTopN:
     # ------------------------------------------------------------ reading the outputs
 
     def emissions(self, spark: SparkSession, kind: str) -> DataFrame:
-        """All rows written to one output (``rankings``, ``updates``, ``late``), with ``batch_id``."""
-        return spark.read.option("basePath", f"{self.folder}/{kind}").parquet(f"{self.folder}/{kind}/batch_id=*")
+        """All rows written to one output (``rankings``, ``updates``, ``late``), with ``batch_id``; updates for each window."""
+        rows = spark.read.option("basePath", f"{self.folder}/{kind}").parquet(f"{self.folder}/{kind}/batch_id=*")
+        if kind != "updates":
+            return rows
+        ends = F.sequence("first_end_ms", "last_end_ms", F.lit(self.slide_ms).cast("long"))
+        return rows.select(F.explode(ends).alias("window_end_ms"), self.key, "cnt", "kind", "batch_id")
 
     def final_ranking(self, spark: SparkSession) -> DataFrame:
         """Each window's latest emitted ranking."""
