@@ -82,4 +82,7 @@ def numbered(df: DataFrame, order: list[Column], partition_cols: tuple[str, ...]
     runs = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_i").alias("_first"))
     earlier = Window.partitionBy(*partition_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(*keys, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    if not partition_cols:
+        # One row for each range; without the hint all sorted rows are shuffled again to meet it.
+        runs = F.broadcast(runs)
     return rows.join(runs, keys).withColumn(pos_col, F.col("_i") + F.col("_offset")).drop("_range", "_i", "_offset")
