@@ -325,7 +325,11 @@ def run_hot_items_changes(spark: SparkSession, messages: DataFrame, run: StreamR
     ranking = RankingChanges(run.output, "item_id", T.LongType(), size_ms=3_600_000, slide_ms=300_000, top=5)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ranking.process(parsing.behavior_event_ms(batch).withColumn("counted", F.col("behavior") == F.lit("pv")), batch_id)
+        # Kept, as the filter on a row's windows would parse its line again for each use of the time.
+        rows = parsing.behavior_event_ms(batch).select(
+            "item_id", "t_ms", (F.col("behavior") == F.lit("pv")).alias("counted")).persist()
+        ranking.process(rows, batch_id)
+        rows.unpersist()
 
     _run(messages.writeStream.foreachBatch(handle), run)
     return ranking
