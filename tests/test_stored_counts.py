@@ -7,6 +7,7 @@ import pytest
 from tables import numbered, write_tables
 from trendlens.session import prepare
 from trendlens.streaming import jobs
+from trendlens.streaming.windowed_topn import WindowedTopN
 
 
 @pytest.mark.parametrize("batches", [1, 3])
@@ -20,3 +21,21 @@ def test_window_counts_are_stored_as_stretches(spark, scratch_dir, batches):
     assert updates.select("url").distinct().count() == len(lines)
     stored = sum(spark.read.parquet(path).count() for path in glob.glob(f"{run.output}/updates/batch_id=*"))
     assert stored <= 4 * len(lines)
+
+
+def test_steps_of_a_micro_batch_read_stored_requests(spark, scratch_dir, monkeypatch):
+    """Counting takes the stored columns that it needs, not a cached copy of every log line."""
+    # Made-up log lines, one of them broken.
+    lines = ["192.0.2.1 - - 04/03/2024:10:00:00 +0000 GET /a", "192.0.2.1 - - 31/02/2024:10:00:00 +0000 GET /b"]
+    write_tables(spark, scratch_dir, access_log=numbered(lines))
+    plans, process = [], WindowedTopN.process
+
+    def watched(self, batch, *args, **named):
+        plans.append(batch.select("url", "t_ms")._jdf.queryExecution().executedPlan().toString())
+        return process(self, batch, *args, **named)
+
+    monkeypatch.setattr(WindowedTopN, "process", watched)
+    run, topn = jobs._replayed_pages(spark, scratch_dir, 1)
+    assert len(plans) == 1 and "InMemoryTableScan" not in plans[0] and "line" not in plans[0]
+    assert [r["url"] for r in topn.emissions(spark, "parsed").collect()] == ["/a"]
+    assert [r["line"] for r in topn.emissions(spark, "rejects").collect()] == lines[1:]

@@ -211,7 +211,8 @@ def parse_access_log(raw: DataFrame) -> DataFrame:
 
 def access_log_rejects(raw: DataFrame) -> DataFrame:
     """Log lines that fail parsing: ``seq, line, reason``."""
-    return classify_access_log(raw).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+    doubtful = raw.where(~F.coalesce(F.col("line").rlike(SURELY_VALID_ACCESS), F.lit(False)))
+    return classify_access_log(doubtful).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
 
 
 def request_times(raw: DataFrame) -> DataFrame:

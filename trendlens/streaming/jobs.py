@@ -37,6 +37,7 @@ from trendlens.streaming.deadlines import Deadlines
 from trendlens.streaming.late_revisions import LateRevisions
 from trendlens.streaming.ledger import BatchLedger
 from trendlens.streaming.ranking_changes import RankingChanges
+from trendlens.streaming.storage import run_concurrently
 from trendlens.streaming.windowed_topn import WindowedTopN
 
 #: Micro-batches a bounded replay is cut into.
@@ -105,18 +106,14 @@ def run_hot_pages_stream(spark: SparkSession, lines: DataFrame, run: StreamRun,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if "seq" not in batch.columns:
             batch = batch.withColumn("seq", F.monotonically_increasing_id())
-        classified = parsing.classify_access_log(batch).persist()
-        rejects = classified.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
-        valid = parsing.parsed_access_log(classified)
-        rows = classified.select(
-            "seq", "ip", "user_id", "ts", "method", "url",
-            F.when(F.col("reason").isNull(), F.unix_millis("ts")).alias("t_ms"),
-            (F.col("method") == F.lit("GET")).alias("counted"))
-        topn.process(rows, batch_id, side_writes=(
-            lambda: rejects.write.mode("overwrite").parquet(f"{run.output}/rejects/batch_id={batch_id}"),
-            lambda: valid.write.mode("overwrite").parquet(f"{run.output}/parsed/batch_id={batch_id}"),
-        ))
-        classified.unpersist()
+        path, valid = f"{run.output}/parsed/batch_id={batch_id}", parsing.parse_access_log(batch)
+        run_concurrently([
+            lambda: valid.write.mode("overwrite").parquet(path),
+            lambda: parsing.access_log_rejects(batch).write.mode("overwrite").parquet(f"{run.output}/rejects/batch_id={batch_id}"),
+        ])
+        # The stored rows are read back in place of a cache: each later step takes only its columns.
+        rows = batch.sparkSession.read.schema(valid.schema).parquet(path)
+        topn.process(rows.withColumns({"t_ms": F.unix_millis("ts"), "counted": F.col("method") == F.lit("GET")}), batch_id)
 
     _run(lines.writeStream.foreachBatch(handle), run)
     if ended:
