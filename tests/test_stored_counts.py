@@ -3,6 +3,7 @@
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from tables import numbered, write_tables
 from trendlens.session import prepare
@@ -39,3 +40,22 @@ def test_steps_of_a_micro_batch_read_stored_requests(spark, scratch_dir, monkeyp
     assert len(plans) == 1 and "InMemoryTableScan" not in plans[0] and "line" not in plans[0]
     assert [r["url"] for r in topn.emissions(spark, "parsed").collect()] == ["/a"]
     assert [r["line"] for r in topn.emissions(spark, "rejects").collect()] == lines[1:]
+
+
+def test_one_pass_counts_fired_and_corrected_windows(spark, scratch_dir):
+    """A late request corrects its page, and the corrected ranking still holds the pages it did not touch."""
+    topn = jobs.hot_pages_topn(scratch_dir)
+    topn.late_columns = ("url",)
+    start = 1_709_510_400_000
+    batches = [[(start, "/a"), (start, "/a"), (start, "/b"), (start + 610_000, "/c")], [(start + 590_000, "/b")]]
+    for batch_id, rows in enumerate(batches):
+        topn.process(spark.createDataFrame([(*row, True) for row in rows], "t_ms long, url string, counted boolean"), batch_id)
+    # Before the second batch the windows up to 609 s after the start have fired.
+    late = topn.emissions(spark, "updates").where("batch_id = 1")
+    assert sorted((r["kind"], r["window_end_ms"] - start, r["url"], r["cnt"]) for r in late.collect()) == [
+        ("late", 595_000, "/b", 2), ("late", 600_000, "/b", 2), ("late", 605_000, "/b", 1)]
+    ranked = topn.emissions(spark, "rankings").where("batch_id = 1").orderBy("window_end_ms", "row_num").collect()
+    assert [(r["window_end_ms"] - start, r["url"], r["cnt"]) for r in ranked] == [
+        (595_000, "/a", 2), (595_000, "/b", 2), (600_000, "/a", 2), (600_000, "/b", 2), (605_000, "/b", 1)]
+    unchanged = spark.read.parquet(f"{scratch_dir}/updates/batch_id=1").where("kind IS NULL")
+    assert {r["url"] for r in unchanged.where(F.col("last_end_ms") >= start + 595_000).collect()} == {"/a"}

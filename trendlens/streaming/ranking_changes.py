@@ -86,23 +86,30 @@ class PaneLog:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*map(self.path, batches)).where("n > 0")
 
-    def spans(self, panes: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
-        """The pane counts with the numbers of the windows that take them, ending after ``after`` and not after ``until``."""
+    def spans(self, panes: DataFrame, after: int | None, until: int | None = None, *more: str) -> DataFrame:
+        """The pane counts, and the columns ``more``, with the numbers of the windows that take them.
+
+        Those windows end after ``after`` and not after ``until``.
+        """
         first, last = F.col("pane") + F.col("first"), F.col("pane") + self.windows
         if after is not None:
             first = F.greatest(first, F.lit(after // self.slide_ms + 1))
         if until is not None:
             last = F.least(last, F.lit(until // self.slide_ms))
         return panes.select(self.key, first.cast("long").alias("_from"), last.cast("long").alias("_to"),
-                            F.col("n").alias("_n")).where("_from <= _to")
+                            F.col("n").alias("_n"), *more).where("_from <= _to")
 
     def counts(self, panes: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
         """``window_end_ms, key, cnt`` over the windows that end after ``after`` and not after ``until``."""
         return span_counts(self.spans(panes, after, until), [self.key], self.windows, self.slide_ms)
 
-    def steady(self, panes: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
-        """The same counts as ``key, _block, _at, _until, cnt``: stretches of windows with one count."""
-        return steady_counts(self.spans(panes, after, until), [self.key], block_width(self.windows))
+    def steady(self, panes: DataFrame, after: int | None, until: int | None = None, **sums: str) -> DataFrame:
+        """The same counts as ``key, _block, _at, _until, cnt``: stretches of windows with one count.
+
+        ``sums`` names further sums and the columns of ``panes`` that they add up.
+        """
+        return steady_counts(self.spans(panes, after, until, *sums.values()), [self.key], block_width(self.windows),
+                             {"cnt": "_n", **sums})
 
     def steady_top(self, counted: DataFrame, n: int) -> DataFrame:
         """:meth:`top` of stored stretches ``first_end_ms, last_end_ms, key, cnt`` that :meth:`steady` gave."""

@@ -25,7 +25,8 @@ earlier event time minus the delay):
 
 ``updates`` holds stretches of windows in which a key has one count, as most keys have the same
 count in many windows; the rankings are taken from them, and :meth:`WindowedTopN.emissions`
-gives a row for each window.
+gives a row for each window.  Their ``kind`` is ``fire``, ``late`` (corrected by this batch), or null for
+counts that did not change but take part in a corrected ranking.
 
 Rows of one micro-batch never make each other late.  Panes that this operator
 wrote in the current run are deleted once no batch can need them.  Every output is
@@ -44,7 +45,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlens.operators.ranking import top_n
 from trendlens.operators.windows import windows_after
 from trendlens.streaming.ranking_changes import PaneLog, previous_meta, write_meta
 from trendlens.streaming.storage import delete_path, run_concurrently
@@ -84,7 +84,8 @@ class WindowedTopN:
     def _counts_schema(self) -> T.StructType:
         long = T.LongType()
         return T.StructType([T.StructField("first_end_ms", long), T.StructField("last_end_ms", long),
-                             T.StructField(self.key, self.key_type), T.StructField("cnt", long)])
+                             T.StructField(self.key, self.key_type), T.StructField("cnt", long),
+                             T.StructField("kind", T.StringType())])
 
     def _out(self, kind: str, batch_id: int) -> str:
         return f"{self.folder}/{kind}/batch_id={batch_id}"
@@ -129,25 +130,35 @@ class WindowedTopN:
     def _emit(self, spark: SparkSession, batch_id: int, live: list[int], closed: int | None, fired: int | None,
               until: int | None) -> None:
         """Write the counts and rankings of windows that fire now (all open ones, if ``until`` is null) or are corrected."""
-        log, pair, path = self.log, ["window_end_ms", self.key], self._out("updates", batch_id)
-        panes = log.read(spark, live, self.key_type)
-        end = lambda window: F.col(window) * self.slide_ms
-        log.steady(panes, fired, until).select(
-            end("_at").alias("first_end_ms"), (end("_until") - self.slide_ms).alias("last_end_ms"), self.key, "cnt",
-        ).write.mode("overwrite").parquet(f"{path}/kind=fire")
-        counted = spark.read.schema(self._counts_schema).parquet(f"{path}/kind=fire")
+        log, path, end = self.log, self._out("updates", batch_id), lambda window: F.col(window) * self.slide_ms
+        panes, kind = log.read(spark, live, self.key_type).withColumn("new", F.lit(0)), F.lit("fire")
+        # Windows that fired before and still take late rows: those of the last ``lateness``.
+        revises = fired is not None and self.lateness_ms > 0 and batch_id in live
+        if revises:
+            panes = log.read(spark, [b for b in live if b != batch_id], self.key_type).withColumn("new", F.lit(0)).unionByName(
+                log.read(spark, [batch_id], self.key_type).withColumn("new", F.col("n")))
+        counted = log.steady(panes, closed if revises else fired, until, new="new")
+        if revises:
+            first = F.lit(fired // self.slide_ms + 1)
+            part = lambda start, stop: F.struct(start.alias("_at"), stop.alias("_until"))
+            parts = F.array(part(F.col("_at"), F.least("_until", first)), part(F.greatest("_at", first), F.col("_until")))
+            counted = counted.select(self.key, "cnt", "new", F.inline(parts)).where("_at < _until")
+            kind = F.when(F.col("_at") >= first, "fire").when(F.col("new") > 0, "late")
+        counted.select(end("_at").alias("first_end_ms"), (end("_until") - self.slide_ms).alias("last_end_ms"), self.key,
+                       "cnt", kind.alias("kind")).write.mode("overwrite").parquet(path)
+        counted = spark.read.schema(self._counts_schema).parquet(path)
         rankings = log.steady_top(counted, self.top)
-        writes = []
-        if fired is not None and self.lateness_ms and batch_id in live:
-            # Windows that fired before and still take late rows: those of the last ``lateness``.
-            recent = log.counts(panes, closed, fired)
-            new = log.counts(log.read(spark, [batch_id], self.key_type), closed, fired).select(*pair)
-            late = recent.join(new, pair, "left_semi").select(
-                F.col("window_end_ms").alias("first_end_ms"), F.col("window_end_ms").alias("last_end_ms"), self.key, "cnt")
-            writes.append(lambda: late.write.mode("overwrite").parquet(f"{path}/kind=late"))
-            corrected = recent.join(new.select("window_end_ms").distinct(), "window_end_ms", "left_semi")
-            rankings = rankings.unionByName(top_n(corrected, "window_end_ms", self.key, self.top))
-        run_concurrently([*writes, lambda: rankings.write.mode("overwrite").parquet(self._out("rankings", batch_id))])
+        if revises:
+            late = self._each_window(counted.where("kind = 'late'")).select("window_end_ms").distinct()
+            # No more windows than ``lateness`` has slides.
+            rankings = rankings.join(F.broadcast(late.withColumn("_late", F.lit(True))), "window_end_ms", "left").where(
+                (F.col("window_end_ms") > fired) | F.col("_late")).drop("_late")
+        rankings.write.mode("overwrite").parquet(self._out("rankings", batch_id))
+
+    def _each_window(self, counted: DataFrame) -> DataFrame:
+        """Stored stretches with a row for each of their windows, ``window_end_ms``."""
+        ends = F.sequence("first_end_ms", "last_end_ms", F.lit(self.slide_ms).cast("long"))
+        return counted.withColumn("window_end_ms", F.explode(ends))
 
     def _forget_old_panes(self, spark: SparkSession, batch_id: int, meta: dict) -> None:
         """Delete panes this instance wrote that neither the next batch nor a retry of this one can need."""
@@ -172,8 +183,7 @@ class WindowedTopN:
         rows = spark.read.option("basePath", f"{self.folder}/{kind}").parquet(f"{self.folder}/{kind}/batch_id=*")
         if kind != "updates":
             return rows
-        ends = F.sequence("first_end_ms", "last_end_ms", F.lit(self.slide_ms).cast("long"))
-        return rows.select(F.explode(ends).alias("window_end_ms"), self.key, "cnt", "kind", "batch_id")
+        return self._each_window(rows.where("kind IS NOT NULL")).select("window_end_ms", self.key, "cnt", "kind", "batch_id")
 
     def final_ranking(self, spark: SparkSession) -> DataFrame:
         """Each window's latest emitted ranking."""
