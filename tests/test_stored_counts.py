@@ -2,10 +2,12 @@
 
 import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tables import numbered, write_tables
+from trendlens.plans import hot_pages
 from trendlens.session import prepare
 from trendlens.streaming import jobs
 from trendlens.streaming.windowed_topn import WindowedTopN
@@ -59,3 +61,16 @@ def test_one_pass_counts_fired_and_corrected_windows(spark, scratch_dir):
         (595_000, "/a", 2), (595_000, "/b", 2), (600_000, "/a", 2), (600_000, "/b", 2), (605_000, "/b", 1)]
     unchanged = spark.read.parquet(f"{scratch_dir}/updates/batch_id=1").where("kind IS NULL")
     assert {r["url"] for r in unchanged.where(F.col("last_end_ms") >= start + 595_000).collect()} == {"/a"}
+
+
+def test_a_long_address_is_not_stored_for_every_window(spark, scratch_dir):
+    """Page counts hold a URL in 120 windows; their files store its text about once."""
+    text = "x" * 3_000
+    lines = [f"192.0.2.1 - - 04/03/2024:10:00:00 +0000 GET /{i}/{text}" for i in range(4_000)]
+    write_tables(spark, scratch_dir, access_log=numbered(lines))
+    hot_pages.accepted_page_counts(spark, scratch_dir).write.parquet(f"{scratch_dir}/counts")
+    stored = 0
+    for path in glob.glob(f"{scratch_dir}/counts/*.parquet"):
+        meta = pq.ParquetFile(path).metadata
+        stored += sum(meta.row_group(g).column(1).total_uncompressed_size for g in range(meta.num_row_groups))
+    assert 4_000 * len(text) < stored < 2 * 4_000 * len(text)

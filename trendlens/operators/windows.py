@@ -64,18 +64,24 @@ def pane_spans(rows: DataFrame, keys: list[str], t_col: str, size: int, slide: i
     return panes.select(*keys, (F.col("_pane") + F.col("_k_lo")).alias("_from"), (F.col("_pane") + n).alias("_to"), "_n")
 
 
-def steady_counts(spans: DataFrame, keys: list[str], width: int, counts: dict[str, str] | None = None) -> DataFrame:
+#: A row in more windows than this gets further tasks to write them out (see :func:`sliding_counts`).
+WINDOWS_PER_SHARE = 15
+
+
+def steady_counts(spans: DataFrame, keys: list[str], width: int, counts: dict[str, str] | None = None,
+                  shares: int = 1) -> DataFrame:
     """``*keys, _block, _at, _until, cnt``: stretches of windows, from ``_at`` to before ``_until``, with one count above 0.
 
     ``counts`` maps the names of the sums to those of the spans' counts (``{"cnt": "_n"}``); one above 0 is enough.
 
     Windows are cut into blocks of ``width``, so a busy key is counted by as many tasks as it has blocks.
+    ``shares`` multiplies the number of tasks, for callers that make many rows of each stretch.
     """
     blocks = F.sequence(floor_div("_from", width), floor_div("_to", width))
     # Spans are small next to the windows they stand for, so adaptive execution would pack
     # them into very few partitions; a fixed number keeps the work spread over the cluster.
     cut = spans.withColumn("_block", F.explode(blocks)).repartition(
-        fan_out_partitions(spans.sparkSession), *keys, "_block")
+        fan_out_partitions(spans.sparkSession) * shares, *keys, "_block")
     counts = counts or {"cnt": "_n"}
     change = lambda at, sign: F.struct(at.alias("_at"), *((F.col(n) * sign).alias(n) for n in counts.values()))
     start = F.greatest("_from", F.col("_block") * width)
@@ -88,9 +94,10 @@ def steady_counts(spans: DataFrame, keys: list[str], width: int, counts: dict[st
                           ).where(F.greatest(*counts, F.lit(0)) > 0).where("_until > _at")
 
 
-def span_counts(spans: DataFrame, keys: list[str], count: int, slide: int, count_col: str = "cnt") -> DataFrame:
+def span_counts(spans: DataFrame, keys: list[str], count: int, slide: int, count_col: str = "cnt",
+                shares: int = 1) -> DataFrame:
     """``window_end_ms, *keys, cnt`` from spans over at most ``count`` windows each."""
-    steady = steady_counts(spans, keys, 8 * count).withColumnRenamed("cnt", "_cnt")
+    steady = steady_counts(spans, keys, 8 * count, shares=shares).withColumnRenamed("cnt", "_cnt")
     windows = steady.select(F.explode(F.sequence(F.col("_at"), F.col("_until") - 1)).alias("_window"), *keys, "_cnt")
     return windows.select((F.col("_window") * F.lit(slide)).alias("window_end_ms"), *keys, F.col("_cnt").alias(count_col))
 
@@ -103,11 +110,15 @@ def sliding_counts(rows: DataFrame, keys: list[str], t_col: str, size: int, slid
     ``t_col`` is event time in ms.  A row counts in window ``E`` when the
     threshold is null or ``E > threshold``.  Windows without a counted row
     give no row.
+
+    The tasks grow in number with the windows of a row.  Each then holds few enough keys for the
+    dictionary of a Parquet file; beyond that, a file repeats a key's text for every window.
     """
     if size % slide:
         raise ValueError("sliding_counts needs a slide that divides the size; use sliding_window_aggregate")
     spans = pane_spans(rows, keys, t_col, size, slide, threshold_col, pane_first)
-    return span_counts(spans, keys, size // slide, slide, count_col)
+    count = size // slide
+    return span_counts(spans, keys, count, slide, count_col, shares=max(1, count // WINDOWS_PER_SHARE))
 
 
 def sliding_window_aggregate(rows: DataFrame, keys: list[str], ts_col: str, size: str, slide: str | None,
