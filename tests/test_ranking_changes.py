@@ -14,7 +14,7 @@ from support import assert_same_rows, data_dir, duck_rows, spark_rows
 from trendlens.plans import pages_sql
 from trendlens.streaming import jobs, stream_sql
 from trendlens.streaming.late_revisions import LateRevisions
-from trendlens.streaming.ranking_changes import RankingChanges
+from trendlens.streaming.ranking_changes import PaneLog, RankingChanges
 
 
 @pytest.fixture()
@@ -110,3 +110,25 @@ def test_repeated_batch_revises_once(spark, scratch_dir):
         (10, 1, False, "a", 1, 1), (10, 1, False, "b", 1, 2), (10, 1, True, "a", 1, 2), (10, 1, True, "b", 2, 1),
         (10, 2, False, "b", 2, 1), (10, 2, True, "b", 3, 1),
         (20, 0, True, "a", 1, 1), (70, 0, True, "a", 1, 1)]
+
+
+def test_late_rows_are_counted_only_in_their_windows(spark, scratch_dir, monkeypatch):
+    """Counts of a late page are not written out for the windows it is on time in."""
+    counted, counts = [], PaneLog.counts
+
+    def watched(self, *args, **named):
+        found = counts(self, *args, **named)
+        counted.append(sorted(map(tuple, found.select("window_end_ms", "page", "cnt").collect())))
+        return found
+
+    monkeypatch.setattr(PaneLog, "counts", watched)
+    pages = LateRevisions(scratch_dir, "page", T.StringType(), size_ms=100, slide_ms=10, delay_ms=0, lateness_ms=20, top=2)
+    batches = [[(1, 5, "a", True), (2, 5, "a", True), (4, 7, "b", True), (5, 41, "b", True)],
+               # Sequence number 6 comes twice.
+               [(6, 3, "a", True), (6, 3, "a", True), (8, 35, "c", True), (9, 200, "b", False)]]
+    for n, rows in enumerate(batches):
+        pages.process(spark.createDataFrame(rows, "seq long, t_ms long, page string, counted boolean"), n)
+    assert counted == [[], [(30, "a", 2), (40, "a", 2)]]
+    late = [r for r in pages.changes(spark).collect() if r["revision"] > 0]
+    assert sorted(tuple(r) for r in late if r["window_end_ms"] == 40) == [
+        (40, 1, False, "a", 2, 1), (40, 1, True, "a", 3, 1), (40, 2, False, "a", 3, 1), (40, 2, True, "a", 4, 1)]

Count late requests only in the windows they correct (hot_pages_changelog)

Symptom: For every late request, its page's counts were shuffled for all windows of the page, and each micro-batch ranked its windows twice.
Evidence: On 12.8 MB of log lines in 10 micro-batches, 223 MB were shuffled; 77 MB of them were joins on window and page, 49 MB exchanges on the window.
Fix: Late requests go into the running count as spans, so only their windows are written out and joined. The last place of a ranking is now found by the window function over rows already gathered for the fold, not by a second ranking and a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3250 -> 2304 s, shuffle 10.27 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.49 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 170 MB; at 6 GB of input CPU 11561 -> 7126 s, shuffle 62.10 -> 34.57 GB, spill 0.00 -> 0.00 GB, read 16.23 -> 17.80 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 738 -> 545 MB; with hot keys, at 1 GB of input CPU 3303 -> 2350 s, shuffle 10.27 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.49 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 336 -> 170 MB.

@@ -95,9 +95,19 @@ def steady_counts(spans: DataFrame, keys: list[str], width: int, counts: dict[st
 
 
 def span_counts(spans: DataFrame, keys: list[str], count: int, slide: int, count_col: str = "cnt",
-                shares: int = 1) -> DataFrame:
-    """``window_end_ms, *keys, cnt`` from spans over at most ``count`` windows each."""
-    steady = steady_counts(spans, keys, 8 * count, shares=shares).withColumnRenamed("cnt", "_cnt")
+                shares: int = 1, asked: DataFrame | None = None) -> DataFrame:
+    """``window_end_ms, *keys, cnt`` from spans over at most ``count`` windows each.
+
+    With ``asked``, distinct rows ``*keys, _from, _to``, only those windows of those keys are written out.
+    """
+    if asked is None:
+        steady = steady_counts(spans, keys, 8 * count, shares=shares).withColumnRenamed("cnt", "_cnt")
+    else:
+        # What is asked for adds nothing to a count, but cuts the stretches where it starts and ends.
+        number = lambda n: F.lit(n).cast("long")
+        marked = spans.withColumn("_mark", number(0)).unionByName(asked.withColumns({"_n": number(0), "_mark": number(1)}))
+        steady = steady_counts(marked, keys, 8 * count, {"_cnt": "_n", "_asked": "_mark"}, shares).where(
+            "_asked > 0 AND _cnt > 0")
     windows = steady.select(F.explode(F.sequence(F.col("_at"), F.col("_until") - 1)).alias("_window"), *keys, "_cnt")
     return windows.select((F.col("_window") * F.lit(slide)).alias("window_end_ms"), *keys, F.col("_cnt").alias(count_col))
 

@@ -143,12 +143,14 @@ class LateRevisions:
             shown = shown.where(F.col(window) > closed)
         columns = [window, "revision", self.key, "cnt", "row_num"]
         ranked = first.select(columns).unionByName(shown.select(columns))
-        # The least count that can change a ranking; any count can while it is not full.
-        least = ranked.where(F.col("row_num") == self.top).select(window, F.col("cnt").alias("least"))
-        late = late.join(least.hint("merge"), window, "left").where("least IS NULL OR cnt >= least").select(
-            *columns[:-1], F.lit(None).cast("long").alias("row_num"))
-        (ranked.unionByName(late).repartition(window).sortWithinPartitions(window, "revision", "row_num")
-         .mapInArrow(fold_late_rows(self.top, self._schema.names), self._schema)
+        late = late.withColumn("row_num", F.lit(None).cast("long")).select(columns)
+        # The rows shown come first in a window.  The last of them has the least count that can change the
+        # ranking; any count can while it is not full.
+        order = ["revision", "row_num"]
+        least = F.max(F.when(F.col("row_num") == self.top, F.col("cnt"))).over(Window.partitionBy(window).orderBy(*order))
+        (ranked.unionByName(late).repartition(window).withColumn("least", least)
+         .where("row_num IS NOT NULL OR least IS NULL OR cnt >= least").select(columns)
+         .sortWithinPartitions(window, *order).mapInArrow(fold_late_rows(self.top, self._schema.names), self._schema)
          .write.mode("overwrite").parquet(self._path("revisions", batch_id)))
         write_meta(spark, self.folder, batch_id, {"max_t": max_t, "live": live})
 
@@ -159,24 +161,27 @@ class LateRevisions:
         rows = rows.where("counted AND passed IS NOT NULL").withColumn("closed", F.col("passed") - self.lateness_ms)
         low = first_accepted("t_ms", "closed", self.slide_ms)
         high = F.least(first_accepted("t_ms", "passed", self.slide_ms) - 1, F.lit(self.log.windows))
-        late = (rows.withColumns({"low": low, "high": high}).where("low <= high")
-                .select("seq", self.key, "t_ms", F.explode(F.sequence("low", "high")).alias("k"))
-                .select("seq", self.key, ((floor_div("t_ms", self.slide_ms) + F.col("k")) * self.slide_ms).alias(window)))
-        # Late rows grow with the log.  Written files understate their size, so these joins say that they must
-        # not be broadcast: that would collect them in the driver.
-        on_time = self.log.counts(panes.join(late.select(self.key).hint("merge"), self.key, "left_semi"), closed, now)
+        pane = floor_div("t_ms", self.slide_ms)
+        spans = rows.withColumns({"low": low, "high": high}).where("low <= high").select(
+            "seq", self.key, (pane + F.col("low")).alias("_from"), (pane + F.col("high")).alias("_to"))
+        late = spans.select("seq", self.key, F.explode(F.sequence("_from", "_to")).alias("window")).select(
+            "seq", self.key, (F.col("window") * self.slide_ms).alias(window))
+        # A page is in 120 windows and late in a few of them, so only those of its counts are written out.
+        on_time = self.log.counts(panes, closed, now, spans.select(self.key, "_from", "_to").distinct())
         schema = T.StructType([f for f in self._schema if f.name in pair])
         seen = (spark.read.schema(schema).parquet(*(self._path("late", b) for b in earlier)) if earlier
                 else spark.createDataFrame([], schema))
         by_key = seen.groupBy(*pair).agg(F.count(F.lit(1)).alias("seen"))
         by_window = seen.groupBy(window).agg(F.count(F.lit(1)).alias("revisions"))
-        place = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("seq"))
+        place = lambda keys, *order: F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         zero = lambda name: F.coalesce(name, F.lit(0))
-        return (late.withColumns({"nth": place(window), "nth_of_key": place(*pair)})
-                .join(on_time.hint("merge"), pair, "left").join(by_key.hint("merge"), pair, "left")
-                .join(by_window.hint("merge"), window, "left")
-                .select(window, (zero("revisions") + F.col("nth")).alias("revision"), self.key,
-                        (zero("cnt") + zero("seen") + F.col("nth_of_key")).alias("cnt")))
+        # Late rows grow with the log.  Written files understate their size, so these joins say that they must
+        # not be broadcast: that would collect them in the driver.
+        counted = (late.withColumn("nth_of_key", place(pair, "seq"))
+                   .join(on_time.hint("merge"), pair, "left").join(by_key.hint("merge"), pair, "left")
+                   .select("seq", *pair, (zero("cnt") + zero("seen") + F.col("nth_of_key")).alias("cnt")))
+        return (counted.withColumn("nth", place([window], "seq", "cnt")).join(by_window.hint("merge"), window, "left")
+                .select(window, (zero("revisions") + F.col("nth")).alias("revision"), self.key, "cnt"))
 
     def _read(self, spark: SparkSession, batches: list[int]) -> DataFrame:
         if not batches:

@@ -99,9 +99,13 @@ class PaneLog:
         return panes.select(self.key, first.cast("long").alias("_from"), last.cast("long").alias("_to"),
                             F.col("n").alias("_n"), *more).where("_from <= _to")
 
-    def counts(self, panes: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
-        """``window_end_ms, key, cnt`` over the windows that end after ``after`` and not after ``until``."""
-        return span_counts(self.spans(panes, after, until), [self.key], self.windows, self.slide_ms)
+    def counts(self, panes: DataFrame, after: int | None, until: int | None = None,
+               asked: DataFrame | None = None) -> DataFrame:
+        """``window_end_ms, key, cnt`` over the windows that end after ``after`` and not after ``until``.
+
+        ``asked`` limits them further (see :func:`trendlens.operators.windows.span_counts`).
+        """
+        return span_counts(self.spans(panes, after, until), [self.key], self.windows, self.slide_ms, asked=asked)
 
     def steady(self, panes: DataFrame, after: int | None, until: int | None = None, **sums: str) -> DataFrame:
         """The same counts as ``key, _block, _at, _until, cnt``: stretches of windows with one count.
