@@ -26,3 +26,17 @@ def test_busy_users_are_not_paired_in_full(spark):
     rows = spark.createDataFrame(sorted(met), "user_id long, hour long, item_id long")
     assert sorted(map(tuple, related.strongest_links(rows, 5).collect())) == sorted(want)
     assert related.candidates(rows, 5)[1].count() < len(users) / 2 / 4
+
+
+def test_short_visits_are_not_compared_with_all_candidates(spark):
+    """A popular item has many candidates; its short visits are looked through instead, also those that come twice."""
+    prepare(spark)
+    met = [(user, 0, item) for user in range(200) for item in (0, 1 + user)] + [(user, 1, 0) for user in range(200)]
+    met += [(user, hour, item) for user in range(200, 230) for hour in (0, 1) for item in (0, 1 + user % 7)]
+    rows = spark.createDataFrame(met, "user_id long, hour long, item_id long")
+    links = related.strongest_links(rows, 5)
+    users = {item: 1 + sum(1 + user % 7 == item for user in range(200, 230)) for item in range(1, 201)}
+    first = sorted(users, key=lambda item: (-users[item], item))[:5]
+    assert sorted(map(tuple, links.collect())) == sorted(
+        [(0, item, users[item], i + 1) for i, item in enumerate(first)] + [(item, 0, n, 1) for item, n in users.items()])
+    assert "LeftSemi" in links._jdf.queryExecution().optimizedPlan().toString()

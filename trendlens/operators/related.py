Look through short visits directly when links are counted (also_viewed)

Symptom: Counting the users of item pairs shuffled every visit of a popular item once for each of its candidate pairs, and all links carried the number of users of both items through three shuffles.
Evidence: On 2.2 million messages, 662 MB were shuffled, 199 MB of them as 22 million rows of which the next join kept 5 million.
Fix: In each visit an item is compared with its candidates or with the other items of the visit, whichever are fewer. The numbers of users are joined only to the five best links of an item.
Effect: at 1 GB of input CPU 1713 -> 1379 s, shuffle 9.07 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.30 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 822 -> 705 MB; at 6 GB of input CPU 9375 -> 6778 s, shuffle 61.97 -> 41.21 GB, spill 24.51 -> 2.73 GB, read 5.22 -> 8.03 GB, longest task 53 -> 37 s, peak JVM execution memory of a task 2047 -> 1745 MB; with hot keys, at 1 GB of input CPU 1656 -> 1436 s, shuffle 9.07 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.30 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 822 -> 705 MB.

@@ -11,6 +11,8 @@ met thousands links millions of pairs.  Few of these can be among the strongest:
    the candidates.  A link of just those ``t`` is in the visits of the one who met least
    of them.  If ``t`` is 1, the smallest ids of that visit are known from step 1.
 3. The users of the candidates are counted in full, from the item that fewer users met.
+   In each of its visits it is compared with its candidates or with the other items of
+   the visit, whichever are fewer: a popular item has many candidates, most visits are short.
 """
 
 from __future__ import annotations
@@ -25,11 +27,14 @@ from trendlens.session import stored
 def candidates(met: DataFrame, top: int, paired_items: int = 1_000) -> tuple[DataFrame, DataFrame]:
     """The items of visits that link any, and the pairs ``item_id, other_id`` that can be among an item's first ``top``.
 
+    The items come with ``size``, the items of the visit, and ``fans``, the users who met the item.  Of a pair,
+    ``item_id`` is the item with fewer fans, or of as many the one with the smaller id.
     A task looks for the candidates of about ``paired_items`` items of a visit.
     """
     visit = ["user_id", "hour"]
     together = stored(met.withColumn("size", F.count("*").over(Window.partitionBy(*visit))).where("size > 1"), "together")
-    popular = together.groupBy("item_id").agg(F.count_distinct("user_id").alias("fans"))
+    # Written files understate their size, so joins of what grows with the items say that it must not be broadcast.
+    popular = stored(together.groupBy("item_id").agg(F.count_distinct("user_id").alias("fans")), "fans").hint("merge")
     by_id = Window.partitionBy(*visit).orderBy("item_id")
     by_fans = Window.partitionBy(*visit).orderBy(F.col("fans").desc(), "item_id")
     met_with = F.sum("size").over(Window.partitionBy("item_id", "user_id"))
@@ -37,12 +42,10 @@ def candidates(met: DataFrame, top: int, paired_items: int = 1_000) -> tuple[Dat
         "leads": (F.row_number().over(by_id) <= top + 1) | (F.row_number().over(by_fans) <= 2 * (top + 1))})
         .withColumns({"reach": met_with, "once": F.min("hour").over(Window.partitionBy("item_id", "user_id")) == F.col("hour")}),
         "visits")
-    others = rows.select(*visit, F.col("item_id").alias("other_id"), F.col("fans").alias("other_fans"), "leads")
+    others = rows.select(*visit, F.col("item_id").alias("other_id"), "leads")
 
     shown = (rows.join(others.where("leads"), visit).where("item_id <> other_id")
-             .groupBy("item_id", "other_id", "user_id").agg(F.first("fans").alias("fans"), F.first("other_fans").alias("other_fans"))
-             .groupBy("item_id", "other_id").agg(F.count("*").alias("t"), F.first("fans").alias("fans"),
-                                                F.first("other_fans").alias("other_fans")))
+             .select("item_id", "other_id", "user_id").distinct().groupBy("item_id", "other_id").agg(F.count("*").alias("t")))
     best = stored(rank_in_window(shown, ["item_id"], [F.col("t").desc(), F.col("other_id").asc()], top), "best-shown")
     limits = best.where(F.col("row_num") == top).select("item_id", "t", F.col("other_id").alias("last_id"))
 
@@ -64,9 +67,11 @@ def candidates(met: DataFrame, top: int, paired_items: int = 1_000) -> tuple[Dat
 
     ends = ["item_id", "fans", "other_id", "other_fans"]
     one, other = F.struct("fans", "item_id"), F.struct(F.col("other_fans").alias("fans"), F.col("other_id").alias("item_id"))
-    pairs = found.select(*ends).unionByName(best.select(*ends)).select(
+    with_fans = best.join(popular, "item_id").join(popular.select(
+        F.col("item_id").alias("other_id"), F.col("fans").alias("other_fans")).hint("merge"), "other_id")
+    pairs = found.select(*ends).unionByName(with_fans.select(*ends)).select(
         F.least(one, other)["item_id"].alias("item_id"), F.greatest(one, other)["item_id"].alias("other_id")).distinct()
-    return rows.select(*visit, "item_id"), pairs
+    return rows.select(*visit, "item_id", "size", "fans"), stored(pairs, "pairs").hint("merge")
 
 
 def strongest_links(met: DataFrame, top: int, paired_items: int = 1_000) -> DataFrame:
@@ -75,9 +80,16 @@ def strongest_links(met: DataFrame, top: int, paired_items: int = 1_000) -> Data
     ``met`` holds distinct rows ``user_id, hour, item_id``, none null.  Ties rank by ``other_id``.
     """
     rows, pairs = candidates(met, top, paired_items)
-    others = rows.withColumnRenamed("item_id", "other_id")
-    users = (rows.join(pairs, "item_id").join(others, ["user_id", "hour", "other_id"])
-             .select("user_id", "item_id", "other_id").distinct().groupBy("item_id", "other_id").agg(F.count("*").alias("users")))
+    visit, link = ["user_id", "hour"], ["user_id", "item_id", "other_id"]
+    others = rows.select(*visit, F.col("item_id").alias("other_id"), F.col("fans").alias("other_fans"))
+    partners = pairs.groupBy("item_id").agg(F.count("*").alias("partners"))
+    items = rows.join(partners.hint("merge"), "item_id")
+    by_pair = items.where("partners < size").join(pairs, "item_id").join(others, [*visit, "other_id"])
+    by_visit = (items.where("partners >= size").join(others, visit)
+                .where("fans < other_fans OR (fans = other_fans AND item_id < other_id)")
+                .join(pairs, ["item_id", "other_id"], "left_semi"))
+    users = by_pair.select(link).unionByName(by_visit.select(link)).distinct().groupBy("item_id", "other_id").agg(
+        F.count("*").alias("users"))
     way = lambda item, other: F.struct(F.col(item).alias("item_id"), F.col(other).alias("other_id"))
     both = users.select(F.inline(F.array(way("item_id", "other_id"), way("other_id", "item_id"))), "users")
     return rank_in_window(both, ["item_id"], [F.col("users").desc(), F.col("other_id").asc()], top)
