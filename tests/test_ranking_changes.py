@@ -63,6 +63,27 @@ def test_repeated_batch_changes_nothing(spark, scratch_dir):
         (3, False, 40, 3, 1, 1), (3, False, 50, 3, 1, 1), (3, True, 40, 3, 2, 1), (3, True, 50, 3, 2, 1)]
 
 
+def test_shown_rows_are_read_once(spark, scratch_dir, monkeypatch):
+    """A shown key that others overtake leaves the ranking, also if it was counted again; a shown row is read once."""
+    read, shown = [], RankingChanges._shown
+
+    def watched(self, *args):
+        count = spark.sparkContext.accumulator(0)
+        read.append(count)
+        rows = shown(self, *args)
+        return rows.mapInPandas(lambda parts: (count.add(len(p)) or p for p in parts), rows.schema)
+
+    monkeypatch.setattr(RankingChanges, "_shown", watched)
+    ranking = RankingChanges(scratch_dir, "item", T.LongType(), size_ms=10, slide_ms=10, top=2)
+    batches = [[1, 1, 2, 2, 3], [1, 3, 3, 3, 4, 4, 4, 4], [5]]
+    for n, items in enumerate(batches):
+        ranking.process(spark.createDataFrame([(5, i, True) for i in items], "t_ms long, item long, counted boolean"), n)
+    assert [count.value for count in read] == [0, 2, 2]
+    assert sorted(map(tuple, ranking.changes(spark).collect())) == [
+        (0, True, 10, 1, 2, 1), (0, True, 10, 2, 2, 2),
+        (1, False, 10, 1, 2, 1), (1, False, 10, 2, 2, 2), (1, True, 10, 3, 4, 1), (1, True, 10, 4, 4, 2)]
+
+
 @pytest.fixture(scope="module")
 def busy_log(tmp_path_factory):
     """Made-up log lines of twelve minutes, a fifth of them up to two minutes late, a few not valid."""

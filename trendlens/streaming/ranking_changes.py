@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlens.operators.ranking import top_n
+from trendlens.operators.ranking import rank_in_window
 from trendlens.operators.sliding_ranking import block_width, span_top_n, steady_top_n
 from trendlens.operators.windows import first_accepted, floor_div, span_counts, steady_counts
 from trendlens.streaming.storage import child_names, read_small_text, write_small_text
@@ -169,13 +169,17 @@ class RankingChanges:
         touched = log.read(spark, [batch_id], self.key_type).select(self.key)
         panes = log.read(spark, sorted(live), self.key_type).join(touched.hint("merge"), self.key, "left_semi")
         shown = self._shown(spark, previous, closed)
-        row = ["window_end_ms", self.key]
+        row, old = ["window_end_ms", self.key], shown.withColumnsRenamed({"cnt": "old_cnt", "row_num": "old_row_num"})
         counted = log.top(panes, self.top, closed).select(*row, "cnt")
-        ranked = top_n(counted.unionByName(shown.join(touched.hint("merge"), self.key, "left_anti").select(*row, "cnt")),
-                       "window_end_ms", self.key, self.top)
-        before = shown.withColumnsRenamed({"cnt": "old_cnt", "row_num": "old_row_num"})
-        (before.unionByName(ranked, allowMissingColumns=True).groupBy(*row)
-         .agg(*(F.max(c).alias(c) for c in self._ranked_schema.names[2:]))
+        # A touched key keeps its old count here if it is not among the best touched ones.  Those have at least
+        # its new count, so it stays behind them either way.
+        merged = (counted.unionByName(old.withColumn("cnt", F.col("old_cnt")), allowMissingColumns=True)
+                  .repartition("window_end_ms").groupBy(*row).agg(*(F.max(c).alias(c) for c in ("old_cnt", "old_row_num", "cnt"))))
+        in_top = F.col("row_num") <= self.top
+        (rank_in_window(merged, ["window_end_ms"], [F.col("cnt").desc(), F.col(self.key).asc()])
+         .where(in_top | F.col("old_row_num").isNotNull())
+         .select(*row, "old_cnt", "old_row_num", F.when(in_top, F.col("cnt")).alias("cnt"),
+                 F.when(in_top, F.col("row_num")).alias("row_num"))
          .write.mode("overwrite").parquet(f"{self.folder}/ranked/batch_id={batch_id}"))
         max_t = max((t for t in (closed, newest) if t is not None), default=None)
         write_meta(spark, self.folder, batch_id, {"max_t": max_t, "live": live})
